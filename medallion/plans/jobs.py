@@ -52,3 +52,175 @@ def gold_breed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_weight_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and averages per weight class."""
     return breed_layers(spark, data_dir).weight_class_summary
+
+
+# ----------------------------------------------------------------- checks
+from medallion.plans import checks as _checks
+from medallion.plans import reports as _reports
+
+
+def check_raw_name_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose name is null (error)."""
+    return _checks.check_raw_name_not_null(breed_layers(spark, data_dir))
+
+
+def check_silver_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names carried by more than one current breed (warning)."""
+    return _checks.check_silver_duplicate_names(breed_layers(spark, data_dir))
+
+
+def check_life_span_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breeds with life-span bounds outside 1..25 or inverted (error)."""
+    return _checks.check_life_span_bounds(breed_layers(spark, data_dir))
+
+
+def check_body_size_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breeds with non-positive or inverted weight or height (error)."""
+    return _checks.check_body_size_bounds(breed_layers(spark, data_dir))
+
+
+def check_temperament_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breeds without any temperament tag (error)."""
+    return _checks.check_temperament_not_empty(breed_layers(spark, data_dir))
+
+
+def check_gold_ids_in_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted ids missing from the current state (error)."""
+    return _checks.check_gold_ids_in_silver(breed_layers(spark, data_dir))
+
+
+def check_silver_accounted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breeds not landing exactly once in accepted plus quarantined (error)."""
+    return _checks.check_silver_accounted_once(breed_layers(spark, data_dir))
+
+
+def check_attributes_breed_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide-table breed count differing from the dimension's (error)."""
+    return _checks.check_attributes_breed_count(breed_layers(spark, data_dir))
+
+
+def check_weight_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollup labels outside the five allowed ones (error)."""
+    return _checks.check_weight_class_labels(breed_layers(spark, data_dir))
+
+
+def data_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 38 checks with severity, failures and status."""
+    return _checks.data_check_report(breed_layers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+def trait_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits ranked by accepted breeds carrying them."""
+    return _reports.trait_frequency(breed_layers(spark, data_dir))
+
+
+def group_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted breeds per group and how many belong to another group too."""
+    return _reports.group_membership_counts(breed_layers(spark, data_dir))
+
+
+def group_weight_class_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accepted breeds per (group, weight class)."""
+    return _reports.group_weight_class_matrix(breed_layers(spark, data_dir))
+
+
+def trait_share_by_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each trait within each weight class."""
+    return _reports.trait_share_by_weight_class(breed_layers(spark, data_dir))
+
+
+def group_trait_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over- and under-represented traits per group."""
+    return _reports.group_trait_lift(breed_layers(spark, data_dir))
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined breeds per exclusion reason."""
+    return _reports.quarantine_reason_counts(breed_layers(spark, data_dir))
+
+
+def duplicate_name_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared names with the id that keeps each and the ids that lose it."""
+    return _reports.duplicate_name_report(breed_layers(spark, data_dir))
+
+
+def unparsed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement texts present but without any number."""
+    return _reports.unparsed_measurements(breed_layers(spark, data_dir))
+
+
+def origin_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted breeds per country code with averages."""
+    return _reports.origin_country_summary(breed_layers(spark, data_dir))
+
+
+def trait_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted breeds per co-occurring trait pair."""
+    return _reports.trait_pair_cooccurrence(breed_layers(spark, data_dir))
+
+
+def longest_lived_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten accepted breeds by predicted life span."""
+    return _reports.longest_lived_breeds(breed_layers(spark, data_dir))
+
+
+def family_cooccurring_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other traits of family-friendly breeds."""
+    return _reports.family_cooccurring_traits(breed_layers(spark, data_dir))
+
+
+def size_life_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight to life-span correlation on maxima and midpoints."""
+    return _reports.size_life_correlation(breed_layers(spark, data_dir))
+
+
+def life_span_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of life span on midpoint weight."""
+    return _reports.life_span_regression(breed_layers(spark, data_dir))
+
+
+def apartment_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct and flagged breeds per group without fan-out."""
+    return _reports.apartment_share_by_group(breed_layers(spark, data_dir))
+
+
+def flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted breeds per suitability flag and their share."""
+    return _reports.flag_share(breed_layers(spark, data_dir))
+
+
+def text_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breeds mentioning each keyword in description or history."""
+    return _reports.text_keyword_coverage(breed_layers(spark, data_dir))
+
+
+def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, extremes and exact median of each parsed measurement."""
+    return _reports.measure_profile(breed_layers(spark, data_dir))
+
+
+def review_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule flags against the latest reviewer verdicts."""
+    return _reports.review_label_agreement(breed_layers(spark, data_dir),
+                                           read_table(spark, data_dir, "flag_reviews"))
+
+
+def approx_distinct_breeds_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct breeds per raw load."""
+    return _reports.approx_distinct_breeds_per_load(breed_layers(spark, data_dir))
+
+
+def approx_top_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most common traits of current breeds, from a sketch."""
+    return _reports.approx_top_traits(breed_layers(spark, data_dir))
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of each measurement."""
+    return _reports.approx_measure_quantiles(breed_layers(spark, data_dir))
+
+
+def review_sample_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible stratified sample of accepted breeds per weight class."""
+    return _reports.review_sample_by_class(breed_layers(spark, data_dir))

@@ -25,8 +25,12 @@ def statement(name: str, history_filter: str | None = None) -> str:
     scope = "SELECT * FROM breed_history"
     if history_filter:
         scope += f" WHERE {history_filter}"
-    body = _read(name)
-    return f"WITH breed_history_scope AS ({scope}),\n{_read('layers')}\n{body}"
+    body = _read(name).strip()
+    layers = _read("layers").rstrip()
+    if body[:4].upper() == "WITH":
+        # The query's own expressions follow the shared ones.
+        layers, body = layers + ",", body[4:].lstrip()
+    return f"WITH breed_history_scope AS ({scope}),\n{layers}\n{body}"
 
 
 def available() -> list[str]:
