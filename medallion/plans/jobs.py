@@ -224,3 +224,83 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sample_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible stratified sample of accepted breeds per weight class."""
     return _reports.review_sample_by_class(breed_layers(spark, data_dir))
+
+
+# ------------------------------------------------------------------ audits
+from medallion.plans import audit as _audit
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_scan(spark, table_path(data_dir, "breed_history"))
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "load_runs")
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breeds added, removed, changed and unchanged per completed load."""
+    return _audit.snapshot_diff(_history(spark, data_dir), _runs(spark, data_dir))
+
+
+def breed_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a breed's merged value per field and load."""
+    return _audit.breed_change_log(_history(spark, data_dir))
+
+
+def breed_versions_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 versions of each breed's merged record."""
+    return _audit.breed_versions_scd2(_history(spark, data_dir))
+
+
+def current_state_as_of(spark: SparkSession, data_dir: str, load_id: str | None = None) -> DataFrame:
+    """Current state after ``load_id``; by default after the previous
+    completed load, the state the latest completed load replaced."""
+    history = _history(spark, data_dir)
+    bound = load_id if load_id is not None else _audit.previous_completed_load(history, _runs(spark, data_dir))
+    return _audit.current_state_as_of(history, bound)
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-load counts and the load log's status."""
+    return _audit.load_summary(_history(spark, data_dir), _runs(spark, data_dir))
+
+
+def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows stored more than once."""
+    return _audit.repeated_raw_rows(_history(spark, data_dir))
+
+
+def same_load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breeds with several different rows in one load."""
+    return _audit.same_load_conflicts(_history(spark, data_dir))
+
+
+def null_rate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts and shares per load and raw column."""
+    return _audit.null_rate_by_load(_history(spark, data_dir))
+
+
+def column_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last load carrying a value, per raw column."""
+    return _audit.column_first_seen(_history(spark, data_dir))
+
+
+def late_committed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads committed after a newer load."""
+    return _audit.late_committed_loads(_runs(spark, data_dir))
+
+
+def stale_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breeds absent from the latest completed snapshot."""
+    return _audit.stale_breeds(breed_layers(spark, data_dir), _runs(spark, data_dir))
+
+
+def failed_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows of load attempts that never completed."""
+    return _audit.failed_load_rows(_history(spark, data_dir), _runs(spark, data_dir))
+
+
+def gold_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breeds entering or leaving gold between the two latest completed loads."""
+    return _audit.gold_dimension_changes(_history(spark, data_dir), _runs(spark, data_dir))

@@ -22,10 +22,15 @@ def statement(name: str, history_filter: str | None = None) -> str:
 
     ``history_filter`` optionally restricts the history rows the layers see.
     """
+    body = _read(name).strip()
+    if body.startswith("-- scope:"):
+        # A first line "-- scope: <condition>" restricts the history rows.
+        first, _, body = body.partition("\n")
+        history_filter = history_filter or first[len("-- scope:"):].strip()
+        body = body.strip()
     scope = "SELECT * FROM breed_history"
     if history_filter:
         scope += f" WHERE {history_filter}"
-    body = _read(name).strip()
     layers = _read("layers").rstrip()
     if body[:4].upper() == "WITH":
         # The query's own expressions follow the shared ones.
