@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from medallion.plans.layers import BreedLayers
 from medallion.sources.tables import history_scan, read_table, table_path
@@ -304,3 +304,51 @@ def failed_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breeds entering or leaving gold between the two latest completed loads."""
     return _audit.gold_dimension_changes(_history(spark, data_dir), _runs(spark, data_dir))
+
+
+# ----------------------------------------------------------------- landing
+from medallion.sources import exports as _exports
+from medallion.sources import landing as _landing
+from medallion.session import scratch_folder
+
+
+def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_files")
+
+
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files and records that cannot be loaded cleanly, with a reason."""
+    return _landing.landing_quarantine(_landing_files(spark, data_dir))
+
+
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed load: files, paths, unparseable files, records, ids, loaded flag."""
+    return _landing.landing_inventory(_landing_files(spark, data_dir), _runs(spark, data_dir))
+
+
+def _latest_landed_load(files: DataFrame):
+    return files.agg(F.max("load_id")).scalar()
+
+
+def export_snapshot_json(spark: SparkSession, data_dir: str, load_id: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write one landed load's nested records as JSON Lines and read them back.
+
+    By default the latest landed load is exported to a new folder under the
+    session's checkpoint root.
+    """
+    files = _landing_files(spark, data_dir)
+    records = _landing.snapshot_records(files, load_id if load_id is not None else _latest_landed_load(files))
+    out_dir = out_dir or scratch_folder(spark, "export-json")
+    _exports.json_export(records, out_dir)
+    return _exports.read_json_export(spark, out_dir, records.schema)
+
+
+def export_snapshot_csv(spark: SparkSession, data_dir: str, load_id: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write one landed load as the 11-column CSV and read it back."""
+    files = _landing_files(spark, data_dir)
+    records = _landing.flat_snapshot_records(files, load_id if load_id is not None else _latest_landed_load(files))
+    out_dir = out_dir or scratch_folder(spark, "export-csv")
+    _exports.csv_export(records, out_dir)
+    return _exports.read_csv_export(spark, out_dir, records.schema)
