@@ -16,13 +16,15 @@ def flag_smaller_key_exists(df: DataFrame, by: str, key: str, flag: str = "_has_
     an equi-join back. Partial aggregation keeps a very common value from
     landing whole in one task, and adaptive execution broadcasts the
     per-value table when it is small or splits skewed join partitions when
-    it is not. A null key never compares smaller or larger.
+    it is not. Null keys sort last, as in an ascending SQL ordering: a row
+    with a null key loses to any non-null key of the same value.
     """
     smallest = df.where(F.col(by).isNotNull() & F.col(key).isNotNull()) \
         .groupBy(by).agg(F.min(key).alias("_min_key"))
     joined = df.join(smallest, on=by, how="left")
     cols = [c for c in df.columns]
-    return joined.select(*cols, F.coalesce(F.col(key) > F.col("_min_key"), F.lit(False)).alias(flag))
+    loses = F.when(F.col(key).isNull(), F.col("_min_key").isNotNull()).otherwise(F.col(key) > F.col("_min_key"))
+    return joined.select(*cols, F.coalesce(loses, F.lit(False)).alias(flag))
 
 
 def duplicate_rank(df: DataFrame, by: str, order: Sequence[str], rank: str = "_rank") -> DataFrame:

@@ -125,12 +125,12 @@ def duplicate_name_report(layers: BreedLayers) -> DataFrame:
     named = layers.silver.where(F.col("breed_name").isNotNull())
     per_name = named.groupBy("breed_name").agg(
         F.min("id").alias("kept_id"),
-        F.array_sort(F.collect_list("id")).alias("_ids"),
+        F.array_sort(F.transform(F.collect_list(F.struct("id")), lambda x: x["id"])).alias("_ids"),
         F.count(F.lit(1)).cast("bigint").alias("n_ids")).where(F.col("n_ids") > 1)
     gold_ids = layers.gold.select(F.col("breed_id").alias("kept_id"), F.lit(True).alias("_in_gold")) \
         .where(F.col("kept_id").isNotNull())
     joined = per_name.join(gold_ids, "kept_id", "left")
-    dropped = F.filter("_ids", lambda x: x != F.col("kept_id"))
+    dropped = F.filter("_ids", lambda x: ~x.eqNullSafe(F.col("kept_id")))
     return joined.select("breed_name", "kept_id", dropped.alias("dropped_ids"), "n_ids",
                          F.coalesce(F.col("_in_gold"), F.lit(False)).alias("kept_in_gold"))
 

@@ -90,7 +90,7 @@ flagged AS (
             CASE WHEN height_metric_min_cm <= 0 THEN 'height_metric_min_cm <= 0' END,
             CASE WHEN height_metric_max_cm <= 0 THEN 'height_metric_max_cm <= 0' END,
             CASE WHEN height_metric_min_cm > height_metric_max_cm THEN 'height_metric_min_cm > height_metric_max_cm' END,
-            CASE WHEN s.id > n.min_id THEN 'duplicate breed_name (kept one row, string-order tie-break on id)' END
+            CASE WHEN s.id > n.min_id OR (s.id IS NULL AND n.min_id IS NOT NULL) THEN 'duplicate breed_name (kept one row, string-order tie-break on id)' END
         ], lambda r: r IS NOT NULL) AS exclusion_reasons
     FROM silver_breeds s LEFT JOIN name_min n USING (breed_name)
 ),
