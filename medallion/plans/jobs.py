@@ -352,3 +352,54 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, load_id: str | None
     out_dir = out_dir or scratch_folder(spark, "export-csv")
     _exports.csv_export(records, out_dir)
     return _exports.read_csv_export(spark, out_dir, records.schema)
+
+
+# ------------------------------------------------------------------ writes
+from medallion.plans import build as _build
+from medallion.sources.store import LoadLog, RawHistory
+
+
+def history_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> tuple[RawHistory, LoadLog]:
+    """The raw history and load log of ``data_dir`` as append-only stores.
+
+    The tables in ``data_dir`` are read in place as the stores' base and are
+    never written; appends and commits go under ``store_root`` (by default a
+    new folder under the session's checkpoint root).
+    """
+    root = (store_root or scratch_folder(spark, "store")).rstrip("/")
+    log = LoadLog(spark, f"{root}/load_runs", [table_path(data_dir, "load_runs")])
+    history = RawHistory(spark, f"{root}/breed_history", log, [table_path(data_dir, "breed_history")])
+    return history, log
+
+
+def load_snapshot_append(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Append every pending landed load to the raw history; returns the appended rows."""
+    history, log = history_store(spark, data_dir, store_root)
+    return _build.append_pending_loads(spark, _landing_files(spark, data_dir), history, log).rows
+
+
+def layer_build(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
+    """Publish bronze and silver views and gold tables for ``target`` and gate
+    on the data checks (raises when an error-severity check fails)."""
+    return _build.layer_build(spark, _build.parquet_sql(table_path(data_dir, "breed_history")), target)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Append pending landed loads, then rebuild, publish and check prod."""
+    history, log = history_store(spark, data_dir, store_root)
+    return _build.daily_refresh(spark, _landing_files(spark, data_dir), history, log)
+
+
+def merge_landed_into_current(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Upsert pending landed loads into the stored current state.
+
+    When the store under ``store_root`` is empty it is first built once from
+    the full raw history.
+    """
+    root = (store_root or scratch_folder(spark, "current-state")).rstrip("/")
+    store = _build.CurrentStateStore(spark, root)
+    history = _history(spark, data_dir)
+    if store.latest() is None:
+        store.initialize(history, [])
+    log = LoadLog(spark, f"{root}/load_runs", [table_path(data_dir, "load_runs")])
+    return _build.merge_landed_into_current(spark, _landing_files(spark, data_dir), store, log, history.columns)
