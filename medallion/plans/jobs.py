@@ -403,3 +403,43 @@ def merge_landed_into_current(spark: SparkSession, data_dir: str, store_root: st
         store.initialize(history, [])
     log = LoadLog(spark, f"{root}/load_runs", [table_path(data_dir, "load_runs")])
     return _build.merge_landed_into_current(spark, _landing_files(spark, data_dir), store, log, history.columns)
+
+
+# ------------------------------------------------------------------ graphs
+from medallion.plans import graphs as _graphs
+
+
+def breed_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ids that likely describe the same breed, clustered transitively."""
+    return _graphs.breed_identity_clusters(breed_layers(spark, data_dir))
+
+
+def trait_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trait communities on the co-occurrence graph of accepted breeds."""
+    return _graphs.trait_communities(breed_layers(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models
+from medallion.plans import models as _models
+
+
+def family_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family suitability learned from reviewer verdicts, for every accepted breed."""
+    return _models.flag_model(breed_layers(spark, data_dir), read_table(spark, data_dir, "flag_reviews"),
+                              "good_for_families", "p_family", "predicted_family")
+
+
+def apartment_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apartment suitability learned from reviewer verdicts, for every accepted breed."""
+    return _models.flag_model(breed_layers(spark, data_dir), read_table(spark, data_dir, "flag_reviews"),
+                              "good_for_apartments", "p_apartment", "predicted_apartment")
+
+
+def weight_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted maximum weight and class for accepted breeds without a parsed weight."""
+    return _models.impute_missing_weights(breed_layers(spark, data_dir))
+
+
+def trait_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments of accepted breeds by traits and size."""
+    return _models.trait_profile_clusters(breed_layers(spark, data_dir))
