@@ -22,7 +22,12 @@ def statement(name: str, history_filter: str | None = None) -> str:
 
     ``history_filter`` optionally restricts the history rows the layers see.
     """
-    body = _read(name).strip()
+    return compose(_read(name), history_filter)
+
+
+def compose(body: str, history_filter: str | None = None) -> str:
+    """Prefix a query body with the shared layer expressions."""
+    body = body.strip()
     if body.startswith("-- scope:"):
         # A first line "-- scope: <condition>" restricts the history rows.
         first, _, body = body.partition("\n")

@@ -1,0 +1,57 @@
+"""An append-only Parquet sink for ``foreachBatch`` that is idempotent per batch.
+
+A batch is written to its own attempt folder and then committed with a
+one-row marker. A batch replayed after a failure finds its marker and is
+skipped; an attempt that never committed stays invisible. Nothing is
+deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+
+class BatchSink:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _markers(self) -> DataFrame | None:
+        try:
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/_commits")
+        except Exception:
+            return None
+
+    def committed(self) -> list[tuple[int, str]]:
+        """(batch_id, attempt) of committed batches: one small row per batch."""
+        markers = self._markers()
+        if markers is None:
+            return []
+        return sorted((r["batch_id"], r["attempt"]) for r in markers.collect())
+
+    def is_committed(self, batch_id: int) -> bool:
+        markers = self._markers()
+        return markers is not None and markers.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> bool:
+        """Write named frames for one batch, then commit it. False if already committed."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        for name, df in parts.items():
+            df.withColumn("_batch_id", F.lit(batch_id).cast("bigint")) \
+                .write.mode("errorifexists").parquet(f"{self.root}/{name}/batch-{batch_id}-{attempt}")
+        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/batch-{batch_id}-{attempt}")
+        return True
+
+    def read(self, name: str, schema=None) -> DataFrame | None:
+        """All committed rows of ``name`` with their ``_batch_id``."""
+        paths = [f"{self.root}/{name}/batch-{b}-{a}" for b, a in self.committed()]
+        if not paths:
+            return None
+        reader = self.spark.read.option("mergeSchema", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
