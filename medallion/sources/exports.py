@@ -6,21 +6,12 @@ gives the same rows.
 
 from __future__ import annotations
 
+import csv
+import io
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-# CSV options that match a plain Python csv writer: quote only when needed,
-# double inner quotes, CR LF line ends, keep edge spaces, empty for null.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "lineSep": "\r\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -41,9 +32,37 @@ def read_json_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
+def csv_lines(df: DataFrame) -> DataFrame:
+    """One text row per CSV record, rendered by Python's csv writer in each task.
+
+    Each partition starts with the header row, so every part file has one.
+    Fields are quoted only when they hold a comma, a quote or a line break,
+    inner quotes are doubled, null and "" are empty, and text is otherwise
+    kept exactly (an embedded line break is not rewritten).
+    """
+    columns = df.columns
+
+    def render(batches):
+        first = True
+        for batch in batches:
+            lines = [_csv_line(columns)] if first else []
+            first = False
+            for record in batch.itertuples(index=False, name=None):
+                lines.append(_csv_line(["" if v is None else v for v in record]))
+            yield pd.DataFrame({"value": lines}, dtype=object)
+
+    return df.select(*[df[c].cast("string") for c in columns]).mapInPandas(render, "value string")
+
+
+def _csv_line(values) -> str:
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\r\n").writerow(values)
+    return out.getvalue()[:-2]
+
+
 def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with one header row per part file."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write CSV part files, each with one header row, lines ending in CR LF."""
+    csv_lines(df).write.mode(mode).option("lineSep", "\r\n").text(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
