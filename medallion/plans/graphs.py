@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
@@ -12,10 +10,16 @@ from medallion.operators.graph import connected_components_by_keys, label_propag
 from medallion.plans.layers import BreedLayers
 
 
-@F.pandas_udf(StringType())
-def nfkc(values: pd.Series) -> pd.Series:
-    """Unicode NFKC normalization (Spark has no built-in for it); Arrow-batched."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+def nfkc(c) -> F.Column:
+    """Unicode NFKC normalization (Spark has no built-in for it), Arrow-batched.
+
+    The function is built here so it ships to Python workers by value.
+    """
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+    return F.pandas_udf(normalize, StringType())(c)
 
 
 def normalized_name(c) -> F.Column:

@@ -6,10 +6,6 @@ gives the same rows.
 
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 CSV_READ_OPTIONS = {
@@ -42,24 +38,29 @@ def csv_lines(df: DataFrame) -> DataFrame:
     """
     columns = df.columns
 
+    # Defined here so the function ships to Python workers by value.
     def render(batches):
+        import csv
+        import io
+
+        import pandas as pd
+
+        def line(values) -> str:
+            out = io.StringIO()
+            csv.writer(out, lineterminator="\r\n").writerow(values)
+            return out.getvalue()[:-2]
+
         first = True
         for batch in batches:
-            lines = [_csv_line(columns)] if first else []
+            lines = [line(columns)] if first else []
             first = False
             for record in batch.itertuples(index=False, name=None):
-                lines.append(_csv_line(["" if v is None else v for v in record]))
+                lines.append(line(["" if v is None else v for v in record]))
             yield pd.DataFrame({"value": lines}, dtype=object)
 
     return df.select(*[df[c].cast("string") for c in columns]).mapInPandas(render, "value string")
 
 
-def _csv_line(values) -> str:
-    out = io.StringIO()
-    csv.writer(out, lineterminator="\r\n").writerow(values)
-    return out.getvalue()[:-2]
-
-
 def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV part files, each with one header row, lines ending in CR LF."""
     csv_lines(df).write.mode(mode).option("lineSep", "\r\n").text(path)
