@@ -123,3 +123,27 @@ def check_report(counts: Sequence[DataFrame], severities: dict[str, str],
     return out.select(
         "check", sev.alias("severity"), F.col("failures").cast("bigint").alias("failures"),
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+
+
+def fused_check_counts(df: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    """Failures of many row-level checks of one relation in a single pass.
+
+    ``aggregates`` maps a check name to an aggregate expression giving its
+    failure count (for example ``count_if(col IS NULL)``). Returns rows of
+    (check, failures).
+    """
+    names = list(aggregates)
+    agg = df.agg(*[aggregates[n].cast("bigint").alias(f"_c{i}") for i, n in enumerate(names)])
+    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(f"_c{i}").alias("failures"))
+                                  for i, n in enumerate(names)]))
+    return agg.select(stacked.alias("s")).select("s.check", "s.failures")
+
+
+def null_failures(col: str) -> Column:
+    return F.count_if(F.col(col).isNull())
+
+
+def accepted_value_failures(col: str, values: Sequence) -> Column:
+    """Number of distinct non-null values outside ``values``."""
+    c = F.col(col)
+    return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(values)), c))

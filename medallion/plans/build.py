@@ -122,28 +122,30 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
     bronze = spark.table(f"{ns_bronze}.bronze_breeds")
     publish_view(spark, ns_silver, "silver_breeds", current_state_sql(f"`{ns_bronze}`.`bronze_breeds`", bronze.columns))
 
-    layers = BreedLayers(bronze)
-    flagged = layers.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = BreedLayers(bronze).flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_table(spark, ns_gold, "gold_breeds", breeds.gold_breeds(flagged))
         publish_table(spark, ns_gold, "gold_breeds_excluded", breeds.gold_breeds_excluded(flagged))
+        gold = spark.table(f"{ns_gold}.gold_breeds")
+        publish_table(spark, ns_gold, "gold_breed_temperaments", breeds.gold_breed_temperaments(gold))
+        publish_table(spark, ns_gold, "gold_breed_groups", breeds.gold_breed_groups(gold))
+        publish_table(spark, ns_gold, "gold_breed_attributes", breeds.gold_breed_attributes(gold))
+        publish_table(spark, ns_gold, "gold_weight_class_summary", breeds.gold_weight_class_summary(gold))
+
+        published = PublishedLayers(spark, target)
+        # The silver view holds exactly the persisted rows; checks read those.
+        published.__dict__["silver"] = flagged.select(*breeds.SILVER_COLUMNS)
+        relations = [(ns_bronze, "bronze_breeds", "view"), (ns_silver, "silver_breeds", "view")] + \
+            [(ns_gold, name, "table") for name in LAYER_TABLES]
+        sizes = {"silver_breeds": published.silver.count()}
+        counts = [(ns, rel, kind, sizes.get(rel) if rel in sizes else spark.table(f"{ns}.{rel}").count())
+                  for ns, rel, kind in relations]
+        summary = spark.createDataFrame(counts, "namespace string, relation string, kind string, row_count bigint")
+        failures = failing_errors(data_check_report(published)) if enforce_checks else []
     finally:
         flagged.unpersist()
-    gold = spark.table(f"{ns_gold}.gold_breeds")
-    publish_table(spark, ns_gold, "gold_breed_temperaments", breeds.gold_breed_temperaments(gold))
-    publish_table(spark, ns_gold, "gold_breed_groups", breeds.gold_breed_groups(gold))
-    publish_table(spark, ns_gold, "gold_breed_attributes", breeds.gold_breed_attributes(gold))
-    publish_table(spark, ns_gold, "gold_weight_class_summary", breeds.gold_weight_class_summary(gold))
-
-    relations = [(ns_bronze, "bronze_breeds", "view"), (ns_silver, "silver_breeds", "view")] + \
-        [(ns_gold, name, "table") for name in LAYER_TABLES]
-    counts = [(ns, rel, kind, spark.table(f"{ns}.{rel}").count()) for ns, rel, kind in relations]
-    summary = spark.createDataFrame(counts, "namespace string, relation string, kind string, row_count bigint")
-
-    if enforce_checks:
-        failures = failing_errors(data_check_report(PublishedLayers(spark, target)))
-        if failures:
-            raise DataCheckError(failures)
+    if failures:
+        raise DataCheckError(failures)
     return summary
 
 

@@ -7,7 +7,7 @@ stop: only error-severity failures stop it, warnings do not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from medallion.operators import checks as C
 from medallion.plans import breeds
@@ -105,23 +105,48 @@ ASSERTIONS = {
 }
 
 
+def _life_span_failures() -> Column:
+    lo, hi = breeds.LIFE_SPAN_RANGE
+    l, h = F.col("life_span_min_years"), F.col("life_span_max_years")
+    outside = lambda v: v.isNotNull() & ((v < lo) | (v > hi))
+    return F.count_if(outside(l) | outside(h) | (l.isNotNull() & h.isNotNull() & (l > h)))
+
+
+def _body_size_failures() -> Column:
+    cond = None
+    for low, high in [("weight_metric_min_kg", "weight_metric_max_kg"),
+                      ("height_metric_min_cm", "height_metric_max_cm")]:
+        l, h = F.col(low), F.col(high)
+        bad = (l.isNotNull() & (l <= 0)) | (h.isNotNull() & (h <= 0)) | (l.isNotNull() & h.isNotNull() & (l > h))
+        cond = bad if cond is None else cond | bad
+    return F.count_if(cond)
+
+
 def data_check_report(layers: BreedLayers) -> DataFrame:
     """All 38 checks: (check, severity, failures, status), one row each.
 
-    Not-null checks of one relation are fused into a single aggregation.
+    Every row-level check of a relation (not-null, accepted values and the
+    range, size and empty-list assertions) is fused into one aggregation
+    over that relation; only uniqueness, the relationship and the two
+    reconciliations need their own grouping or join.
     """
     rel = _relations(layers)
-    counts: list[DataFrame] = []
+    fused: dict[str, dict[str, Column]] = {name: {} for name in rel}
     for relation, cols in NOT_NULL.items():
-        counts.append(C.null_count_report(rel[relation], relation, cols))
+        for c in cols:
+            fused[relation][f"not_null_{relation}_{c}"] = C.null_failures(c)
+    for relation, col, values in ACCEPTED:
+        fused[relation][f"accepted_values_{relation}_{col}"] = C.accepted_value_failures(col, values)
+    fused["silver_breeds"]["check_life_span_bounds"] = _life_span_failures()
+    fused["silver_breeds"]["check_body_size_bounds"] = _body_size_failures()
+    fused["silver_breeds"]["check_temperament_not_empty"] = F.count_if(
+        F.coalesce(F.size("temperament_list"), F.lit(0)) == 0)
+    counts: list[DataFrame] = [C.fused_check_counts(rel[name], aggs) for name, aggs in fused.items() if aggs]
     for relation, col in UNIQUE:
         counts.append(C.failure_count(f"unique_{relation}_{col}", C.check_unique(rel[relation], col)))
-    for relation, col, values in ACCEPTED:
-        counts.append(C.failure_count(f"accepted_values_{relation}_{col}",
-                                      C.check_accepted_values(rel[relation], col, values)))
     counts.append(C.failure_count("relationships_gold_breeds_breed_id", check_gold_ids_in_silver(layers)))
-    for name, fn in ASSERTIONS.items():
-        counts.append(C.failure_count(name, fn(layers)))
+    counts.append(C.failure_count("check_silver_accounted_once", check_silver_accounted_once(layers)))
+    counts.append(C.failure_count("check_attributes_breed_count", check_attributes_breed_count(layers)))
     return C.check_report(counts, WARN_CHECKS)
 
 

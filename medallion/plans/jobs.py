@@ -105,8 +105,15 @@ def check_weight_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 38 checks with severity, failures and status."""
-    return _checks.data_check_report(breed_layers(spark, data_dir))
+    """All 38 checks with severity, failures and status.
+
+    The flagged current state is written once under the session's
+    checkpoint root and every check reads it from there.
+    """
+    from medallion.plans.layers import MaterializedLayers
+    from medallion.session import scratch_folder as _scratch
+    layers = MaterializedLayers.write(breed_layers(spark, data_dir), _scratch(spark, "flagged"))
+    return _checks.data_check_report(layers)
 
 
 # ---------------------------------------------------------------- reports

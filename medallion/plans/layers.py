@@ -55,3 +55,23 @@ class BreedLayers:
     @cached_property
     def weight_class_summary(self) -> DataFrame:
         return breeds.gold_weight_class_summary(self.gold)
+
+
+class MaterializedLayers(BreedLayers):
+    """Layers whose flagged current state is read from a written table.
+
+    Writing the flagged frame once (one row per breed, far smaller than the
+    history) cuts the lineage, so the many small aggregations that read
+    silver and gold do not each repeat the history collapse.
+    """
+
+    def __init__(self, history: DataFrame, flagged: DataFrame):
+        super().__init__(history)
+        self.__dict__["flagged"] = flagged
+        self.__dict__["silver"] = flagged.select(*breeds.SILVER_COLUMNS)
+
+    @classmethod
+    def write(cls, layers: BreedLayers, folder: str) -> "MaterializedLayers":
+        layers.flagged.write.mode("errorifexists").parquet(folder)
+        spark = layers.history.sparkSession
+        return cls(layers.history, spark.read.parquet(folder))

@@ -70,3 +70,17 @@ def test_entity_count(spark):
 def test_weight_class_labels(spark):
     summary = spark.createDataFrame([(c,) for c in breeds.WEIGHT_CLASSES + ["Tiny"]], "weight_class string")
     assert [r.weight_class for r in C.check_accepted_values(summary, "weight_class", breeds.WEIGHT_CLASSES).collect()] == ["Tiny"]
+
+
+def test_report_agrees_with_individual_checks(spark, sf001):
+    from medallion.plans import checks, jobs
+    layers = jobs.breed_layers(spark, sf001)
+    report = {r.check: r.failures for r in checks.data_check_report(layers).collect()}
+    assert len(report) == 38
+    assert report["not_null_breed_history_name"] == checks.check_raw_name_not_null(layers).count()
+    assert report["unique_silver_breeds_breed_name"] == checks.check_silver_duplicate_names(layers).count()
+    assert report["relationships_gold_breeds_breed_id"] == checks.check_gold_ids_in_silver(layers).count()
+    assert report["accepted_values_gold_weight_class_summary_weight_class"] == \
+        checks.check_weight_class_labels(layers).count()
+    for name, fn in checks.ASSERTIONS.items():
+        assert report[name] == fn(layers).count(), name
