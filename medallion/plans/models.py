@@ -2,7 +2,7 @@
 
 Features come from the accepted dimension: trait and group indicators and
 the parsed measurements (median-imputed, with missing flags). Breeds whose
-id ends in 0 or 5 are held out of training so the models can be judged on
+id ends in 0 or 5 are held out of training so the models can be evaluated on
 them. Training and scoring run as distributed Spark ML jobs.
 """
 
