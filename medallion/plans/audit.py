@@ -22,15 +22,25 @@ def completed_loads(history: DataFrame, runs: DataFrame) -> DataFrame:
     return history.select(LOAD_ID).distinct().join(done, LOAD_ID, "left_semi")
 
 
+def completed_load_ids(history: DataFrame, runs: DataFrame) -> list[str]:
+    """Completed load ids present in the history, in load order.
+
+    One id per load (a day's snapshot), so the list is small; as literals
+    they let filters on _load_id prune Parquet row groups.
+    """
+    return sorted(r[LOAD_ID] for r in completed_loads(history, runs).collect())
+
+
 def latest_completed_load(history: DataFrame, runs: DataFrame) -> Column:
-    """Scalar subquery: the greatest completed load id present in the history."""
-    return completed_loads(history, runs).agg(F.max(LOAD_ID)).scalar()
+    """The greatest completed load id present in the history (null if none)."""
+    ids = completed_load_ids(history, runs)
+    return F.lit(ids[-1] if ids else None).cast("string")
 
 
 def previous_completed_load(history: DataFrame, runs: DataFrame) -> Column:
-    """Scalar subquery: the second greatest completed load id in the history."""
-    top2 = completed_loads(history, runs).orderBy(F.col(LOAD_ID).desc()).limit(2)
-    return top2.agg(F.when(F.count(F.lit(1)) == 2, F.min(LOAD_ID))).scalar()
+    """The second greatest completed load id in the history (null if none)."""
+    ids = completed_load_ids(history, runs)
+    return F.lit(ids[-2] if len(ids) >= 2 else None).cast("string")
 
 
 # ------------------------------------------------------------ snapshot diff
@@ -42,13 +52,13 @@ def snapshot_diff(history: DataFrame, runs: DataFrame) -> DataFrame:
     fingerprints), so only fixed-width rows are shuffled.
     """
     content = [c for c in RAW_VALUE_COLUMNS if c != KEY and c in history.columns]
-    loads = completed_loads(history, runs)
-    order = Window.orderBy(LOAD_ID)
-    # One row per completed load: small, and ordered in one task.
-    chain = loads.select(LOAD_ID, F.lag(LOAD_ID).over(order).alias("previous_load_id"),
-                         F.lead(LOAD_ID).over(order).alias("_next_load_id"))
+    ids = completed_load_ids(history, runs)
+    links = [(ids[i], ids[i - 1] if i else None, ids[i + 1] if i + 1 < len(ids) else None)
+             for i in range(len(ids))]
+    chain = history.sparkSession.createDataFrame(
+        links, f"{LOAD_ID} string, previous_load_id string, _next_load_id string")
     h1, h2 = row_fingerprint(content)
-    rows = history.where(F.col(KEY).isNotNull()).join(loads, LOAD_ID, "left_semi") \
+    rows = history.where(F.col(KEY).isNotNull() & F.col(LOAD_ID).isin(ids)) \
         .select(LOAD_ID, KEY, h1.alias("_h1"), h2.alias("_h2")).distinct()
     sig = rows.groupBy(LOAD_ID, KEY).agg(
         F.count(F.lit(1)).alias("_n"),

@@ -122,7 +122,9 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
     bronze = spark.table(f"{ns_bronze}.bronze_breeds")
     publish_view(spark, ns_silver, "silver_breeds", current_state_sql(f"`{ns_bronze}`.`bronze_breeds`", bronze.columns))
 
-    flagged = BreedLayers(bronze).flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    # Silver is persisted so the name ranking does not scan the history again.
+    silver = BreedLayers(bronze).silver.persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = breeds.flag_quality(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_table(spark, ns_gold, "gold_breeds", breeds.gold_breeds(flagged))
         publish_table(spark, ns_gold, "gold_breeds_excluded", breeds.gold_breeds_excluded(flagged))
@@ -144,6 +146,7 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
         failures = failing_errors(data_check_report(published)) if enforce_checks else []
     finally:
         flagged.unpersist()
+        silver.unpersist()
     if failures:
         raise DataCheckError(failures)
     return summary

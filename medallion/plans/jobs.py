@@ -10,9 +10,22 @@ from medallion.sources.tables import history_scan, read_table, table_path
 
 
 def breed_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
+    """Layers planned lazily over the raw history."""
     return BreedLayers(history_scan(spark, table_path(data_dir, "breed_history")))
 
 
+def shared_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
+    """Layers for jobs that read silver or gold several times.
+
+    Column pruning makes each such read a separate scan and shuffle of the
+    raw history, so the flagged current state (one row per breed) is written
+    once under the session's checkpoint root and every read starts there.
+    """
+    from medallion.plans.layers import MaterializedLayers
+    from medallion.session import scratch_folder as _scratch
+    return MaterializedLayers.write(breed_layers(spark, data_dir), _scratch(spark, "flagged"))
+
+
 # ----------------------------------------------------------------- layers
 def bronze_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history unchanged: every row of every load, repeats kept."""
@@ -86,17 +99,17 @@ def check_temperament_not_empty(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_gold_ids_in_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ids missing from the current state (error)."""
-    return _checks.check_gold_ids_in_silver(breed_layers(spark, data_dir))
+    return _checks.check_gold_ids_in_silver(shared_layers(spark, data_dir))
 
 
 def check_silver_accounted_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current breeds not landing exactly once in accepted plus quarantined (error)."""
-    return _checks.check_silver_accounted_once(breed_layers(spark, data_dir))
+    return _checks.check_silver_accounted_once(shared_layers(spark, data_dir))
 
 
 def check_attributes_breed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide-table breed count differing from the dimension's (error)."""
-    return _checks.check_attributes_breed_count(breed_layers(spark, data_dir))
+    return _checks.check_attributes_breed_count(shared_layers(spark, data_dir))
 
 
 def check_weight_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +123,13 @@ def data_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The flagged current state is written once under the session's
     checkpoint root and every check reads it from there.
     """
-    from medallion.plans.layers import MaterializedLayers
-    from medallion.session import scratch_folder as _scratch
-    layers = MaterializedLayers.write(breed_layers(spark, data_dir), _scratch(spark, "flagged"))
-    return _checks.data_check_report(layers)
+    return _checks.data_check_report(shared_layers(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reports
 def trait_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traits ranked by accepted breeds carrying them."""
-    return _reports.trait_frequency(breed_layers(spark, data_dir))
+    return _reports.trait_frequency(shared_layers(spark, data_dir))
 
 
 def group_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +144,12 @@ def group_weight_class_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trait_share_by_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each trait within each weight class."""
-    return _reports.trait_share_by_weight_class(breed_layers(spark, data_dir))
+    return _reports.trait_share_by_weight_class(shared_layers(spark, data_dir))
 
 
 def group_trait_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over- and under-represented traits per group."""
-    return _reports.group_trait_lift(breed_layers(spark, data_dir))
+    return _reports.group_trait_lift(shared_layers(spark, data_dir))
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +159,7 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_name_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared names with the id that keeps each and the ids that lose it."""
-    return _reports.duplicate_name_report(breed_layers(spark, data_dir))
+    return _reports.duplicate_name_report(shared_layers(spark, data_dir))
 
 
 def unparsed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +240,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible stratified sample of accepted breeds per weight class."""
-    return _reports.review_sample_by_class(breed_layers(spark, data_dir))
+    return _reports.review_sample_by_class(shared_layers(spark, data_dir))
 
 
 # ------------------------------------------------------------------ audits
@@ -300,7 +310,7 @@ def late_committed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current breeds absent from the latest completed snapshot."""
-    return _audit.stale_breeds(breed_layers(spark, data_dir), _runs(spark, data_dir))
+    return _audit.stale_breeds(shared_layers(spark, data_dir), _runs(spark, data_dir))
 
 
 def failed_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,12 +428,12 @@ from medallion.plans import graphs as _graphs
 
 def breed_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ids that likely describe the same breed, clustered transitively."""
-    return _graphs.breed_identity_clusters(breed_layers(spark, data_dir))
+    return _graphs.breed_identity_clusters(shared_layers(spark, data_dir))
 
 
 def trait_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trait communities on the co-occurrence graph of accepted breeds."""
-    return _graphs.trait_communities(breed_layers(spark, data_dir))
+    return _graphs.trait_communities(shared_layers(spark, data_dir))
 
 
 # ------------------------------------------------------------------ models
@@ -432,21 +442,21 @@ from medallion.plans import models as _models
 
 def family_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family suitability learned from reviewer verdicts, for every accepted breed."""
-    return _models.flag_model(breed_layers(spark, data_dir), read_table(spark, data_dir, "flag_reviews"),
+    return _models.flag_model(shared_layers(spark, data_dir), read_table(spark, data_dir, "flag_reviews"),
                               "good_for_families", "p_family", "predicted_family")
 
 
 def apartment_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apartment suitability learned from reviewer verdicts, for every accepted breed."""
-    return _models.flag_model(breed_layers(spark, data_dir), read_table(spark, data_dir, "flag_reviews"),
+    return _models.flag_model(shared_layers(spark, data_dir), read_table(spark, data_dir, "flag_reviews"),
                               "good_for_apartments", "p_apartment", "predicted_apartment")
 
 
 def weight_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted maximum weight and class for accepted breeds without a parsed weight."""
-    return _models.impute_missing_weights(breed_layers(spark, data_dir))
+    return _models.impute_missing_weights(shared_layers(spark, data_dir))
 
 
 def trait_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means segments of accepted breeds by traits and size."""
-    return _models.trait_profile_clusters(breed_layers(spark, data_dir))
+    return _models.trait_profile_clusters(shared_layers(spark, data_dir))
