@@ -256,3 +256,41 @@ def gold_dimension_changes(history: DataFrame, runs: DataFrame) -> DataFrame:
     return both.where(only_one).select(
         "breed_id", F.when(F.col("_after"), F.col("_after_name")).otherwise(F.col("_before_name")).alias("breed_name"),
         F.when(F.col("_after"), F.lit("entered")).otherwise(F.lit("left")).alias("change_type"))
+
+
+def weight_class_transitions(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accepted breeds whose weight class changed between the two latest
+    completed loads, with the class before and after."""
+    latest = latest_completed_load(history, runs)
+    previous = previous_completed_load(history, runs)
+
+    def classes(bound: Column, name: str) -> DataFrame:
+        gold = BreedLayers(history.where(F.col(LOAD_ID) <= bound)).gold.where(F.col("breed_id").isNotNull())
+        return gold.select("breed_id", F.col("breed_name").alias(f"_{name}_name"),
+                           breeds.weight_class("weight_metric_max_kg").alias(f"{name}_class"))
+
+    both = classes(previous, "previous").join(classes(latest, "latest"), "breed_id")
+    return both.where(F.col("previous_class") != F.col("latest_class")).select(
+        "breed_id", F.col("_latest_name").alias("breed_name"), "previous_class", "latest_class")
+
+
+def schema_drift_report(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per load and raw column, where a column starts or stops carrying values
+    compared with the previous load, with the load log's schema hashes.
+
+    Built on the per-load null counts (one aggregation); the comparison
+    orders one row per (column, load).
+    """
+    rates = null_rate_by_load(history)
+    w = Window.partitionBy("column_name").orderBy("load_id")
+    carried = rates.select("load_id", "column_name", (F.col("null_rows") < F.col("rows")).alias("_has"))
+    flagged = carried.select("*", F.lag("_has").over(w).alias("_had"), F.lag("load_id").over(w).alias("previous_load_id"))
+    changes = flagged.where(F.col("_had").isNotNull() & (F.col("_has") != F.col("_had"))).select(
+        "load_id", "previous_load_id", "column_name",
+        F.when(F.col("_has"), F.lit("appeared")).otherwise(F.lit("disappeared")).alias("change"))
+    log = runs.groupBy("load_id").agg(F.max_by("schema_version_hash", "inserted_at").alias("schema_version_hash"))
+    prev_log = log.select(F.col("load_id").alias("previous_load_id"),
+                          F.col("schema_version_hash").alias("previous_schema_version_hash"))
+    return changes.join(log, "load_id", "left").join(prev_log, "previous_load_id", "left").select(
+        "load_id", "previous_load_id", "column_name", "change", "schema_version_hash",
+        "previous_schema_version_hash")

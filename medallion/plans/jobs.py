@@ -460,3 +460,13 @@ def weight_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trait_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means segments of accepted breeds by traits and size."""
     return _models.trait_profile_clusters(shared_layers(spark, data_dir))
+
+
+def weight_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted breeds whose weight class changed between the two latest completed loads."""
+    return _audit.weight_class_transitions(_history(spark, data_dir), _runs(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw columns that start or stop carrying values from one load to the next."""
+    return _audit.schema_drift_report(_history(spark, data_dir), _runs(spark, data_dir))
