@@ -86,3 +86,58 @@ def keyword_coverage(df: DataFrame, text_cols: Sequence[str], words: Sequence[st
         for i, w in enumerate(words)]))
     return agg.select(stacked.alias("k"), F.col("_total").cast("bigint").alias("total_breeds")) \
         .select("k.keyword", "k.num_breeds", "total_breeds")
+
+
+def percent_of_total(df: DataFrame, count_col: str, name: str = "pct_of_total") -> DataFrame:
+    """Add each row's share of the column total, rounded to one decimal.
+
+    The window has no partition, so use it on aggregated rows only.
+    """
+    total = F.sum(count_col).over(Window.partitionBy())
+    return df.select("*", (F.round(F.lit(100.0) * F.col(count_col) / total * 10) / 10).alias(name))
+
+
+def order_nulls_last(df: DataFrame, key: str, name: str = "position") -> DataFrame:
+    """Number aggregated rows by ``key`` ascending with nulls last, from 1."""
+    return numbered(df, [F.col(key).asc_nulls_last()], name)
+
+
+def class_summary(df: DataFrame, bucket: Column, measures: Mapping[str, Column],
+                  order_key: Column | None = None) -> DataFrame:
+    """Count, share and the given aggregates per class.
+
+    ``bucket`` names the class (aliased), ``measures`` maps output names to
+    aggregate expressions, and ``order_key`` (an aggregate) orders the
+    classes with nulls last into a ``position`` column.
+    """
+    aggs = [F.count(F.lit(1)).alias("num_breeds"), *[e.alias(n) for n, e in measures.items()]]
+    if order_key is not None:
+        aggs.append(order_key.alias("_order"))
+    per_class = df.groupBy(bucket).agg(*aggs)
+    shared = percent_of_total(per_class, "num_breeds")
+    if order_key is None:
+        return shared
+    return order_nulls_last(shared, "_order").drop("_order")
+
+
+def distinct_entity_metrics(rows: DataFrame, key: str, by: str, flags: Sequence[str]) -> DataFrame:
+    """Distinct entities, and distinct flagged entities, per slice of a fanned-out table.
+
+    Counting rows of a table that repeats an entity per trait would
+    overcount; these are exact distinct counts.
+    """
+    aggs = [F.count_distinct(key).alias("num_entities")]
+    aggs += [F.count_distinct(F.when(F.col(f), F.col(key))).alias(f"num_{f}") for f in flags]
+    return rows.groupBy(by).agg(*aggs)
+
+
+def tag_frequency(dim: DataFrame, tags: str, where: Column | None = None,
+                  exclude: Sequence[str] = (), name: str = "tag") -> DataFrame:
+    """Entities per tag within a cohort, most common first, optionally without
+    the tags that define the cohort."""
+    cohort = dim if where is None else dim.where(where)
+    exploded = cohort.select(F.explode(tags).alias(name))
+    if exclude:
+        exploded = exploded.where(~F.col(name).isin(list(exclude)))
+    counts = exploded.groupBy(name).agg(F.count(F.lit(1)).cast("bigint").alias("num_breeds"))
+    return numbered(counts, [F.col("num_breeds").desc(), F.col(name).asc()])

@@ -64,3 +64,17 @@ def align_to(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select exactly ``columns`` (name to type), casting and null-filling."""
     return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
                        for c, t in columns.items()])
+
+
+def stamp_lineage(df: DataFrame, load_id: str, position: Sequence[str] = (),
+                  load_col: str = "_load_id", row_col: str = "_row_id") -> DataFrame:
+    """Add a load id and a 14-character row id that is stable under retries.
+
+    The row id hashes the load id with ``position`` columns (such as a file
+    path and a record index) when given, else with the row's content; equal
+    rows without a position then get equal ids, as copies.
+    """
+    parts = [F.lit(load_id)] + ([F.col(c).cast("string") for c in position] if position
+                                else [F.to_json(F.struct(*[F.col(c) for c in df.columns]))])
+    digest = F.sha2(F.concat_ws("\u0000", *parts), 256)
+    return df.select("*", F.lit(load_id).alias(load_col), F.substring(F.base64(F.unhex(digest)), 1, 14).alias(row_col))

@@ -7,7 +7,7 @@ and the weight-class rollup. Every constant the layers depend on is here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from medallion.functions.rules import bucketize, tag_flag_any, tag_flag_rule
 from medallion.functions.text import canonical_tokens, normalize_tags, range_midpoint, text_numbers
@@ -254,22 +254,17 @@ def tenths_mean(c: Column | str) -> Column:
 
 
 def gold_weight_class_summary(gold: DataFrame) -> DataFrame:
-    """Count, share, average weight and average life span per size class.
+    """Count, share, average weight and average life span per size class,
+    ordered by each class's smallest maximum weight with Unknown last.
 
-    The aggregate has at most five rows, so the share and the ordering
-    windows over it run on a handful of rows.
+    The aggregate has at most five rows, so the share and ordering windows
+    over it are cheap.
     """
-    per_class = gold.groupBy(weight_class("weight_metric_max_kg").alias("weight_class")).agg(
-        F.count(F.lit(1)).alias("num_breeds"),
-        tenths_mean("weight_metric_avg_kg").alias("avg_weight_kg"),
-        tenths_mean("life_span_avg_years").alias("avg_life_span_years"),
-        F.min("weight_metric_max_kg").alias("_smallest_max"),
-    )
-    everything = Window.partitionBy()
-    ordering = Window.orderBy(F.col("_smallest_max").asc_nulls_last(), F.col("weight_class"))
-    return per_class.select(
-        F.row_number().over(ordering).cast("bigint").alias("position"),
-        "weight_class", "num_breeds",
-        round_tenths(F.lit(100.0) * F.col("num_breeds") / F.sum("num_breeds").over(everything)).alias("pct_of_total"),
-        "avg_weight_kg", "avg_life_span_years",
-    )
+    from medallion.operators.analysis import class_summary
+    summary = class_summary(
+        gold, weight_class("weight_metric_max_kg").alias("weight_class"),
+        {"avg_weight_kg": tenths_mean("weight_metric_avg_kg"),
+         "avg_life_span_years": tenths_mean("life_span_avg_years")},
+        order_key=F.min("weight_metric_max_kg"))
+    return summary.select("position", "weight_class", F.col("num_breeds").cast("bigint"), "pct_of_total",
+                          "avg_weight_kg", "avg_life_span_years")

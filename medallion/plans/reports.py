@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from medallion.operators.analysis import (
-    column_profile, complete_pairs, keyword_coverage, numbered, pearson, rounded_pct, top_k,
+    column_profile, complete_pairs, keyword_coverage, numbered, pearson, rounded_pct, tag_frequency, top_k,
 )
 from medallion.operators.history import latest_value_exprs
 from medallion.operators.ranking import rank_within_groups
@@ -185,12 +185,8 @@ def longest_lived_breeds(layers: BreedLayers, k: int = 10) -> DataFrame:
 
 def family_cooccurring_traits(layers: BreedLayers) -> DataFrame:
     """Traits of family-friendly breeds other than those defining the flag."""
-    gold = layers.gold.where(F.col("good_for_families"))
-    traits = gold.select(F.explode("temperament_list").alias("trait")) \
-        .where(~F.col("trait").isin(breeds.FAMILY_TRAITS))
-    counts = traits.groupBy("trait").agg(F.count(F.lit(1)).cast("bigint").alias("num_breeds"))
-    return numbered(counts, [F.col("num_breeds").desc(), F.col("trait").asc()]) \
-        .select("position", "trait", "num_breeds")
+    return tag_frequency(layers.gold, "temperament_list", where=F.col("good_for_families"),
+                         exclude=breeds.FAMILY_TRAITS, name="trait")
 
 
 def size_life_correlation(layers: BreedLayers) -> DataFrame:

@@ -40,3 +40,18 @@ def publish_table(spark: SparkSession, ns: str, name: str, df: DataFrame) -> str
     spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`{name}`")
     spark.sql(f"CREATE TABLE `{ns}`.`{name}` USING parquet LOCATION '{path}'")
     return f"{ns}.{name}"
+
+
+def publish_layers(spark: SparkSession, views: dict, tables: dict, target: str = "dev") -> list[tuple[str, str, str]]:
+    """Publish views (``{name: (layer, sql)}``) and tables (``{name: (layer, df)}``)
+    under the namespaces of ``target``; returns (namespace, name, kind)."""
+    out = []
+    for name, (layer, sql) in views.items():
+        ns = namespace(layer, target)
+        publish_view(spark, ns, name, sql)
+        out.append((ns, name, "view"))
+    for name, (layer, df) in tables.items():
+        ns = namespace(layer, target)
+        publish_table(spark, ns, name, df)
+        out.append((ns, name, "table"))
+    return out

@@ -111,3 +111,22 @@ def schema_version_hash(columns: Sequence[str]) -> str:
     """A short, stable fingerprint of a raw column set."""
     digest = hashlib.sha256(",".join(sorted(columns)).encode()).digest()
     return base64.b32encode(digest).decode().lower()[:26]
+
+
+def append_snapshot(spark: SparkSession, history: RawHistory, log: LoadLog, rows: DataFrame, load_id: str,
+                    schema_name: str = "snapshot") -> str:
+    """Append one stamped snapshot (rows carrying _load_id and _row_id) and commit it.
+
+    Refuses a load id the log already marks completed, so a retried load
+    cannot double a snapshot. Returns the attempt id.
+    """
+    if load_id in log.completed_loads():
+        raise ValueError(f"load {load_id} is already completed")
+    attempt = history.write_attempt(rows)
+    commit = spark.createDataFrame([(load_id, schema_name, 0, schema_version_hash(rows.columns), attempt)],
+                                   "load_id string, schema_name string, status bigint, "
+                                   "schema_version_hash string, attempt_id string") \
+        .select("load_id", "schema_name", "status", F.current_timestamp().alias("inserted_at"),
+                "schema_version_hash", "attempt_id")
+    log.commit(commit, attempt)
+    return attempt
