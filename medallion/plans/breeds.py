@@ -13,7 +13,10 @@ from medallion.functions.rules import bucketize, tag_flag_any, tag_flag_rule
 from medallion.functions.text import canonical_tokens, normalize_tags, range_midpoint, text_numbers
 from medallion.operators.history import collapse_history
 from medallion.operators.projection import optional_columns, require_not_null
-from medallion.operators.quality import flag_smaller_key_exists, quality_reasons
+from medallion.operators.quality import (
+    flag_smaller_key_exists, quality_accept, quality_quarantine, quality_reasons,
+)
+from medallion.operators.reshape import group_bridge, tag_bridge
 
 # ---------------------------------------------------------------- raw layout
 KEY = "id"
@@ -182,18 +185,17 @@ def flag_quality(silver: DataFrame) -> DataFrame:
 
 def gold_breeds(flagged: DataFrame) -> DataFrame:
     """The accepted dimension: flagged silver rows with no reason."""
-    accepted = flagged.where(F.size("exclusion_reasons") == 0)
-    return accepted.select(F.col("id").alias("breed_id"), *GOLD_COLUMNS[1:])
+    return quality_accept(flagged).select(F.col("id").alias("breed_id"), *GOLD_COLUMNS[1:])
 
 
 def gold_breeds_excluded(flagged: DataFrame) -> DataFrame:
     """The quarantine: id, name and all reasons of every rejected row."""
-    return flagged.where(F.size("exclusion_reasons") > 0).select("id", "breed_name", "exclusion_reasons")
+    return quality_quarantine(flagged, ["id", "breed_name"])
 
 
 def gold_breed_temperaments(gold: DataFrame) -> DataFrame:
     """One row per (breed, trait)."""
-    return gold.select("breed_id", "breed_name", F.explode("temperament_list").alias("trait"))
+    return tag_bridge(gold, ["breed_id", "breed_name"], "temperament_list", "trait")
 
 
 def breed_groups(label: Column | str = "breed_group") -> Column:
@@ -204,7 +206,7 @@ def breed_groups(label: Column | str = "breed_group") -> Column:
 def gold_breed_groups(gold: DataFrame) -> DataFrame:
     """One row per distinct (breed, canonical group); breed ids are unique in
     gold, so the dedup happens inside each row and nothing is shuffled."""
-    return gold.select("breed_id", "breed_name", F.explode(breed_groups("breed_group")).alias("breed_group"))
+    return group_bridge(gold, ["breed_id", "breed_name"], "breed_group", GROUP_ALIASES, "breed_group")
 
 
 def gold_breed_attributes(gold: DataFrame) -> DataFrame:

@@ -5,7 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from medallion.plans.layers import BreedLayers
+from medallion.plans import audit as _audit
+from medallion.plans import build as _build
+from medallion.plans import checks as _checks
+from medallion.plans import graphs as _graphs
+from medallion.plans import models as _models
+from medallion.plans import reports as _reports
+from medallion.plans.layers import BreedLayers, MaterializedLayers
+from medallion.session import scratch_folder
+from medallion.sources import exports as _exports
+from medallion.sources import landing as _landing
+from medallion.sources.store import LoadLog, RawHistory
 from medallion.sources.tables import history_scan, read_table, table_path
 
 
@@ -21,9 +31,7 @@ def shared_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
     raw history, so the flagged current state (one row per breed) is written
     once under the session's checkpoint root and every read starts there.
     """
-    from medallion.plans.layers import MaterializedLayers
-    from medallion.session import scratch_folder as _scratch
-    return MaterializedLayers.write(breed_layers(spark, data_dir), _scratch(spark, "flagged"))
+    return MaterializedLayers.write(breed_layers(spark, data_dir), scratch_folder(spark, "flagged"))
 
 
 # ----------------------------------------------------------------- layers
@@ -68,8 +76,6 @@ def gold_weight_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- checks
-from medallion.plans import checks as _checks
-from medallion.plans import reports as _reports
 
 
 def check_raw_name_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +250,6 @@ def review_sample_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ audits
-from medallion.plans import audit as _audit
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,9 +329,6 @@ def gold_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- landing
-from medallion.sources import exports as _exports
-from medallion.sources import landing as _landing
-from medallion.session import scratch_folder
 
 
 def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,8 +374,6 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, load_id: str | None
 
 
 # ------------------------------------------------------------------ writes
-from medallion.plans import build as _build
-from medallion.sources.store import LoadLog, RawHistory
 
 
 def history_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> tuple[RawHistory, LoadLog]:
@@ -423,7 +423,6 @@ def merge_landed_into_current(spark: SparkSession, data_dir: str, store_root: st
 
 
 # ------------------------------------------------------------------ graphs
-from medallion.plans import graphs as _graphs
 
 
 def breed_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +436,6 @@ def trait_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ models
-from medallion.plans import models as _models
 
 
 def family_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
