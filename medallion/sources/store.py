@@ -21,7 +21,7 @@ from medallion.plans.views import union_sql
 ATTEMPT_PREFIX = "attempt-"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_has_parquet(spark: SparkSession, path: str) -> bool:
     """True when Parquet files exist at or below ``path`` (reads footers only)."""
     try:
         spark.read.option("recursiveFileLookup", "true").parquet(path).schema
@@ -40,7 +40,7 @@ class LoadLog:
 
     def _paths(self) -> list[str]:
         paths = list(self.base_paths)
-        if _exists(self.spark, self.root):
+        if path_has_parquet(self.spark, self.root):
             paths.append(self.root)
         return paths
 
@@ -78,7 +78,7 @@ class RawHistory:
 
     def paths(self) -> list[str]:
         committed = [self.attempt_path(a) for a in self.log.committed_attempts()]
-        return self.base_paths + [p for p in committed if _exists(self.spark, p)]
+        return self.base_paths + [p for p in committed if path_has_parquet(self.spark, p)]
 
     def columns(self, paths: Sequence[str] | None = None) -> tuple[list[str], list[tuple[str, list[str]]]]:
         """The merged column list (value columns first, then lineage) and
@@ -91,12 +91,20 @@ class RawHistory:
         return [c for c in merged if c not in lineage] + lineage, per_path
 
     def sql(self) -> str:
-        """SQL text reading the committed history, usable in a catalog view."""
+        """SQL text reading the committed history, usable in a catalog view.
+
+        It lists each committed attempt folder; a long-lived history should
+        be compacted into a partitioned table so the view stays short.
+        """
         columns, per_path = self.columns()
         return union_sql(per_path, columns)
 
     def read(self) -> DataFrame:
-        return self.spark.sql(self.sql())
+        """The committed history as one Parquet relation over all its paths."""
+        paths = self.paths()
+        columns, _ = self.columns(paths)
+        reader = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+        return reader.parquet(*paths).select(*columns)
 
     def read_attempt(self, attempt: str) -> DataFrame:
         return self.spark.read.parquet(self.attempt_path(attempt))

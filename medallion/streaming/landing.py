@@ -19,7 +19,7 @@ from medallion.plans.build import SCHEMA_NAME
 from medallion.plans.views import union_sql
 from medallion.plans.ingest import discover_columns, flatten_records, history_columns, pending_records
 from medallion.sources.landing import first_landing_per_path, landing_quarantine
-from medallion.sources.store import LoadLog, RawHistory, schema_version_hash
+from medallion.sources.store import LoadLog, RawHistory, path_has_parquet, schema_version_hash
 
 STREAM_PREFIX = "stream-"
 
@@ -27,18 +27,10 @@ STREAM_PREFIX = "stream-"
 def ingested_paths(spark: SparkSession, history: RawHistory) -> DataFrame | None:
     """Paths already ingested by committed stream attempts."""
     paths = [f"{history.root}/_paths/{a}" for a in history.log.committed_attempts() if a.startswith(STREAM_PREFIX)]
-    paths = [p for p in paths if _has_files(spark, p)]
+    paths = [p for p in paths if path_has_parquet(spark, p)]
     return spark.read.parquet(*paths) if paths else None
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, history: RawHistory, log: LoadLog) -> DataFrame | None:
     """Ingest one batch of landed files; returns the quarantined files and records."""
     log_rows = log.read()
