@@ -45,3 +45,19 @@ def test_schema_drift_on_built_history(spark):
     got = {(r.load_id, r.column_name, r.change, r.previous_schema_version_hash)
            for r in audit.schema_drift_report(history_frame(spark, rows, cols), runs).collect()}
     assert got == {("L2", "perfect_for", "appeared", "h1"), ("L3", "name", "disappeared", "h2")}
+
+
+def test_gold_dimension_changes_match_two_builds(spark, sf01):
+    history = jobs._history(spark, sf01)
+    runs = jobs._runs(spark, sf01)
+    ids = audit.completed_load_ids(history, runs)
+
+    def gold(bound):
+        g = BreedLayers(history.where(F.col("_load_id") <= bound)).gold.where(F.col("breed_id").isNotNull())
+        return {r.breed_id: r.breed_name for r in g.collect()}
+
+    before, after = gold(ids[-2]), gold(ids[-1])
+    expected = {(b, after[b], "entered") for b in after.keys() - before.keys()} | \
+        {(b, before[b], "left") for b in before.keys() - after.keys()}
+    got = {tuple(r) for r in audit.gold_dimension_changes(history, runs).collect()}
+    assert got == expected

@@ -135,3 +135,13 @@ def test_weight_model_held_out_error(spark, sf01):
     assert statistics.median(errors) <= 0.35
     out = models.impute_missing_weights(layers)
     assert out.where(F.col("predicted_weight_max_kg") <= 0).count() == 0
+
+
+def test_trait_profile_clusters_cover_gold(spark, sf001):
+    layers = jobs.shared_layers(spark, sf001)
+    out = models.trait_profile_clusters(layers, k=4)
+    rows = out.collect()
+    assert len(rows) == layers.gold.count()
+    assert len({r.cluster for r in rows}) <= 4
+    sizes = Counter(r.cluster for r in rows)
+    assert all(r.cluster_size == sizes[r.cluster] for r in rows)

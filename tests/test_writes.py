@@ -126,3 +126,15 @@ def test_merge_equals_current_state_over_extended_history(spark, sf001, scratch_
     merged = build.merge_landed_into_current(spark, files, store, empty_log, base.columns)
     assert bag(merged.collect()) == expected
     assert bag(build.merge_landed_into_current(spark, files, store, empty_log, base.columns).collect()) == expected
+
+
+def test_daily_refresh_appends_then_publishes_prod(spark, sf001, scratch_dir):
+    history, log = stores(spark, scratch_dir, sf001)
+    files = landing_frame(spark)
+    out = build.daily_refresh(spark, files, history, log, enforce_checks=False)
+    rows = {r.relation: r for r in out.collect()}
+    assert rows["bronze_breeds"].namespace == "dog_breeds_bronze"
+    assert rows["bronze_breeds"].row_count == history.read().count()
+    assert rows["silver_breeds"].row_count == breeds.silver_breeds(history.read()).count()
+    again = build.daily_refresh(spark, files, history, log, enforce_checks=False)
+    assert {(r.relation, r.row_count) for r in again.collect()} == {(r.relation, r.row_count) for r in out.collect()}
