@@ -28,14 +28,22 @@ def statement(name: str, history_filter: str | None = None) -> str:
 def compose(body: str, history_filter: str | None = None) -> str:
     """Prefix a query body with the shared layer expressions."""
     body = body.strip()
+    extra = None
     if body.startswith("-- scope:"):
         # A first line "-- scope: <condition>" restricts the history rows.
         first, _, body = body.partition("\n")
         history_filter = history_filter or first[len("-- scope:"):].strip()
         body = body.strip()
+    elif body.startswith("-- scope-plus:"):
+        # A first line "-- scope-plus: <query>" adds that query's rows to the history.
+        first, _, body = body.partition("\n")
+        extra = _read(first[len("-- scope-plus:"):].strip()).strip()
+        body = body.strip()
     scope = "SELECT * FROM breed_history"
     if history_filter:
         scope += f" WHERE {history_filter}"
+    if extra:
+        scope = f"SELECT * FROM breed_history UNION ALL BY NAME SELECT * FROM ({extra})"
     layers = _read("layers").rstrip()
     if body[:4].upper() == "WITH":
         # The query's own expressions follow the shared ones.
