@@ -77,3 +77,15 @@ def test_rank_within_groups_matches_row_number(spark, rows, parts):
     ours = rank_within_groups(df, "g", ["k"], rank="r", partitions=parts)
     ref = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert bag(ours.collect()) == bag(ref.select("g", "k", "r").collect())
+
+
+def test_reloading_newest_snapshot_changes_only_lineage(spark, sf001):
+    history = spark.read.parquet(f"{sf001}/breed_history.parquet")
+    newest = history.agg(F.max("_load_id")).first()[0]
+    again = history.where(F.col("_load_id") == newest).withColumn("_load_id", F.lit("9" * 10 + ".999999"))
+    before = BreedLayers(history).silver
+    after = BreedLayers(history.unionByName(again)).silver
+    values = [c for c in before.columns if c not in ("load_id", "raw_row_id")]
+    assert bag(before.select(*values).collect()) == bag(after.select(*values).collect())
+    moved = after.where(F.col("load_id") == "9" * 10 + ".999999").count()
+    assert moved == before.where(F.col("load_id") == newest).count()
