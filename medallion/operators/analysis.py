@@ -141,3 +141,30 @@ def tag_frequency(dim: DataFrame, tags: str, where: Column | None = None,
         exploded = exploded.where(~F.col(name).isin(list(exclude)))
     counts = exploded.groupBy(name).agg(F.count(F.lit(1)).cast("bigint").alias("num_breeds"))
     return numbered(counts, [F.col("num_breeds").desc(), F.col(name).asc()])
+
+
+def flag_share(dim: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """(flag, num_breeds, total_breeds, pct_of_breeds) for boolean columns, in one pass."""
+    agg = dim.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(F.col(f)).alias(f"_n{i}") for i, f in enumerate(flags)])
+    stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f"_n{i}").alias("n"))
+                                  for i, f in enumerate(flags)]))
+    return agg.select(stacked.alias("s"), "_total").select(
+        "s.flag", F.col("s.n").cast("bigint").alias("num_breeds"),
+        F.col("_total").cast("bigint").alias("total_breeds"),
+        rounded_pct(F.col("s.n"), F.col("_total")).alias("pct_of_breeds"))
+
+
+def correlation(df: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """(measure, n, correlation): Pearson correlation of each named column pair
+    over rows where both are non-null, in one pass; null when n < 2 or a
+    variance is zero."""
+    aggs = []
+    for name, (x, y) in pairs.items():
+        xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+        ok = complete_pairs(xc, yc)
+        aggs += [F.count_if(ok).alias(f"{name}__n"), pearson(F.when(ok, xc), F.when(ok, yc)).alias(f"{name}__r")]
+    agg = df.agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(f"{name}__n").cast("bigint").alias("n"),
+                 F.col(f"{name}__r").alias("correlation")) for name in pairs]))
+    return agg.select(stacked.alias("s")).select("s.*")

@@ -45,3 +45,12 @@ def denormalize_join(dim: DataFrame, bridges: Sequence[DataFrame], key: str) ->
     for bridge in bridges:
         out = out.join(bridge, on=key, how="inner")
     return out
+
+
+def denormalize(dim: DataFrame, bridges: Sequence[DataFrame], key: str) -> DataFrame:
+    """Wide rows: the dimension inner-joined with each bridge on ``key``.
+
+    When the bridges are lists held by the dimension itself, prefer
+    :func:`denormalize_explode`, which gives the same rows without a shuffle.
+    """
+    return denormalize_join(dim, bridges, key)

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from medallion.operators.analysis import (
-    column_profile, complete_pairs, keyword_coverage, numbered, pearson, rounded_pct, tag_frequency, top_k,
+    column_profile, complete_pairs, correlation, keyword_coverage, numbered, rounded_pct, tag_frequency, top_k,
 )
+from medallion.operators.analysis import flag_share as share_of_flags
 from medallion.operators.history import latest_value_exprs
 from medallion.operators.ranking import rank_within_groups
 from medallion.plans import breeds
@@ -190,21 +191,9 @@ def family_cooccurring_traits(layers: BreedLayers) -> DataFrame:
 
 
 def size_life_correlation(layers: BreedLayers) -> DataFrame:
-    """Pearson correlation of weight and life span on maxima and on midpoints."""
-    g = layers.gold
-    pairs = {"max": ("weight_metric_max_kg", "life_span_max_years"),
-             "midpoint": ("weight_metric_avg_kg", "life_span_avg_years")}
-    aggs = []
-    for name, (x, y) in pairs.items():
-        xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-        ok = complete_pairs(xc, yc)
-        xs, ys = F.when(ok, xc), F.when(ok, yc)
-        aggs += [F.count_if(ok).alias(f"{name}__n"), pearson(xs, ys).alias(f"{name}__r")]
-    agg = g.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.col(f"{name}__n").cast("bigint").alias("n"),
-                 F.col(f"{name}__r").alias("correlation")) for name in pairs]))
-    return agg.select(stacked.alias("s")).select("s.*")
+    """Pearson correlation of weight and life span on maxima and midpoints."""
+    return correlation(layers.gold, {"max": ("weight_metric_max_kg", "life_span_max_years"),
+                                     "midpoint": ("weight_metric_avg_kg", "life_span_avg_years")})
 
 
 def life_span_regression(layers: BreedLayers) -> DataFrame:
@@ -224,13 +213,7 @@ def life_span_regression(layers: BreedLayers) -> DataFrame:
 
 def flag_share(layers: BreedLayers) -> DataFrame:
     """Accepted breeds carrying each suitability flag, and their share."""
-    agg = layers.gold.agg(F.count(F.lit(1)).alias("_total"),
-                          *[F.count_if(F.col(f)).alias(f) for f in FLAGS])
-    stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("n")) for f in FLAGS]))
-    return agg.select(stacked.alias("s"), "_total").select(
-        "s.flag", F.col("s.n").cast("bigint").alias("num_breeds"),
-        F.col("_total").cast("bigint").alias("total_breeds"),
-        rounded_pct(F.col("s.n"), F.col("_total")).alias("pct_of_breeds"))
+    return share_of_flags(layers.gold, FLAGS)
 
 
 def text_keyword_coverage(layers: BreedLayers, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
