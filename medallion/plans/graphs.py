@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
-from medallion.operators.graph import connected_components_by_keys, label_propagation
+from medallion.operators.graph import connected_components_by_keys, modularity_communities
 from medallion.plans.layers import BreedLayers
 
 
@@ -44,13 +44,15 @@ def breed_identity_clusters(layers: BreedLayers) -> DataFrame:
         "id", F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
-def trait_communities(layers: BreedLayers, min_lift: float = 1.0) -> DataFrame:
+def trait_communities(layers: BreedLayers, min_lift: float = 1.0, min_support: int = 5) -> DataFrame:
     """Communities of traits on the co-occurrence graph of accepted breeds.
 
-    An edge joins two traits that share breeds more often than independence
-    predicts (lift above ``min_lift``), weighted by that lift. Weighted label
-    propagation then groups the traits. One row per trait: its community
-    (the label trait), the community's size and the trait's breed count.
+    An edge joins two traits that at least ``min_support`` breeds share and
+    that co-occur more often than independence predicts (lift above
+    ``min_lift``); its weight is the excess association, lift - 1, so pairs
+    near independence barely count. Greedy modularity moves then group the
+    traits. One row per trait: its community (the label trait), the
+    community's size and the trait's breed count.
     """
     from medallion.plans.reports import trait_pair_cooccurrence
     gold = layers.gold.where(F.col("breed_id").isNotNull())
@@ -61,9 +63,10 @@ def trait_communities(layers: BreedLayers, min_lift: float = 1.0) -> DataFrame:
     fa = freq.select(F.col("trait").alias("trait_a"), F.col("num_breeds").alias("_na"))
     fb = freq.select(F.col("trait").alias("trait_b"), F.col("num_breeds").alias("_nb"))
     lifted = pairs.join(fa, "trait_a").join(fb, "trait_b").select(
-        "trait_a", "trait_b", (F.col("num_breeds") * total / (F.col("_na") * F.col("_nb"))).alias("lift"))
-    edges = lifted.where(F.col("lift") > min_lift)
-    comms = label_propagation(edges, "trait_a", "trait_b", "lift")
+        "trait_a", "trait_b", "num_breeds", (F.col("num_breeds") * total / (F.col("_na") * F.col("_nb"))).alias("lift"))
+    edges = lifted.where((F.col("lift") > min_lift) & (F.col("num_breeds") >= min_support)) \
+        .select("trait_a", "trait_b", (F.col("lift") - 1).alias("weight"))
+    comms = modularity_communities(edges, "trait_a", "trait_b", "weight")
     nodes = freq.join(comms.withColumnRenamed("node", "trait"), "trait", "left") \
         .select("trait", F.coalesce("community", "trait").alias("community"), "num_breeds")
     sizes = nodes.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))

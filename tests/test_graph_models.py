@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from medallion.operators.graph import label_propagation
+from medallion.operators.graph import label_propagation, modularity_communities
 from medallion.plans import breeds, graphs, jobs, models, reports
 from medallion.plans.reports import latest_verdicts
 
@@ -59,6 +59,14 @@ def test_label_propagation_splits_two_cliques(spark):
     assert comm["a"] != comm["x"]
 
 
+def test_modularity_splits_two_cliques(spark):
+    edges = [("a", "b", 3.0), ("b", "c", 3.0), ("a", "c", 3.0), ("x", "y", 3.0), ("y", "z", 3.0),
+             ("x", "z", 3.0), ("c", "x", 0.5)]
+    out = modularity_communities(spark.createDataFrame(edges, "s string, d string, w double"), "s", "d", "w")
+    comm = {r.node: r.community for r in out.collect()}
+    assert comm == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "z": "x"}
+
+
 def test_trait_communities_cover_every_trait(spark, sf001):
     layers = jobs.breed_layers(spark, sf001)
     out = graphs.trait_communities(layers)
