@@ -83,7 +83,7 @@ def snapshot_diff(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------- change log, SCD2
 def _merged_as_of_loads(history: DataFrame) -> DataFrame:
-    h = optional_columns(history, breeds.OPTIONAL_RAW_COLUMNS).where(F.col(KEY).isNotNull())
+    h = optional_columns(history, {f: "string" for f in MERGED_FIELDS}).where(F.col(KEY).isNotNull())
     return value_as_of_each_load(h, KEY, LOAD_ID, ROW_ID, MERGED_FIELDS)
 
 

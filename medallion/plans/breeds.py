@@ -96,8 +96,12 @@ def weight_class(max_weight: Column | str = "weight_metric_max_kg") -> Column:
 
 def merge_history(history: DataFrame) -> DataFrame:
     """Newest non-null value of every merged field per id, plus the lineage
-    of the id's newest row. One aggregation, one shuffle by id."""
-    history = optional_columns(history, OPTIONAL_RAW_COLUMNS)
+    of the id's newest row. One aggregation, one shuffle by id.
+
+    The raw schema is inferred from the loads, so a field that has only ever
+    been null may have no column at all; it is read as null.
+    """
+    history = optional_columns(history, {f: "string" for f in MERGED_FIELDS})
     return collapse_history(history, [KEY], HISTORY_ORDER, MERGED_FIELDS, lineage=HISTORY_ORDER)
 
 

@@ -21,7 +21,7 @@ from medallion.streaming.sink import BatchSink
 
 def current_state_updates(history_stream: DataFrame) -> DataFrame:
     """Streaming aggregation: merged fields and newest lineage per id."""
-    h = breeds.optional_columns(history_stream, breeds.OPTIONAL_RAW_COLUMNS)
+    h = breeds.optional_columns(history_stream, {f: "string" for f in MERGED_FIELDS})
     order = F.struct(*[F.col(c) for c in HISTORY_ORDER])
     return h.groupBy(KEY).agg(*latest_value_exprs(MERGED_FIELDS, HISTORY_ORDER), F.max(order).alias("_newest"))
 
