@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from medallion.operators.history import collapse_history
 from medallion.plans import breeds
 from medallion.plans.breeds import KEY, LOAD_ID, MERGED_FIELDS, ROW_ID
 from medallion.plans.checks import data_check_report, failing_errors

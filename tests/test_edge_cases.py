@@ -1,6 +1,5 @@
 """Edge cases: empty input, missing optional column, newer empty text, constant columns."""
 
-from pyspark.sql import functions as F
 
 from medallion.operators.analysis import correlation
 from medallion.plans import checks, reports
