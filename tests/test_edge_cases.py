@@ -41,3 +41,13 @@ def test_constant_column_correlation_is_null(spark):
     assert out == {"c": (2, None)}
     one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert correlation(one, {"c": ("x", "y")}).first().correlation is None
+
+
+def test_view_sql_equals_dataframe_current_state(spark, odd):
+    from medallion.plans import jobs
+    from medallion.plans.views import current_state_sql
+    from tests.compare import bag
+    history = jobs._history(spark, odd)
+    history.createOrReplaceTempView("odd_history_for_view_test")
+    view = spark.sql(current_state_sql("odd_history_for_view_test", history.columns))
+    assert bag(view.collect()) == bag(jobs.silver_breeds(spark, odd).collect())
