@@ -89,3 +89,23 @@ def test_reloading_newest_snapshot_changes_only_lineage(spark, sf001):
     assert bag(before.select(*values).collect()) == bag(after.select(*values).collect())
     moved = after.where(F.col("load_id") == "9" * 10 + ".999999").count()
     assert moved == before.where(F.col("load_id") == newest).count()
+
+
+MESSY = st.sampled_from([None, "", " Calm,\tLoyal ", "Calm, calm, CALM", "a,b", " x , y ", "1e3", "-5",
+                         "M: 25-30; F: 20.5-25", "10.5 - 12.5", "1" * 30, "n/a", "Gentle, Energetic"])
+MESSY_ROW = st.fixed_dictionaries({
+    "id": st.sampled_from([None, "1", "2", "10"]),
+    "load": st.sampled_from(["L1", "L2"]),
+    "name": NAMES,
+    "temperament": MESSY, "life_span": MESSY, "weight__metric": MESSY, "height__metric": MESSY,
+})
+
+
+@SETTINGS
+@given(st.lists(MESSY_ROW, min_size=1, max_size=20))
+def test_view_sql_and_dataframe_agree(spark, rows):
+    from medallion.plans.views import current_state_sql
+    h = history_frame(spark, _with_row_ids(rows))
+    h.createOrReplaceTempView("generated_history")
+    view = spark.sql(current_state_sql("generated_history", h.columns))
+    assert bag(view.collect()) == bag(BreedLayers(h).silver.collect())
