@@ -27,7 +27,7 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-def connected_components_by_keys(members: DataFrame, node: str, key: str, max_iterations: int = 100) -> DataFrame:
+def connected_components_by_keys(members: DataFrame, node: str, key: str) -> DataFrame:
     """Connected components of nodes linked by sharing any key.
 
     ``members`` holds (node, key) pairs; two nodes are linked when they share
@@ -36,56 +36,28 @@ def connected_components_by_keys(members: DataFrame, node: str, key: str, max_it
     with at least one key.
 
     Instead of emitting all pairs of nodes that share a key (quadratic in a
-    popular key), each round takes the smallest label per key and then the
-    smallest label per node, both plain aggregations with partial
-    aggregation, so a key shared by a large share of the nodes is cheap.
+    popular key), each round takes the smallest label per key with partial
+    aggregation and offers it to the key's nodes and to the nodes that their
+    labels name. Every label is then replaced by its own label, so a chain
+    shortens by a factor per round. Labels only fall, and the loop ends when
+    none does.
     """
     rounds = _Rounds(members.sparkSession, "components")
     edges = rounds.keep(members.select(F.col(node).alias("_node"), F.col(key).alias("_key"))
                         .where(F.col("_node").isNotNull() & F.col("_key").isNotNull()).distinct())
     labels = rounds.keep(edges.select("_node").distinct().select("_node", F.col("_node").alias("_label")))
-    for _ in range(max_iterations):
-        per_key = edges.join(labels, "_node").groupBy("_key").agg(F.min("_label").alias("_key_label"))
-        proposed = edges.join(per_key, "_key").groupBy("_node").agg(F.min("_key_label").alias("_new"))
-        updated = labels.join(proposed, "_node", "left").select(
-            "_node", F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-            (F.coalesce(F.col("_new"), F.col("_label")) < F.col("_label")).alias("_changed"))
-        updated = rounds.keep(updated)
-        labels = updated.select("_node", "_label")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
-
-
-def label_propagation(edges: DataFrame, src: str, dst: str, weight: str, max_iterations: int = 20) -> DataFrame:
-    """Weighted label propagation on an undirected graph.
-
-    Every node starts with its own label; each round a node takes the label
-    with the largest total edge weight among its neighbours (ties to the
-    smallest label), keeping its label when it has no neighbour. Stops when
-    no label changes or after ``max_iterations`` rounds. Returns
-    (node, community).
-    """
-    rounds = _Rounds(edges.sparkSession, "propagation")
-    both = rounds.keep(
-        edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"), F.col(weight).cast("double").alias("_w"))
-        .unionByName(edges.select(F.col(dst).alias("_a"), F.col(src).alias("_b"), F.col(weight).cast("double").alias("_w"))))
-    labels = rounds.keep(both.select(F.col("_a").alias("_node")).distinct().select("_node", F.col("_node").alias("_label")))
-    for _ in range(max_iterations):
-        votes = both.join(labels.select(F.col("_node").alias("_b"), "_label"), "_b") \
-            .groupBy("_a", "_label").agg(F.sum("_w").alias("_score"))
-        # Ties on score go to the smallest label.
-        top_score = votes.groupBy("_a").agg(F.max("_score").alias("_best"))
-        winners = votes.join(top_score, "_a").where(F.col("_score") == F.col("_best")) \
-            .groupBy("_a").agg(F.min("_label").alias("_new"))
-        updated = labels.join(winners.withColumnRenamed("_a", "_node"), "_node", "left").select(
-            "_node", F.coalesce("_new", "_label").alias("_label"),
-            (F.coalesce(F.col("_new"), F.col("_label")) != F.col("_label")).alias("_changed"))
-        updated = rounds.keep(updated)
-        labels = updated.select("_node", "_label")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    return labels.select(F.col("_node").alias("node"), F.col("_label").alias("community"))
+    while True:
+        labelled = edges.join(labels, "_node")
+        offered = labelled.join(labelled.groupBy("_key").agg(F.min("_label").alias("_new")), "_key") \
+            .where(F.col("_new") < F.col("_label"))
+        best = offered.select("_node", "_new").unionByName(offered.select(F.col("_label").alias("_node"), "_new")) \
+            .groupBy("_node").agg(F.min("_new").alias("_new"))
+        hooked = rounds.keep(labels.join(best, "_node", "left").select(
+            "_node", F.least("_label", F.coalesce("_new", "_label")).alias("_label"), F.col("_new").isNotNull().alias("_changed")))
+        if hooked.where("_changed").isEmpty():
+            return hooked.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+        parents = hooked.select(F.col("_node").alias("_label"), F.col("_label").alias("_above"))
+        labels = rounds.keep(hooked.join(parents, "_label").select("_node", F.col("_above").alias("_label")))
 
 
 def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str,

@@ -1,5 +1,6 @@
 """Graph, sketch, sampling and learned outputs against brute force or held-out data."""
 
+import random
 import statistics
 import unicodedata
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from medallion.operators.graph import label_propagation, modularity_communities
+from medallion.operators.graph import connected_components_by_keys, modularity_communities
 from medallion.plans import breeds, graphs, jobs, models, reports
 from medallion.plans.reports import latest_verdicts
 
@@ -50,13 +51,11 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     assert got == brute_clusters(rows)
 
 
-def test_label_propagation_splits_two_cliques(spark):
-    edges = [("a", "b", 3.0), ("b", "c", 3.0), ("a", "c", 3.0), ("x", "y", 3.0), ("y", "z", 3.0),
-             ("x", "z", 3.0), ("c", "x", 0.5)]
-    out = label_propagation(spark.createDataFrame(edges, "s string, d string, w double"), "s", "d", "w")
-    comm = {r.node: r.community for r in out.collect()}
-    assert comm["a"] == comm["b"] == comm["c"] and comm["x"] == comm["y"] == comm["z"]
-    assert comm["a"] != comm["x"]
+def test_a_long_chain_is_one_component(spark):
+    order = random.Random(1).sample(range(300), 300)
+    links = [(order[i], k) for i in range(300) for k in (i, i + 1)]
+    out = connected_components_by_keys(spark.createDataFrame(links, "node long, key long"), "node", "key")
+    assert out.count() == 300 and {r.component for r in out.collect()} == {0}
 
 
 def test_modularity_splits_two_cliques(spark):
