@@ -170,8 +170,10 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.3, min_pages
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     placed = pages.select("page_id", "url", "html", host.alias("_host"))
-    low = style_tree(placed, min_pages).where(F.col("importance") < least_importance) \
-        .groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_cut"))
+    # Written first, so that its size is known: while it is small it goes to the pages,
+    # and they need not be gathered by host.
+    low = keep(style_tree(placed, min_pages).where(F.col("importance") < least_importance)
+               .groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_cut")), "template-branches")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
