@@ -60,8 +60,7 @@ def connected_components_by_keys(members: DataFrame, node: str, key: str) -> Dat
         labels = rounds.keep(hooked.join(parents, "_label").select("_node", F.col("_above").alias("_label")))
 
 
-def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str,
-                           max_iterations: int = 30) -> DataFrame:
+def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str) -> DataFrame:
     """Communities by greedy modularity moves (the local-moving phase of Louvain).
 
     Each round, the nodes of one half (a hash of node and round picks the
@@ -69,8 +68,8 @@ def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str,
     community that most increases modularity,
     ``k_in(C) - deg * tot(C without the node) / 2m``; a node stays unless a
     move strictly improves it, ties go to the smallest community label, and
-    two singletons merge only towards the smaller label. Stops when two
-    rounds in a row move nothing. Returns (node, community), the community
+    two singletons merge only towards the smaller label. Stops when four
+    rounds in a row do not raise the modularity, and returns the best round. Returns (node, community), the community
     named by its smallest node.
     """
     rounds = _Rounds(edges.sparkSession, "modularity")
@@ -82,8 +81,9 @@ def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str,
     comm = rounds.keep(degree.select(F.col("_a").alias("_node"), F.col("_a").alias("_c"), "_deg"))
     if total <= 0:
         return comm.select(F.col("_node").alias("node"), F.col("_c").alias("community"))
-    quiet = 0
-    for round_no in range(max_iterations):
+    best_comm, highest, round_no, quiet = comm, float("-inf"), -1, 0
+    while quiet < 4:
+        round_no += 1
         tot = comm.groupBy("_c").agg(F.sum("_deg").alias("_tot"), F.count(F.lit(1)).alias("_size"))
         links = both.join(comm.select(F.col("_node").alias("_b"), F.col("_c").alias("_cb")), "_b") \
             .groupBy("_a", "_cb").agg(F.sum("_w").alias("_kin"))
@@ -110,8 +110,14 @@ def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str,
             (mover & F.coalesce(F.col("_better"), F.lit(False)) & (F.col("_to") != F.col("_c"))).alias("_moved"))
         updated = rounds.keep(updated)
         comm = updated.select("_node", "_c", "_deg")
-        quiet = quiet + 1 if updated.where("_moved").limit(1).count() == 0 else 0
-        if quiet >= 2:
-            break
+        inside = both.join(comm.select(F.col("_node").alias("_a"), F.col("_c").alias("_ca")), "_a") \
+            .join(comm.select(F.col("_node").alias("_b"), F.col("_c").alias("_cb")), "_b") \
+            .where("_ca = _cb").agg(F.coalesce(F.sum("_w"), F.lit(0.0))).first()[0]
+        apart = comm.groupBy("_c").agg(F.sum("_deg").alias("_tot")).agg(F.sum((F.col("_tot") / total) ** 2)).first()[0]
+        modularity = inside / total - apart
+        quiet += 1
+        if modularity > highest + 1e-9:
+            best_comm, highest, quiet = comm, modularity, 0
+    comm = best_comm
     named = comm.groupBy("_c").agg(F.min("_node").alias("community"))
     return comm.join(named, "_c").select(F.col("_node").alias("node"), "community")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from medallion.session import scratch_folder
+
 
 def rank_within_groups(df: DataFrame, group: str, order: Sequence[str], rank: str = "_rank",
                        partitions: int | None = None) -> DataFrame:
@@ -18,13 +20,17 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[str], rank: st
     (group, order), so a group may span many partitions; each row's position
     inside its partition comes from ``monotonically_increasing_id``, and a
     small table of (group, partition) offsets shifts it to a rank within the
-    group. That table has at most one row per group plus one per partition.
+    group. The partitioned rows are written once, because a second run of the
+    range partitioning may draw other bounds. That table has at most one row per group plus one per partition.
     """
     keys = [F.col(group)] + [F.col(c) for c in order]
     parted = (df.repartitionByRange(partitions, *keys) if partitions
               else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     placed = parted.select("*", F.spark_partition_id().alias("_pid"),
                            F.monotonically_increasing_id().alias("_pos"))
+    path = scratch_folder(df.sparkSession, "ranks")
+    placed.write.mode("errorifexists").parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path)
     per_part = placed.groupBy(group, "_pid").agg(F.min("_pos").alias("_first"),
                                                   F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,8 @@ status, the load log, which has one row per load attempt).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from medallion.operators.fingerprint import row_fingerprint
@@ -154,8 +156,10 @@ def load_summary(history: DataFrame, runs: DataFrame) -> DataFrame:
         (F.sum("_rows") - F.sum("_distinct_rows")).alias("repeated_rows"),
         F.count_if(F.col(KEY).isNotNull() & (F.col("_distinct_rows") > 1)).alias("conflict_ids"),
         F.sum("_null_names").alias("null_name_rows"))
-    log = runs.select(F.col("load_id").alias(LOAD_ID), F.col("status").cast("bigint").alias("status"),
-                      "inserted_at")
+    # A load can have several log rows; its first completed one counts, else its first.
+    log = runs.groupBy(F.col("load_id").alias(LOAD_ID)).agg(F.min(F.struct(
+        (F.col("status") != 0).alias("failed"), "inserted_at", F.col("status").cast("bigint").alias("status"))).alias("_log")) \
+        .select(LOAD_ID, "_log.status", "_log.inserted_at")
     out = per_load.join(first_seen, LOAD_ID, "left").join(log, LOAD_ID, "left")
     return out.select(F.col(LOAD_ID).alias("load_id"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
@@ -179,9 +183,9 @@ def same_load_conflicts(history: DataFrame) -> DataFrame:
         KEY, F.col(LOAD_ID).alias("load_id"), F.size("row_ids").cast("bigint").alias("n_rows"), "row_ids")
 
 
-def null_rate_by_load(history: DataFrame) -> DataFrame:
+def null_rate_by_load(history: DataFrame, columns: Sequence[str] = RAW_VALUE_COLUMNS) -> DataFrame:
     """Per load and raw column: rows, null rows and their share, in one pass."""
-    cols = [c for c in RAW_VALUE_COLUMNS if c in history.columns]
+    cols = [c for c in columns if c in history.columns]
     agg = history.groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("rows"),
                                        *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     stacked = agg.select(LOAD_ID, "rows", F.explode(F.array(*[
@@ -224,8 +228,7 @@ def late_committed_loads(runs: DataFrame) -> DataFrame:
 def failed_load_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
     """History rows of load attempts that never completed."""
     done = runs.where(F.col("status") == 0).select(F.col("load_id").alias(LOAD_ID)).distinct()
-    # The load log has one row per load attempt, a small and bounded table.
-    return history.join(F.broadcast(done), LOAD_ID, "left_anti").select(*history.columns)
+    return history.join(done, LOAD_ID, "left_anti").select(*history.columns)
 
 
 def stale_breeds(layers: BreedLayers, runs: DataFrame) -> DataFrame:
@@ -281,7 +284,7 @@ def schema_drift_report(history: DataFrame, runs: DataFrame) -> DataFrame:
     Built on the per-load null counts (one aggregation); the comparison
     orders one row per (column, load).
     """
-    rates = null_rate_by_load(history)
+    rates = null_rate_by_load(history, [c for c in history.columns if c not in (LOAD_ID, ROW_ID)])
     w = Window.partitionBy("column_name").orderBy("load_id")
     carried = rates.select("load_id", "column_name", (F.col("null_rows") < F.col("rows")).alias("_has"))
     flagged = carried.select("*", F.lag("_has").over(w).alias("_had"), F.lag("load_id").over(w).alias("previous_load_id"))

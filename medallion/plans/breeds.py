@@ -251,11 +251,12 @@ def round_tenths(c: Column) -> Column:
 def tenths_mean(c: Column | str) -> Column:
     """Mean of values already rounded to tenths, rounded to one decimal.
 
-    Values are summed as whole tenths (exact integers), so the order of
-    summation cannot move a result across a rounding tie.
+    Values are summed as whole tenths. Doubles hold those exactly for any real
+    measurement, so the order of summation cannot move a result across a
+    rounding tie, and a number of 30 digits in the input is no error.
     """
     col = F.col(c) if isinstance(c, str) else c
-    tenths = F.round(col * 10).cast("bigint")
+    tenths = F.round(col.cast("double") * 10)
     return F.round(F.sum(tenths) / F.count(tenths)) / 10
 
 

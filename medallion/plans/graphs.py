@@ -44,13 +44,12 @@ def breed_identity_clusters(layers: BreedLayers) -> DataFrame:
         "id", F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
-def trait_communities(layers: BreedLayers, min_lift: float = 1.0, min_support: int = 5) -> DataFrame:
+def trait_communities(layers: BreedLayers, min_lift: float = 1.0) -> DataFrame:
     """Communities of traits on the co-occurrence graph of accepted breeds.
 
-    An edge joins two traits that at least ``min_support`` breeds share and
-    that co-occur more often than independence predicts (lift above
-    ``min_lift``); its weight is the excess association, lift - 1, so pairs
-    near independence barely count. Greedy modularity moves then group the
+    An edge joins two traits that co-occur more often than independence
+    predicts (lift above ``min_lift``); its weight is the number of breeds
+    beyond that prediction, so a rare pair counts, but little. Greedy modularity moves then group the
     traits. One row per trait: its community (the label trait), the
     community's size and the trait's breed count.
     """
@@ -64,8 +63,8 @@ def trait_communities(layers: BreedLayers, min_lift: float = 1.0, min_support: i
     fb = freq.select(F.col("trait").alias("trait_b"), F.col("num_breeds").alias("_nb"))
     lifted = pairs.join(fa, "trait_a").join(fb, "trait_b").select(
         "trait_a", "trait_b", "num_breeds", (F.col("num_breeds") * total / (F.col("_na") * F.col("_nb"))).alias("lift"))
-    edges = lifted.where((F.col("lift") > min_lift) & (F.col("num_breeds") >= min_support)) \
-        .select("trait_a", "trait_b", (F.col("lift") - 1).alias("weight"))
+    edges = lifted.where(F.col("lift") > min_lift) \
+        .select("trait_a", "trait_b", (F.col("num_breeds") * (1 - 1 / F.col("lift"))).alias("weight"))
     comms = modularity_communities(edges, "trait_a", "trait_b", "weight")
     nodes = freq.join(comms.withColumnRenamed("node", "trait"), "trait", "left") \
         .select("trait", F.coalesce("community", "trait").alias("community"), "num_breeds")

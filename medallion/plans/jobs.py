@@ -15,6 +15,7 @@ from medallion.plans.layers import BreedLayers, MaterializedLayers
 from medallion.session import scratch_folder
 from medallion.sources import exports as _exports
 from medallion.sources import landing as _landing
+from medallion.sources.catalog import namespace, publish_table
 from medallion.sources.store import LoadLog, RawHistory
 from medallion.sources.tables import history_scan, read_table, table_path
 
@@ -34,6 +35,11 @@ def shared_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
     return MaterializedLayers.write(breed_layers(spark, data_dir), scratch_folder(spark, "flagged"))
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a gold relation to the development catalog and read it from there."""
+    return spark.table(publish_table(spark, namespace("gold"), name, df))
+
+
 # ----------------------------------------------------------------- layers
 def bronze_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history unchanged: every row of every load, repeats kept."""
@@ -47,7 +53,7 @@ def silver_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted breed dimension."""
-    return breed_layers(spark, data_dir).gold
+    return _stored(spark, "gold_breeds", breed_layers(spark, data_dir).gold)
 
 
 def gold_breeds_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +63,22 @@ def gold_breeds_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_breed_temperaments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge of accepted breeds to their traits."""
-    return breed_layers(spark, data_dir).temperaments
+    return _stored(spark, "gold_breed_temperaments", breed_layers(spark, data_dir).temperaments)
 
 
 def gold_breed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge of accepted breeds to their canonical groups."""
-    return breed_layers(spark, data_dir).groups
+    return _stored(spark, "gold_breed_groups", breed_layers(spark, data_dir).groups)
 
 
 def gold_breed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide table: breed x group x trait with size class and measures."""
-    return breed_layers(spark, data_dir).attributes
+    return _stored(spark, "gold_breed_attributes", breed_layers(spark, data_dir).attributes)
 
 
 def gold_weight_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and averages per weight class."""
-    return breed_layers(spark, data_dir).weight_class_summary
+    return _stored(spark, "gold_weight_class_summary", breed_layers(spark, data_dir).weight_class_summary)
 
 
 # ----------------------------------------------------------------- checks

@@ -31,13 +31,19 @@ def publish_view(spark: SparkSession, ns: str, name: str, sql: str) -> str:
 def publish_table(spark: SparkSession, ns: str, name: str, df: DataFrame) -> str:
     """Write ``df`` to a fresh folder, then point the table ``ns.name`` at it.
 
-    Replacing the table only changes the catalog entry; the table is
-    external, so dropping the old entry leaves its files in place.
+    An existing table with the same columns is pointed to the new folder in one
+    step, so readers always find it. The table is external: older builds keep
+    their files.
     """
     location = ensure_namespace(spark, ns)
     path = f"{location}/{name}/build-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`{name}`")
+    if spark.catalog.tableExists(f"`{ns}`.`{name}`"):
+        if spark.table(f"`{ns}`.`{name}`").dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE `{ns}`.`{name}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(f"`{ns}`.`{name}`")
+            return f"{ns}.{name}"
+        spark.sql(f"DROP TABLE `{ns}`.`{name}`")
     spark.sql(f"CREATE TABLE `{ns}`.`{name}` USING parquet LOCATION '{path}'")
     return f"{ns}.{name}"
 
