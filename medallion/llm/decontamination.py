@@ -121,6 +121,9 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
             dimensions: int, rounds: int) -> DataFrame:
     items, numbers = benchmark_items(rows, most_words=(PASSAGE - 1) * BLOCK)
     kind = documents.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {kind}, item_id bigint, cosine double, common double, answer double"
+    if not items:
+        return documents.sparkSession.createDataFrame([], result)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = numbers.get
@@ -164,15 +167,15 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
     # Cubed, so that a passage's few rare words outweigh its many common ones.
     idf = (np.log1p(n / np.maximum(counts[:, 0], 1)) ** 3).astype(np.float32)
     # Words of next to no weight are left out of the vectors; they count again for the subsequence.
-    telling = idf >= 0.02 * idf.max(initial=0)
+    telling = idf >= 0.02 * idf.max()
 
     def once(words: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Telling words, one occurrence per block, so that a repeated word can't pass for many."""
         cells = np.unique((block * len(numbers) + words)[telling[words]])
-        return cells % max(1, len(numbers)), cells // max(1, len(numbers))
+        return cells % len(numbers), cells // len(numbers)
 
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(numbers), dimensions)))[0] if numbers else np.zeros((0, 1))
-    for _ in range(rounds if numbers else 0):
+    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(numbers), dimensions)))[0]
+    for _ in range(rounds):
         table = (idf[:, None] * basis).astype(np.float32)
 
         def back_and_forth(part: pa.RecordBatch, total: np.ndarray) -> None:
@@ -196,7 +199,7 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
         for part in slices(batches):
             out, done = [], set()
             words, block, first = _read(part)
-            if len(words) and items:
+            if len(words):
                 passages = _passages(*once(words, block), first[-1], table)
                 products = passages @ wanted.T / size
                 cosines = products / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
@@ -220,4 +223,4 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
             yield pa.record_batch([pa.array(columns[0], part.schema.field(0).type), pa.array(columns[1], pa.int64()),
                                    *(pa.array(c, pa.float64()) for c in columns[2:])], names=["doc_id", "item_id", "cosine", "common", "answer"])
 
-    return seen.mapInArrow(verify, f"doc_id {kind}, item_id bigint, cosine double, common double, answer double")
+    return seen.mapInArrow(verify, result)

@@ -84,31 +84,36 @@ class LineRuns:
         return merged.where(F.col("_documents") >= least).select(*HASH)
 
 
-def drop_common_lines(documents: DataFrame, runs: LineRuns, min_documents: int = 10, text: str = "text") -> DataFrame:
+def drop_common_lines(documents: DataFrame, runs: LineRuns, min_documents: int = 10, text: str = "text",
+                      kept: str = "kept") -> DataFrame:
     """Remove every line whose key at least ``min_documents`` documents hold.
 
     Adds ``n_lines`` (before removal), ``n_dropped`` and ``kept`` (the other
     lines in order, joined by line feeds; "" if none stays) to the given
-    columns. A null or empty text is one empty line; empty lines have no key
-    and always stay. ``doc_id`` must be unique and non-null. Only the numbers
-    of the lines to drop travel to the documents, and a line that a third of
-    all documents share is met by a join whose skewed side Spark splits.
+    columns, replacing any of these names. A null or empty text is one empty
+    line; empty lines have no key and always stay, as do all lines of a row
+    without a doc_id. Other doc_ids must be unique. Only the numbers of the
+    lines to drop travel to the documents, and a line that a third of all
+    documents share is met by a join whose skewed side Spark splits.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    lines = documents.select("doc_id", F.posexplode(_hashes(body)).alias("_at", "_line")).where("_line is not null") \
-        .select("doc_id", "_at", *[F.col(f"_line.{h}").alias(h) for h in HASH])
+    # The row travels as one struct, so none of its names can clash with those used here.
+    rows = documents.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
+    body = F.coalesce(F.col("_row")[text], F.lit(""))
+    lines = documents.select(F.col("doc_id").alias("_id"), F.posexplode(_hashes(F.coalesce(F.col(text), F.lit("")))).alias("_at", "_line")) \
+        .where("_line is not null").select("_id", "_at", *[F.col(f"_line.{h}").alias(h) for h in HASH])
     dropped = lines.join(runs.common(min_documents), list(HASH), "left_semi") \
-        .groupBy("doc_id").agg(F.collect_set("_at").alias("_dropped"))
+        .groupBy("_id").agg(F.collect_set("_at").alias("_dropped"))
     split = F.split(body, "\n", -1)
-    joined = documents.join(dropped, "doc_id", "left")
     stays = F.filter(split, lambda line, at: ~F.array_contains("_dropped", at))
-    return joined.select(
-        *[documents[c] for c in documents.columns], F.size(split).cast("bigint").alias("n_lines"),
-        F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("bigint").alias("n_dropped"),
-        F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(stays, "\n")).alias("kept"))
+    added = {"n_lines": F.size(split).cast("bigint"),
+             "n_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("bigint"),
+             kept: F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(stays, "\n"))}
+    return rows.join(dropped, "_id", "left").select(
+        *[F.col("_row")[c].alias(c) for c in documents.columns if c not in added], *[v.alias(k) for k, v in added.items()])
 
 
-def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 4, runs: LineRuns | None = None) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 4, runs: LineRuns | None = None,
+                kept: str = "kept") -> DataFrame:
     """Add ``documents`` to the runs and remove the lines that are common by then.
 
     Pass the same ``runs`` again with the next load of documents to compare it
@@ -116,4 +121,4 @@ def dedup_lines(documents: DataFrame, min_documents: int = 10, batches: int = 4,
     """
     runs = runs or LineRuns(documents.sparkSession)
     runs.add(documents, batches=batches)
-    return drop_common_lines(documents, runs, min_documents)
+    return drop_common_lines(documents, runs, min_documents, kept=kept)

@@ -104,7 +104,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
         if tag in VOID:
             continue
         names = [next(filter(None, m[1:]), "") for m in MARKS.findall(marks)] if marks else []
-        style = tag + "".join(f".{c}" for c in sorted({c for n in names for c in n.lower().split()}))
+        style = tag + "".join(f".{c}" for c in sorted({c for n in names for c in n.lower().replace("/", "_").split()}))
         _, path, inside, out, _ = stack[-1] if stack else ("", "", False, False, None)
         words = {w.lower() for n in names for w in WORD.findall(n)} if names else ()
         stack.append([tag, f"{path}/{style}", inside or tag in MAIN_TAGS,
@@ -121,7 +121,8 @@ def style_tree(pages: DataFrame, min_pages: int = 20) -> DataFrame:
     For content, each distinct text of a node has the entropy of its spread over
     the host's pages, log(pages with it) / log(pages); importance is one minus
     the mean. For looks, importance is the entropy of the different child lists
-    over log(pages). A node has the larger of both, 1 if its host has one page.
+    over log(pages), 1 if its host has one page. A branch is as important as the
+    most important node in it.
     A host with fewer than ``min_pages`` pages borrows the importance that the
     path has over all hosts.
     """
@@ -154,8 +155,11 @@ def style_tree(pages: DataFrame, min_pages: int = 20) -> DataFrame:
     own = importance(features, "host")
     overall = importance(features.groupBy("path", "feature").agg(F.sum("n").alias("n"))) \
         .select("path", F.col("importance").alias("_overall"))
-    return own.join(overall, "path").select("host", "path", F.when(F.col("_pages") < min_pages, F.col("_overall"))
-                                            .otherwise(F.col("importance")).alias("importance"))
+    nodes = own.join(overall, "path").select("host", F.split("path", "/").alias("_steps"), F.when(
+        F.col("_pages") < min_pages, F.col("_overall")).otherwise(F.col("importance")).alias("importance"))
+    branches = F.transform(F.sequence(F.lit(1), F.size("_steps")), lambda n: F.array_join(F.slice("_steps", 1, n), "/"))
+    return nodes.select("host", F.explode(branches).alias("path"), "importance") \
+        .groupBy("host", "path").agg(F.max("importance").alias("importance"))
 
 
 def extract_main_text(pages: DataFrame, least_importance: float = 0.3, min_pages: int = 20) -> DataFrame:
@@ -191,9 +195,11 @@ def main_text(page: str | None, cut: list[str] | tuple = ()) -> str:
     found = [b for b in blocks(page) if not b[0].endswith(">") and not b[3]]
     marked = any(inside for _, _, inside, _ in found)
     branches = tuple(f"{path}/" for path in cut)
+    found = [(path, text, inside) for path, text, inside, _ in found if inside == marked]
     kept = []
-    for path, text, inside, _ in found:
+    for path, text, inside in found:
         plain = inside and "." not in path[max(path.rfind("/article"), path.rfind("/main")) + 1:]
-        if inside == marked and (plain or not f"{path}/".startswith(branches)):
+        if plain or not f"{path}/".startswith(branches):
             kept.append(text)
-    return "\n".join(kept)
+    # Where every branch repeats, the pages are copies of each other, not a template.
+    return "\n".join(kept or [text for _, text, _ in found])

@@ -26,7 +26,7 @@ LOOKALIKES = str.maketrans(
     "abcehijkmopstyxdqwaeiknoptux")
 # Digits and signs used in place of letters, next to letters.
 DIGITS = dict(zip("013457@$", "oieastas"))
-INSIDE = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])|(?<![\w@$])[013457@$](?=[^\W\d_]{2})")
+INSIDE = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])|(?<![\w@$])[013457@$](?=[^\W\d_])")
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = range(3, 9)
 
