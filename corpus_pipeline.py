@@ -27,15 +27,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    kept = dedup_lines(docs)
-    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    return kept.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    name = "kept"
+    while name in docs.columns:
+        name += "_"
+    # The counts of lines would replace columns of their names, so those stay away and come back.
+    own = {c: f"{c}_of_{name}" for c in ("n_lines", "n_dropped") if c in docs.columns}
+    kept = dedup_lines(docs.withColumnsRenamed(own), kept=name)
+    changed = {"text": F.col(name), "n_chars": F.length(name).cast("bigint")}
+    return kept.select(*[changed.get(c, F.col(own.get(c, c))).alias(c) for c in docs.columns])
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    first = near_duplicates(docs, shingle=3, distance=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of every group of near-duplicates; rows without an id stay."""
+    others = near_duplicates(docs, shingle=3, distance=3).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
