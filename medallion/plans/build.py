@@ -3,7 +3,6 @@ refresh, and upserting landed loads into a stored current state."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from medallion.plans import breeds
 from medallion.plans.breeds import KEY, LOAD_ID, MERGED_FIELDS, ROW_ID
 from medallion.plans.checks import data_check_report, failing_errors
-from medallion.plans.ingest import discover_columns, flatten_records, history_columns, pending_records
+from medallion.plans.ingest import discover_paths, flatten_records, history_columns, ingest, landed_records, pending_files
 from medallion.plans.layers import BreedLayers
 from medallion.plans.views import current_state_sql
 from medallion.sources.catalog import namespace, publish_table, publish_view
 from medallion.sources.landing import landing_quarantine
-from medallion.sources.store import LoadLog, RawHistory, schema_version_hash
+from medallion.sources.store import ATTEMPT, CommittedTables, LoadLog, RawHistory
 
 SCHEMA_NAME = "breed_catalog"
 
@@ -37,47 +36,38 @@ class LoadAlreadyCompleted(ValueError):
 
 @dataclass
 class AppendResult:
-    rows: DataFrame          # the appended history rows
+    rows: DataFrame          # the history rows of the appended loads
     rejected: DataFrame      # landed files and records that were not loaded, with reasons
-    loads: list[str]         # load ids appended by this run
-    attempt: str | None      # the committed attempt id, None when nothing was pending
+    loads: list[str]         # load ids completed by this run
 
 
-def append_pending_loads(spark: SparkSession, landing: DataFrame, history: RawHistory, log: LoadLog,
+def append_pending_loads(landing: DataFrame, history: RawHistory, log: LoadLog,
                          load_ids: Sequence[str] | None = None) -> AppendResult:
     """Append every landed load not yet completed to the raw history.
 
-    Rows are written to a new attempt folder, then one commit row per load
-    (status 0) is written to the load log. Until that commit the attempt is
-    invisible, so a stop in between leaves the history unchanged and a rerun
-    appends each pending load exactly once. Completed loads are skipped, and
-    asking for one explicitly raises :class:`LoadAlreadyCompleted`.
+    Files that an earlier run or a stream already took are not read again, so a
+    rerun after a stop appends each file exactly once; then every load gets its
+    row in the load log. Completed loads are skipped, and asking for one
+    explicitly raises :class:`LoadAlreadyCompleted`.
     """
     completed = log.completed_loads()
-    landed = {r["load_id"] for r in landing.select("load_id").distinct().collect()}
-    if load_ids is not None:
-        refused = sorted(set(load_ids) & completed)
-        if refused:
-            raise LoadAlreadyCompleted(f"loads already completed: {refused}")
-        pending = sorted(set(load_ids) & landed)
-    else:
-        pending = sorted(landed - completed)
-    rejected = landing_quarantine(landing.where(F.col("load_id").isin(pending)))
-    if not pending:
-        empty = history.read().limit(0)
-        return AppendResult(empty, rejected, [], None)
-    records = pending_records(landing, pending)
-    existing, _ = history.columns()
-    columns = history_columns(existing, discover_columns(records))
-    rows = flatten_records(records, columns)
-    attempt = history.write_attempt(rows)
-    commit = spark.createDataFrame(
-        [(load, SCHEMA_NAME, 0, schema_version_hash(columns), attempt) for load in pending],
-        "load_id string, schema_name string, status bigint, schema_version_hash string, attempt_id string",
-    ).select("load_id", "schema_name", "status", F.current_timestamp().alias("inserted_at"),
-             "schema_version_hash", "attempt_id")
-    log.commit(commit, attempt)
-    return AppendResult(history.read_attempt(attempt), rejected, pending, attempt)
+    landed = {r["load_id"] for r in landing.where("load_id is not null").select("load_id").distinct().collect()}
+    refused = sorted(set(load_ids or ()) & completed)
+    if refused:
+        raise LoadAlreadyCompleted(f"loads already completed: {refused}")
+    pending = sorted(landed - completed if load_ids is None else landed & set(load_ids))
+    columns = history.columns()
+    files = pending_files(landing.where(F.col("load_id").isin(pending)), history, log)
+    if pending and not files.isEmpty():
+        columns = ingest(files, history, columns)
+    log.complete(pending, SCHEMA_NAME, columns)
+    rows, rejected = history.appended(), history.rejected()
+    if rows is None:
+        rows = history.read().limit(0)
+    if rejected is None:
+        rejected = landing_quarantine(landing.limit(0))
+    return AppendResult(rows.drop(ATTEMPT).where(F.col(LOAD_ID).isin(pending)),
+                        rejected.drop(ATTEMPT).where(F.col("load_id").isin(pending)), pending)
 
 
 # -------------------------------------------------------------- layer build
@@ -151,15 +141,11 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
     return summary
 
 
-def parquet_sql(path: str) -> str:
-    return f"SELECT * FROM parquet.`{path}`"
-
-
 def daily_refresh(spark: SparkSession, landing: DataFrame, history: RawHistory, log: LoadLog,
                   enforce_checks: bool = True) -> DataFrame:
     """Append pending landed loads, then rebuild and check the prod layers
     over the extended history. If the append fails nothing is rebuilt."""
-    append_pending_loads(spark, landing, history, log)
+    append_pending_loads(landing, history, log)
     return layer_build(spark, history.sql(), target="prod", enforce_checks=enforce_checks)
 
 
@@ -203,44 +189,30 @@ def state_to_current(state: DataFrame) -> DataFrame:
 
 class CurrentStateStore:
     """The stored current state: one row per id holding each field's newest
-    value and its order. Each merge writes a new version folder and then a
-    one-row commit; readers take the newest committed version."""
+    value and its order, and the list of what the state covers. Each merge
+    commits a new version of the state; readers take the newest. One job at a
+    time may merge."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
-
-    def latest(self) -> tuple[str, list[str]] | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
-        return (row[0]["version"], list(row[0]["loads"])) if row else None
+        self.spark, self.tables = spark, CommittedTables(spark, root)
 
     def read_state(self) -> DataFrame | None:
-        latest = self.latest()
-        return None if latest is None else self.spark.read.parquet(f"{self.root}/version-{latest[0]}")
+        versions = self.tables.attempts()
+        if not versions:
+            return None
+        return self.tables.read("state").where(F.col(ATTEMPT) == versions[-1]).drop(ATTEMPT)
 
-    def merged_loads(self) -> list[str]:
-        latest = self.latest()
-        return [] if latest is None else latest[1]
+    def covered(self) -> DataFrame:
+        """(source): appends of the history and landed paths that the state holds."""
+        return self.tables.read("covered").select("source")
 
-    def write(self, state: DataFrame, loads: Sequence[str]) -> str:
-        version = uuid.uuid4().hex
-        state.write.mode("errorifexists").parquet(f"{self.root}/version-{version}")
-        commit = self.spark.createDataFrame([(version, sorted(set(loads)))], "version string, loads array<string>") \
-            .select("version", "loads", F.current_timestamp().alias("committed_at"))
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return version
+    def write(self, state: DataFrame, sources: DataFrame) -> None:
+        self.tables.write({"state": state, "covered": sources})
 
-    def initialize(self, history: DataFrame, loads: Sequence[str]) -> str:
-        """Build the state once from a full history."""
-        return self.write(state_from_rows(history), loads)
+    def initialize(self, history: RawHistory) -> None:
+        """Build the state once from the full history."""
+        appends = self.spark.createDataFrame([(a,) for a in history.tables.attempts()], "source string")
+        self.write(state_from_rows(history.read()), appends)
 
     def current(self) -> DataFrame:
         state = self.read_state()
@@ -249,24 +221,26 @@ class CurrentStateStore:
         return state_to_current(state)
 
 
-def merge_landed_into_current(spark: SparkSession, landing: DataFrame, store: CurrentStateStore,
-                              log: LoadLog, history_columns_now: Sequence[str]) -> DataFrame:
-    """Upsert landed loads that are neither completed nor merged yet into the
-    stored current state, then return the current state.
+def merge_landed_into_current(landing: DataFrame, store: CurrentStateStore, history: RawHistory, log: LoadLog) -> DataFrame:
+    """Bring the stored current state up to date and return it.
 
-    Only the stored state (one row per id) and the new rows are read. The
-    new rows are flattened exactly as the append job would write them, so
-    the result equals the current state over the extended history. Merging
-    is a field-wise max, so running again changes nothing.
+    Merged are the appends to the history that the state does not cover yet, and
+    the landed files that the history has still to take, flattened exactly as
+    the append job would write them. So the result equals the current state over
+    the extended history, whether the append runs before, after or not at all.
+    Only the stored state (one row per id) and new rows are read. Merging keeps
+    the newest value per field, so a row that comes again changes nothing.
     """
-    completed = log.completed_loads()
-    already = set(store.merged_loads())
-    landed = {r["load_id"] for r in landing.select("load_id").distinct().collect()}
-    pending = sorted(landed - completed - already)
-    if pending:
-        records = pending_records(landing, pending)
-        columns = history_columns(history_columns_now, discover_columns(records))
-        rows = flatten_records(records, columns)
-        merged = merge_states(store.read_state(), state_from_rows(rows))
-        store.write(merged, sorted(already | set(pending)))
+    covered = store.covered()
+    files = pending_files(landing, history, log).join(covered.select(F.col("source").alias("path")), "path", "left_anti")
+    records = landed_records(files)
+    new = state_from_rows(flatten_records(records, history_columns(history.columns(), discover_paths(records))))
+    sources = files.select(F.col("path").alias("source")).distinct()
+    commits, appended = history.tables.commits(), history.appended()
+    if appended is not None:
+        fresh = commits.select(F.col(ATTEMPT).alias("source")).join(covered, "source", "left_anti")
+        rows = appended.join(fresh.select(F.col("source").alias(ATTEMPT)), ATTEMPT, "left_semi")
+        new, sources = merge_states(state_from_rows(rows), new), sources.unionByName(fresh)
+    if not sources.isEmpty():
+        store.write(merge_states(store.read_state(), new), sources)
     return store.current()

@@ -3,45 +3,77 @@
 Records are flattened generically: a top-level key becomes a text column,
 and a key holding an object becomes ``parent__child`` columns. The set of
 keys is discovered with a distributed distinct over the records; only that
-short list of column names reaches the driver.
+short list of names reaches the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from medallion.plans.breeds import LOAD_ID, RAW_VALUE_COLUMNS, ROW_ID
-from medallion.sources.landing import explode_records, field_text, first_landing_per_path, parse_payload
+from medallion.sources.landing import explode_records, first_landing_per_path, landing_quarantine, parse_payload
+from medallion.sources.store import ATTEMPT, LoadLog, RawHistory, quoted
 
 SEP = "__"
-
-
-def pending_records(files: DataFrame, pending_loads: Sequence[str] | Column | None) -> DataFrame:
-    """Records of the landed files of pending loads: one row per record with
-    load_id, path, record_index and the VARIANT record. A path counts once
-    and files that are not JSON arrays of objects are skipped."""
-    if isinstance(pending_loads, Column):
-        files = files.where(pending_loads)
-    elif pending_loads is not None:
-        files = files.where(F.col("load_id").isin(list(pending_loads)))
-    parsed = parse_payload(first_landing_per_path(files))
-    return explode_records(parsed, ["load_id", "path"])
-
-
-def discover_columns(records: DataFrame) -> list[str]:
-    """Flattened column names present with a value in at least one record."""
-    as_map = F.try_variant_get(F.col("record"), "$", "map<string,variant>")
-    entries = records.select(F.explode(as_map).alias("key", "value"))
-    children = F.map_keys(F.try_variant_get(F.col("value"), "$", "map<string,variant>"))
-    flat = entries.select("key", F.explode_outer(children).alias("child"),
-                          F.coalesce(F.schema_of_variant("value").startswith("OBJECT"), F.lit(False)).alias("is_object"),
-                          F.coalesce(F.schema_of_variant("value") != F.lit("VOID"), F.lit(False)).alias("has_value"))
-    names = flat.where("has_value").select(
-        F.when(F.col("is_object") & F.col("child").isNotNull(), F.concat_ws(SEP, "key", "child"))
-        .when(~F.col("is_object"), F.col("key")).alias("name")).where(F.col("name").isNotNull()).distinct()
-    return sorted(r["name"] for r in names.collect())
+FieldPath = tuple[str, ...]
+
+
+def pending_files(files: DataFrame, history: RawHistory, log: LoadLog) -> DataFrame:
+    """Landed files of loads that are not completed, without the paths the history already took."""
+    files = files.join(log.completed(), "load_id", "left_anti")
+    seen = history.tables.read("paths")
+    return files if seen is None else files.join(seen.select("path"), "path", "left_anti")
+
+
+def landed_records(files: DataFrame) -> DataFrame:
+    """One row per record with load_id, path, record_index and the VARIANT
+    record. A path counts once, and files that are not JSON arrays of objects
+    are skipped."""
+    return explode_records(parse_payload(first_landing_per_path(files)), ["load_id", "path"])
+
+
+def _fields(record: Column) -> Column:
+    """An object's keys and values as a map, which takes keys of any spelling; null for other values."""
+    return F.try_variant_get(record, F.lit("$"), "map<string,variant>")
+
+
+def discover_paths(records: DataFrame) -> list[FieldPath]:
+    """Keys, and keys with a child key, that hold a value in at least one record."""
+    entries = records.select(F.explode(_fields(F.col("record"))).alias("key", "value")) \
+        .where(F.schema_of_variant("value") != "VOID")
+    is_object = F.schema_of_variant("value").startswith("OBJECT")
+    found = entries.where(~is_object).select(F.array("key").alias("path")).unionByName(
+        entries.where(is_object).select(F.explode(F.map_keys(_fields(F.col("value")))).alias("child"), "key")
+        .select(F.array("key", "child").alias("path")))
+    return sorted(tuple(r["path"]) for r in found.distinct().collect())
+
+
+def history_columns(existing: Sequence[str], paths: Sequence[FieldPath]) -> dict[str, FieldPath | None]:
+    """Every value column of the history with the record path it reads, None if no record has it.
+
+    Existing columns keep their order; new ones follow, sorted. Spark's column
+    names ignore case, so a path whose name differs from another column only in
+    case, or that another path has taken, gets a suffix made from the path. It
+    is the same in every load.
+    """
+    known = [c for c in existing if c not in (LOAD_ID, ROW_ID)] or list(RAW_VALUE_COLUMNS)
+    columns: dict[str, FieldPath | None] = dict.fromkeys(known)
+    taken = {c.lower() for c in (*known, LOAD_ID, ROW_ID, ATTEMPT)}
+    new: dict[str, FieldPath] = {}
+    for path in sorted(paths, key=lambda p: (-len(p), p)):
+        name = SEP.join(path)
+        if name not in columns or columns[name] is not None:
+            if not name or name.lower() in taken:
+                name += SEP + hashlib.sha256("\0".join(path).encode()).hexdigest()[:8]
+        if name in columns:
+            columns[name] = path
+        else:
+            new[name] = path
+            taken.add(name.lower())
+    return columns | dict(sorted(new.items()))
 
 
 def row_id(load_id: Column, path: Column, index: Column) -> Column:
@@ -51,17 +83,31 @@ def row_id(load_id: Column, path: Column, index: Column) -> Column:
     return F.substring(F.base64(F.unhex(digest)), 1, 14)
 
 
-def flatten_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def flatten_records(records: DataFrame, columns: Mapping[str, FieldPath | None]) -> DataFrame:
     """Raw history rows: every column as text, then _load_id and _row_id."""
-    rec = F.col("record")
-    values = [field_text(rec, *name.split(SEP, 1)).alias(name) for name in columns]
-    return records.select(*values, F.col("load_id").alias(LOAD_ID),
+
+    def value(path: FieldPath | None) -> Column:
+        if path is None:
+            return F.lit(None).cast("string")
+        found = F.col("record")
+        for key in path:
+            found = F.try_element_at(_fields(found), F.lit(key))
+        return F.try_variant_get(found, F.lit("$"), "string")
+
+    return records.select(*[value(path).alias(name) for name, path in columns.items()], F.col("load_id").alias(LOAD_ID),
                           row_id(F.col("load_id"), F.col("path"), F.col("record_index")).alias(ROW_ID))
 
 
-def history_columns(existing: Sequence[str], discovered: Sequence[str]) -> list[str]:
-    """Existing value columns in their order, then new ones sorted."""
-    base = [c for c in existing if c not in (LOAD_ID, ROW_ID)]
-    if not base:
-        base = list(RAW_VALUE_COLUMNS)
-    return base + [c for c in sorted(discovered) if c not in base]
+def ingest(files: DataFrame, history: RawHistory, existing: Sequence[str]) -> list[str]:
+    """Append the records of pending files to the history; returns its columns now.
+
+    Rows, the paths they came from and the rejected files and records are
+    committed together, so each path is taken once however often a job is
+    stopped and run again. ``existing`` are the history's columns before.
+    """
+    records = landed_records(files)
+    columns = history_columns(existing, discover_paths(records))
+    history.tables.write({"rows": flatten_records(records, columns),
+                          "paths": first_landing_per_path(files).select("path", "load_id"),
+                          "rejected": landing_quarantine(files)})
+    return [*columns, LOAD_ID, ROW_ID]

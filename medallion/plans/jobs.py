@@ -16,7 +16,7 @@ from medallion.session import scratch_folder
 from medallion.sources import exports as _exports
 from medallion.sources import landing as _landing
 from medallion.sources.catalog import namespace, publish_table
-from medallion.sources.store import LoadLog, RawHistory
+from medallion.sources.store import LoadLog, RawHistory, parquet_sql
 from medallion.sources.tables import history_scan, read_table, table_path
 
 
@@ -391,20 +391,20 @@ def history_store(spark: SparkSession, data_dir: str, store_root: str | None = N
     """
     root = (store_root or scratch_folder(spark, "store")).rstrip("/")
     log = LoadLog(spark, f"{root}/load_runs", [table_path(data_dir, "load_runs")])
-    history = RawHistory(spark, f"{root}/breed_history", log, [table_path(data_dir, "breed_history")])
+    history = RawHistory(spark, f"{root}/breed_history", [table_path(data_dir, "breed_history")])
     return history, log
 
 
 def load_snapshot_append(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Append every pending landed load to the raw history; returns the appended rows."""
     history, log = history_store(spark, data_dir, store_root)
-    return _build.append_pending_loads(spark, _landing_files(spark, data_dir), history, log).rows
+    return _build.append_pending_loads(_landing_files(spark, data_dir), history, log).rows
 
 
 def layer_build(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
     """Publish bronze and silver views and gold tables for ``target`` and gate
     on the data checks (raises when an error-severity check fails)."""
-    return _build.layer_build(spark, _build.parquet_sql(table_path(data_dir, "breed_history")), target)
+    return _build.layer_build(spark, parquet_sql(table_path(data_dir, "breed_history")), target)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -414,18 +414,17 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_root: str | None = N
 
 
 def merge_landed_into_current(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Upsert pending landed loads into the stored current state.
+    """Upsert landed and appended loads into the stored current state.
 
-    When the store under ``store_root`` is empty it is first built once from
-    the full raw history.
+    ``store_root`` is the folder that the append job uses. When it holds no
+    state yet, one is first built from the full raw history.
     """
-    root = (store_root or scratch_folder(spark, "current-state")).rstrip("/")
-    store = _build.CurrentStateStore(spark, root)
-    history = _history(spark, data_dir)
-    if store.latest() is None:
-        store.initialize(history, [])
-    log = LoadLog(spark, f"{root}/load_runs", [table_path(data_dir, "load_runs")])
-    return _build.merge_landed_into_current(spark, _landing_files(spark, data_dir), store, log, history.columns)
+    root = (store_root or scratch_folder(spark, "store")).rstrip("/")
+    history, log = history_store(spark, data_dir, root)
+    state = _build.CurrentStateStore(spark, f"{root}/current_state")
+    if state.read_state() is None:
+        state.initialize(history)
+    return _build.merge_landed_into_current(_landing_files(spark, data_dir), state, history, log)
 
 
 # ------------------------------------------------------------------ graphs

@@ -66,13 +66,3 @@ SELECT id, name AS breed_name, breed_group, species_id, origin, country_code, de
          AND coalesce(weight_max <= {breeds.APARTMENT_MAX_WEIGHT_KG}, false) AS good_for_apartments
 FROM bounded
 """
-
-
-def union_sql(paths_and_columns: Sequence[tuple[str, Sequence[str]]], columns: Sequence[str]) -> str:
-    """SQL reading several Parquet folders as one relation with ``columns``;
-    a column a folder lacks is null there."""
-    parts = []
-    for path, present in paths_and_columns:
-        cols = [(f"`{c}`" if c in present else f"CAST(NULL AS STRING) AS `{c}`") for c in columns]
-        parts.append(f"SELECT {', '.join(cols)} FROM parquet.`{path}`")
-    return "\nUNION ALL\n".join(parts)

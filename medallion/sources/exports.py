@@ -6,7 +6,7 @@ gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -29,36 +29,25 @@ def read_json_export(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def csv_lines(df: DataFrame) -> DataFrame:
-    """One text row per CSV record, rendered by Python's csv writer in each task.
+    """One text row per CSV record, in the order of the records.
 
-    Each partition starts with the header row, so every part file has one.
+    Each partition starts with the header row, so every part file has one, and
+    one more partition holds only the header, so an empty export has it too.
     Fields are quoted only when they hold a comma, a quote or a line break,
     inner quotes are doubled, null and "" are empty, and text is otherwise
     kept exactly (an embedded line break is not rewritten).
     """
-    columns = df.columns
-
-    # Defined here so the function ships to Python workers by value.
-    def render(batches):
-        import csv
-        import io
-
-        import pandas as pd
-
-        def line(values) -> str:
-            out = io.StringIO()
-            csv.writer(out, lineterminator="\r\n").writerow(values)
-            return out.getvalue()[:-2]
-
-        first = True
-        for batch in batches:
-            lines = [line(columns)] if first else []
-            first = False
-            for record in batch.itertuples(index=False, name=None):
-                lines.append(line(["" if v is None else v for v in record]))
-            yield pd.DataFrame({"value": lines}, dtype=object)
-
-    return df.select(*[df[c].cast("string") for c in columns]).mapInPandas(render, "value string")
+    def field(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        return F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))) \
+            .otherwise(text)
+
+    header = F.concat_ws(",", *[field(F.lit(c)) for c in df.columns])
+    # The low 33 bits of this id number the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = F.concat_ws(",", *[field(df[f"`{c}`"]) for c in df.columns])
+    lines = df.select(F.when(first, F.concat(header, F.lit("\r\n"), line)).otherwise(line).alias("value"))
+    return df.sparkSession.range(1, numPartitions=1).select(header.alias("value")).unionByName(lines)
 
 
 def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -16,7 +16,13 @@ from medallion.operators.checks import check_unique
 from medallion.operators.history import latest_row, latest_value_exprs
 from medallion.plans import breeds
 from medallion.plans.breeds import HISTORY_ORDER, KEY, LOAD_ID, MERGED_FIELDS, ROW_ID
-from medallion.streaming.sink import BatchSink
+from medallion.sources.store import ATTEMPT, CommittedTables
+
+
+def write_batch(sink: CommittedTables, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Commit the tables of one micro-batch; a batch that is replayed changes nothing."""
+    sink.write({name: rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")) for name, rows in tables.items()},
+               key=f"batch-{batch_id}")
 
 
 def current_state_updates(history_stream: DataFrame) -> DataFrame:
@@ -29,10 +35,10 @@ def current_state_updates(history_stream: DataFrame) -> DataFrame:
 def start_current_state(history_stream: DataFrame, sink_root: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Run the current-state aggregation in update mode into a batch sink."""
-    sink = BatchSink(history_stream.sparkSession, sink_root)
+    sink = CommittedTables(history_stream.sparkSession, sink_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch_id, {"state": batch})
+        write_batch(sink, batch_id, {"state": batch})
 
     writer = current_state_updates(history_stream).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -42,7 +48,7 @@ def start_current_state(history_stream: DataFrame, sink_root: str, checkpoint: s
 
 def read_current_state(spark: SparkSession, sink_root: str) -> DataFrame:
     """The current-state layer from the sink: each id's latest emitted state."""
-    emitted = BatchSink(spark, sink_root).read("state")
+    emitted = CommittedTables(spark, sink_root).read("state").drop(ATTEMPT)
     newest = latest_row(emitted, [KEY], ["_batch_id"], [c for c in emitted.columns if c != KEY])
     merged = newest.select(KEY, *MERGED_FIELDS, F.col("_newest")[LOAD_ID].alias(LOAD_ID),
                            F.col("_newest")[ROW_ID].alias(ROW_ID))
@@ -58,26 +64,24 @@ def start_load_metrics(history_stream: DataFrame, sink_root: str, checkpoint: st
                        trigger: dict | None = None) -> StreamingQuery:
     """Per micro-batch, write partial row counts per load and the distinct
     (load, id) pairs seen; readers add them up."""
-    sink = BatchSink(history_stream.sparkSession, sink_root)
+    sink = CommittedTables(history_stream.sparkSession, sink_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("rows"),
                                              F.count_if(F.col("name").isNull()).alias("null_name_rows"))
         pairs = batch.where(F.col(KEY).isNotNull()).select(LOAD_ID, KEY).distinct()
-        sink.write(batch_id, {"partial": partial, "pairs": pairs})
+        write_batch(sink, batch_id, {"partial": partial, "pairs": pairs})
 
     writer = history_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_load_metrics(spark: SparkSession, sink_root: str) -> DataFrame:
-    sink = BatchSink(spark, sink_root)
-    partial = sink.read("partial").groupBy(LOAD_ID).agg(F.sum("rows").alias("rows"),
-                                                        F.sum("null_name_rows").alias("null_name_rows"))
-    pairs = sink.read("pairs")
-    ids = (pairs.select(LOAD_ID, KEY).distinct().groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("distinct_ids"))
-           if pairs is not None else None)
-    out = partial.join(ids, LOAD_ID, "left") if ids is not None else partial.withColumn("distinct_ids", F.lit(0))
-    return out.select(F.col(LOAD_ID).alias("load_id"), F.col("rows").cast("bigint"),
-                      F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids"),
-                      F.col("null_name_rows").cast("bigint"))
+    """Rows, distinct ids and rows without a name per load, over all batches."""
+    sink = CommittedTables(spark, sink_root)
+    rows = sink.read("partial").groupBy(LOAD_ID).agg(F.sum("rows").alias("rows"), F.sum("null_name_rows").alias("null_name_rows"))
+    ids = sink.read("pairs").select(LOAD_ID, KEY).distinct().groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("distinct_ids"))
+    return rows.join(ids, LOAD_ID, "left").select(
+        F.col(LOAD_ID).alias("load_id"), F.col("rows").cast("bigint"),
+        F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids"),
+        F.col("null_name_rows").cast("bigint"))

@@ -1,84 +1,51 @@
 """Ingesting landed payload files into the raw history as they arrive.
 
-Each micro-batch: keep the first landing of each path, drop paths already
-ingested, drop files of loads that a batch load already completed, flatten
-the records, write them as a history attempt together with the list of
-ingested paths, and commit one load-log row per load touched. A replayed
-batch finds its paths already committed, so every path is ingested once
-across restarts.
+Each micro-batch appends the records of its new files, together with their
+paths and the rejected files, in one commit. A replayed batch finds its paths
+taken, so every path is ingested once across restarts. A load counts as
+completed only when the caller says that all its files have landed.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from medallion.plans.build import SCHEMA_NAME
-from medallion.plans.views import union_sql
-from medallion.plans.ingest import discover_columns, flatten_records, history_columns, pending_records
-from medallion.sources.landing import first_landing_per_path, landing_quarantine
-from medallion.sources.store import LoadLog, RawHistory, path_has_parquet, schema_version_hash
-
-STREAM_PREFIX = "stream-"
-
-
-def ingested_paths(spark: SparkSession, history: RawHistory) -> DataFrame | None:
-    """Paths already ingested by committed stream attempts."""
-    paths = [f"{history.root}/_paths/{a}" for a in history.log.committed_attempts() if a.startswith(STREAM_PREFIX)]
-    paths = [p for p in paths if path_has_parquet(spark, p)]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, history: RawHistory, log: LoadLog) -> DataFrame | None:
-    """Ingest one batch of landed files; returns the quarantined files and records."""
-    log_rows = log.read()
-    batch_loaded = log_rows.where((F.col("status") == 0) & (F.col("attempt_id").isNull()
-                                                           | ~F.col("attempt_id").startswith(STREAM_PREFIX))) \
-        .select("load_id").distinct()
-    files = batch.join(batch_loaded, "load_id", "left_anti")
-    seen = ingested_paths(spark, history)
-    if seen is not None:
-        files = files.join(seen.select("path").distinct(), "path", "left_anti")
-    files = first_landing_per_path(files).persist()
-    try:
-        loads = sorted(r["load_id"] for r in files.select("load_id").distinct().collect())
-        if not loads:
-            return None
-        records = pending_records(files, None)
-        existing, _ = history.columns()
-        columns = history_columns(existing, discover_columns(records))
-        attempt = STREAM_PREFIX + uuid.uuid4().hex
-        flatten_records(records, columns).write.mode("errorifexists").parquet(history.attempt_path(attempt))
-        files.select("path", "load_id").write.mode("errorifexists").parquet(f"{history.root}/_paths/{attempt}")
-        commit = spark.createDataFrame(
-            [(load, SCHEMA_NAME, 0, schema_version_hash(columns), attempt) for load in loads],
-            "load_id string, schema_name string, status bigint, schema_version_hash string, attempt_id string",
-        ).select("load_id", "schema_name", "status", F.current_timestamp().alias("inserted_at"),
-                 "schema_version_hash", "attempt_id")
-        log.commit(commit, attempt)
-        return landing_quarantine(files)
-    finally:
-        files.unpersist()
+from medallion.plans.ingest import ingest, pending_files
+from medallion.sources.store import ATTEMPT, LoadLog, RawHistory
 
 
 def start_landing_ingest(landing_stream: DataFrame, history: RawHistory, log: LoadLog, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    spark = landing_stream.sparkSession
+    """Append landed files to the history as they arrive."""
+    columns = history.columns()  # read once; each batch adds its new ones
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, history, log)
+        nonlocal columns
+        files = pending_files(batch, history, log).persist()
+        try:
+            if not files.isEmpty():
+                columns = ingest(files, history, columns)
+        finally:
+            files.unpersist()
 
     writer = landing_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def streamed_rows(spark: SparkSession, history: RawHistory) -> DataFrame | None:
-    """History rows written by committed stream attempts."""
-    attempts = [a for a in history.log.committed_attempts() if a.startswith(STREAM_PREFIX)]
-    paths = [history.attempt_path(a) for a in attempts]
-    if not paths:
-        return None
-    columns, per_path = history.columns(paths)
-    return spark.sql(union_sql(per_path, columns))
+def finish_loads(history: RawHistory, log: LoadLog, load_ids: list[str] | None = None) -> None:
+    """Mark streamed loads completed, by default all, once their last file was ingested.
+
+    Until then the batch append job also takes files of these loads that the stream has not read.
+    """
+    paths = history.tables.read("paths")
+    if paths is not None:
+        streamed = {r["load_id"] for r in paths.where("load_id is not null").select("load_id").distinct().collect()}
+        log.complete(streamed if load_ids is None else streamed & set(load_ids), SCHEMA_NAME, history.columns())
+
+
+def streamed_rows(history: RawHistory) -> DataFrame:
+    """The rows appended to the history."""
+    rows = history.appended()
+    return history.read().limit(0) if rows is None else rows.drop(ATTEMPT)

@@ -38,13 +38,13 @@ def test_stamp_lineage_is_stable(spark):
 
 def test_append_snapshot_refuses_completed_load(spark, sf001, scratch_dir):
     log = LoadLog(spark, f"{scratch_dir}/log", [f"{sf001}/load_runs.parquet"])
-    history = RawHistory(spark, f"{scratch_dir}/history", log, [f"{sf001}/breed_history.parquet"])
+    history = RawHistory(spark, f"{scratch_dir}/history", [f"{sf001}/breed_history.parquet"])
     rows = stamp_lineage(spark.createDataFrame([("900", "New")], "id string, name string"), "Z1")
     before = history.read().count()
-    append_snapshot(spark, history, log, rows, "Z1")
+    append_snapshot(history, log, rows, "Z1")
     assert history.read().count() == before + 1
     with pytest.raises(ValueError):
-        append_snapshot(spark, history, log, rows, "Z1")
+        append_snapshot(history, log, rows, "Z1")
     assert history.read().count() == before + 1
 
 

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from medallion.plans import breeds
+from medallion.plans.audit import load_summary
 from medallion.plans.checks import check_silver_duplicate_names
 from medallion.plans.layers import BreedLayers
 from medallion.sources.store import LoadLog, RawHistory
@@ -70,14 +71,20 @@ def test_landing_stream_ingests_each_path_once(spark, sf001, scratch_dir):
     frame = spark.createDataFrame(files, "file_id bigint, path string, load_id string, landed_at string, content string") \
         .withColumn("landed_at", F.to_timestamp("landed_at"))
     log = LoadLog(spark, f"{scratch_dir}/log", [f"{sf001}/load_runs.parquet"])
-    history = RawHistory(spark, f"{scratch_dir}/history", log, [f"{sf001}/breed_history.parquet"])
+    history = RawHistory(spark, f"{scratch_dir}/history", [f"{sf001}/breed_history.parquet"])
     source, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/ckpt"
     for i, row in enumerate(files):
         frame.where(F.col("file_id") == row[0]).coalesce(1).write.mode("append").parquet(source)
         if i == 1:
             _run(spark, sl.start_landing_ingest, source, frame.schema, history, log, ckpt)
     _run(spark, sl.start_landing_ingest, source, frame.schema, history, log, ckpt)
-    rows = sl.streamed_rows(spark, history)
+    rows = sl.streamed_rows(history)
     assert sorted((r._load_id, r.id) for r in rows.collect()) == [("L8", "1"), ("L8", "2"), ("L9", "1"), ("L9", "2")]
-    assert log.completed_loads() >= {"L8", "L9"}
+    assert {(r.path, r.reason) for r in history.rejected().collect()} == {("p/L8/b.json", "unparseable")}
+    assert not log.completed_loads() & {"L8", "L9"}
+    sl.finish_loads(history, log)
+    runs = log.read().where("load_id like 'L%'")
+    assert sorted(r.load_id for r in runs.collect()) == ["L8", "L9"]
+    summary = load_summary(history.read(), log.read()).where("load_id like 'L%'")
+    assert sorted((r.load_id, r.rows) for r in summary.collect()) == [("L8", 2), ("L9", 2)]
     assert breeds.silver_breeds(history.read()).count() >= 2

@@ -1,14 +1,16 @@
 """Jobs that write: appends, exports, publishing and the incremental merge."""
 
 import json
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from medallion.plans import breeds, build, jobs
 from medallion.sources import exports, landing
-from medallion.sources.store import LoadLog, RawHistory
+from medallion.sources.store import LoadLog, RawHistory, parquet_sql
 from tests.compare import bag
+from tests.history_rows import history_frame
 
 # Made-up landed payloads for the tests: odd text, nested objects present,
 # missing or null, numbers as ids, a file landing twice, junk content.
@@ -35,7 +37,7 @@ def landing_frame(spark):
 
 def stores(spark, root, data_dir):
     log = LoadLog(spark, f"{root}/log", [f"{data_dir}/load_runs.parquet"])
-    history = RawHistory(spark, f"{root}/history", log, [f"{data_dir}/breed_history.parquet"])
+    history = RawHistory(spark, f"{root}/history", [f"{data_dir}/breed_history.parquet"])
     return history, log
 
 
@@ -53,17 +55,17 @@ def test_quarantine_and_inventory(spark, sf001):
 def test_append_is_idempotent_and_accepts_new_columns(spark, sf001, scratch_dir):
     history, log = stores(spark, scratch_dir, sf001)
     before = history.read().count()
-    first = build.append_pending_loads(spark, landing_frame(spark), history, log)
+    first = build.append_pending_loads(landing_frame(spark), history, log)
     assert first.loads == ["L8", "L9"]
     rows = {(r.id, r._load_id): r for r in first.rows.collect()}
     assert len(rows) == 4 and "extra_key" in first.rows.columns
     assert rows[("1", "L8")].weight__metric == "2 - 3" and rows[("1", "L8")].height__metric is None
     assert rows[("2", "L8")].name == "Line\nBreak " and rows[("2", "L8")].extra_key == "x"
     assert len({r._row_id for r in first.rows.collect()}) == 4
-    again = build.append_pending_loads(spark, landing_frame(spark), history, log)
+    again = build.append_pending_loads(landing_frame(spark), history, log)
     assert again.loads == [] and history.read().count() == before + 4
     with pytest.raises(build.LoadAlreadyCompleted):
-        build.append_pending_loads(spark, landing_frame(spark), history, log, load_ids=["L8"])
+        build.append_pending_loads(landing_frame(spark), history, log, load_ids=["L8"])
     old = history.read().where(F.col("_load_id") < "L")
     assert old.where(F.col("extra_key").isNotNull()).count() == 0
 
@@ -72,9 +74,10 @@ def test_uncommitted_attempt_stays_invisible(spark, sf001, scratch_dir):
     history, log = stores(spark, scratch_dir, sf001)
     before = history.read().count()
     records = landing.snapshot_records(landing_frame(spark), "L8")
-    history.write_attempt(records.select(F.col("id"), F.lit("L8").alias("_load_id"), F.lit("x").alias("_row_id")))
+    rows = records.select(F.col("id"), F.lit("L8").alias("_load_id"), F.lit("x").alias("_row_id"))
+    rows.write.parquet(f"{history.tables.root}/rows/_attempt=try-stopped")
     assert history.read().count() == before
-    result = build.append_pending_loads(spark, landing_frame(spark), history, log)
+    result = build.append_pending_loads(landing_frame(spark), history, log)
     assert history.read().count() == before + result.rows.count()
 
 
@@ -98,7 +101,7 @@ def test_exports_round_trip(spark, scratch_dir):
 
 
 def test_layer_build_publishes_per_target_and_gates(spark, sf001):
-    sql = build.parquet_sql(f"{sf001}/breed_history.parquet")
+    sql = parquet_sql(f"{sf001}/breed_history.parquet")
     with pytest.raises(build.DataCheckError) as err:
         build.layer_build(spark, sql, target="dev")
     assert "not_null_breed_history_name" in err.value.failures
@@ -114,18 +117,95 @@ def test_layer_build_publishes_per_target_and_gates(spark, sf001):
     assert bag(view.collect()) == bag(jobs.silver_breeds(spark, sf001).collect())
 
 
-def test_merge_equals_current_state_over_extended_history(spark, sf001, scratch_dir):
+def test_merge_and_append_in_any_order_equal_silver_over_the_extended_history(spark, sf001, scratch_dir):
     files = landing_frame(spark)
-    history, log = stores(spark, f"{scratch_dir}/a", sf001)
-    build.append_pending_loads(spark, files, history, log)
-    expected = bag(breeds.silver_breeds(history.read()).collect())
+    history, log = stores(spark, scratch_dir, sf001)
     store = build.CurrentStateStore(spark, f"{scratch_dir}/state")
-    base = spark.read.parquet(f"{sf001}/breed_history.parquet")
-    store.initialize(base, [])
-    empty_log = LoadLog(spark, f"{scratch_dir}/log", [f"{sf001}/load_runs.parquet"])
-    merged = build.merge_landed_into_current(spark, files, store, empty_log, base.columns)
-    assert bag(merged.collect()) == expected
-    assert bag(build.merge_landed_into_current(spark, files, store, empty_log, base.columns).collect()) == expected
+    late = build.CurrentStateStore(spark, f"{scratch_dir}/late")
+    store.initialize(history)
+    late.initialize(history)
+    merged = bag(build.merge_landed_into_current(files, store, history, log).collect())
+    build.append_pending_loads(files, history, log)
+    expected = bag(breeds.silver_breeds(history.read()).collect())
+    assert merged == expected
+    assert bag(build.merge_landed_into_current(files, late, history, log).collect()) == expected
+    assert bag(build.merge_landed_into_current(files, store, history, log).collect()) == expected
+    versions = store.tables.attempts()
+    build.merge_landed_into_current(files, store, history, log)
+    assert store.tables.attempts() == versions
+
+
+def test_keys_of_any_spelling_load_without_loss(spark, sf001, scratch_dir):
+    # Made-up payloads: apostrophes, dots, case twins, and a flat key named like a nested one.
+    record = {"id": 1, "name": "A", "Name": "B", "it's": "c", "a.b": "d", "x__y": "e", "weight__metric": "f",
+              "weight": {"metric": "2 - 3", "it's": "g"}, "_load_id": "h"}
+    rows = [(1, "p/L8/a.json", "L8", json.dumps([record])), (2, "p/L9/a.json", "L9", json.dumps([{"id": 2, "Name": "Z", "NAME": "Y"}]))]
+    files = spark.createDataFrame(rows, "file_id bigint, path string, load_id string, content string") \
+        .withColumn("landed_at", F.to_timestamp(F.lit("2030-01-01")))
+    history, log = stores(spark, scratch_dir, sf001)
+    for load in ("L8", "L9"):
+        build.append_pending_loads(files, history, log, [load])
+    found = {r["_load_id"]: r.asDict() for r in history.read().where("_load_id like 'L%'").collect()}
+    first = found["L8"]
+    assert (first["name"], first["it's"], first["a.b"], first["x__y"], first["weight__metric"], first["weight__it's"]) == \
+        ("A", "c", "d", "e", "2 - 3", "g")
+    assert {"B", "f", "h"} <= set(first.values())
+    twin = next(k for k, v in first.items() if v == "B")
+    assert found["L9"][twin] == "Z" and found["L9"]["name"] is None and "Y" in found["L9"].values()
+
+
+def test_rejected_files_are_stored(spark, sf001, scratch_dir):
+    history, log = stores(spark, scratch_dir, sf001)
+    build.append_pending_loads(landing_frame(spark), history, log)
+    stored = {(r.path, r.reason) for r in history.rejected().collect()}
+    assert stored == {("landing/L8/a.json", "duplicate file"), ("landing/L8/b.json", "unparseable"),
+                      ("landing/L8/c.json", "empty"), ("landing/L8/a.json", "missing id")}
+
+
+def test_a_stop_before_the_load_log_appends_nothing_twice(spark, sf001, scratch_dir, monkeypatch):
+    history, log = stores(spark, scratch_dir, sf001)
+    before = history.read().count()
+
+    def stop(*args):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(LoadLog, "complete", stop)
+        build.append_pending_loads(landing_frame(spark), history, log)
+    result = build.append_pending_loads(landing_frame(spark), history, log)
+    assert result.rows.count() == 4 and history.read().count() == before + 4
+
+
+def test_an_unreadable_log_is_not_an_empty_one(spark, scratch_dir):
+    log = LoadLog(spark, f"{scratch_dir}/log")
+    assert log.completed_loads() == set()
+    log.complete(["L1"], "s", ["a"])
+    log.complete(["L1"], "s", ["a", "b"])
+    assert log.read().count() == 1
+    (pathlib.Path(scratch_dir) / "log" / "part-broken.parquet").write_text("not Parquet")
+    with pytest.raises(Exception):
+        log.completed_loads()
+
+
+def test_clean_history_passes_the_checks_and_shows_every_column(spark, scratch_dir):
+    rows = [dict(id=str(i), load="L1", name=name, temperament="Calm", breed_group="Toy", life_span="10 - 12",
+                 weight__metric="2 - 3", height__metric="20 - 30") for i, name in enumerate(["A", "B", "B"])]
+    path = f"{scratch_dir}/raw"
+    history_frame(spark, rows).drop("perfect_for").write.parquet(f"{path}/1")
+    later = history_frame(spark, [dict(rows[0], load="L2")]).withColumns({"perfect_for": F.lit("x"), "new_key": F.lit("y")})
+    later.write.parquet(f"{path}/2")
+    summary = build.layer_build(spark, parquet_sql(path), target="dev")
+    assert {r.relation: r.row_count for r in summary.collect()}["bronze_breeds"] == 4 and summary.count() == 8
+    bronze = spark.table("dog_breeds_bronze_dev.bronze_breeds")
+    assert {"perfect_for", "new_key"} <= set(bronze.columns) and bronze.where("new_key = 'y'").count() == 1
+
+
+def test_empty_csv_export_has_a_header(spark, scratch_dir):
+    empty = spark.createDataFrame([], "id string, `a,b` string")
+    assert "Python" not in exports.csv_lines(empty)._jdf.queryExecution().toString()
+    exports.csv_export(empty, f"{scratch_dir}/csv")
+    text = "".join(p.read_bytes().decode() for p in pathlib.Path(scratch_dir, "csv").glob("part-*"))
+    assert text == 'id,"a,b"\r\n'
 
 
 def test_daily_refresh_appends_then_publishes_prod(spark, sf001, scratch_dir):
