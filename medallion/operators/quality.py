@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def flag_smaller_key_exists(df: DataFrame, by: str, key: str, flag: str = "_has_smaller") -> DataFrame:
-    """Flag rows for which another row has the same ``by`` value and a smaller ``key``.
+def flag_smaller_key_exists(df: DataFrame, by: Sequence[str], key: str, flag: str = "_has_smaller") -> DataFrame:
+    """Flag rows for which another row has the same ``by`` values and a smaller ``key``.
 
     This is ``row_number() over (partition by by order by key) > 1`` for
     unique keys, computed as an aggregate of the smallest key per value and
@@ -19,9 +19,8 @@ def flag_smaller_key_exists(df: DataFrame, by: str, key: str, flag: str = "_has_
     it is not. Null keys sort last, as in an ascending SQL ordering: a row
     with a null key loses to any non-null key of the same value.
     """
-    smallest = df.where(F.col(by).isNotNull() & F.col(key).isNotNull()) \
-        .groupBy(by).agg(F.min(key).alias("_min_key"))
-    joined = df.join(smallest, on=by, how="left")
+    smallest = df.dropna(subset=[*by, key]).groupBy(*by).agg(F.min(key).alias("_min_key"))
+    joined = df.join(smallest, on=list(by), how="left")
     cols = [c for c in df.columns]
     loses = F.when(F.col(key).isNull(), F.col("_min_key").isNotNull()).otherwise(F.col(key) > F.col("_min_key"))
     return joined.select(*cols, F.coalesce(loses, F.lit(False)).alias(flag))

@@ -16,6 +16,8 @@ from medallion.operators.projection import optional_columns
 from medallion.plans import breeds
 from medallion.plans.breeds import KEY, LOAD_ID, MERGED_FIELDS, RAW_VALUE_COLUMNS, ROW_ID
 from medallion.plans.layers import BreedLayers
+from medallion.plans.reports import count_reasons
+from medallion.session import scratch_folder
 
 
 def completed_loads(history: DataFrame, runs: DataFrame) -> DataFrame:
@@ -66,16 +68,19 @@ def snapshot_diff(history: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
         F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"))
-    now = sig.join(chain.where(F.col("previous_load_id").isNotNull()).select(LOAD_ID), LOAD_ID) \
-        .select(F.col(LOAD_ID).alias("_load"), KEY, F.struct("_n", "_s1", "_s2").alias("_now"))
-    before = sig.join(chain.where(F.col("_next_load_id").isNotNull()), LOAD_ID) \
-        .select(F.col("_next_load_id").alias("_load"), KEY, F.struct("_n", "_s1", "_s2").alias("_before"))
-    paired = now.join(before, ["_load", KEY], "full_outer")
-    counts = paired.groupBy("_load").agg(
-        F.count_if(F.col("_before").isNull()).alias("ids_added"),
-        F.count_if(F.col("_now").isNull()).alias("ids_removed"),
-        F.count_if(F.col("_now").isNotNull() & F.col("_before").isNotNull() & (F.col("_now") != F.col("_before"))).alias("ids_changed"),
-        F.count_if(F.col("_now").isNotNull() & (F.col("_now") == F.col("_before"))).alias("ids_unchanged"))
+    # One row per (id, load): its neighbours tell what the load added and what the next one lost.
+    w = Window.partitionBy(KEY).orderBy(LOAD_ID)
+    signature = F.struct("_n", "_s1", "_s2")
+    seen = sig.select(LOAD_ID, KEY, signature.alias("_now"), F.lag(LOAD_ID).over(w).alias("_last_load"),
+                      F.lag(signature).over(w).alias("_before"), F.lead(LOAD_ID).over(w).alias("_later_load")).join(chain, LOAD_ID)
+    kept = F.col("_last_load").eqNullSafe(F.col("previous_load_id"))
+    events = F.array(
+        F.struct(F.col(LOAD_ID).alias("_load"), F.when(~kept, "ids_added").when(F.col("_now") == F.col("_before"), "ids_unchanged")
+                 .otherwise("ids_changed").alias("_event")),
+        F.struct(F.col("_next_load_id").alias("_load"),
+                 F.when(~F.col("_later_load").eqNullSafe(F.col("_next_load_id")), "ids_removed").alias("_event")))
+    counts = seen.select(F.explode(events).alias("e")).groupBy("e._load").agg(
+        *[F.count_if(F.col("e._event") == name).alias(name) for name in ("ids_added", "ids_removed", "ids_changed", "ids_unchanged")])
     out = chain.where(F.col("previous_load_id").isNotNull()).join(
         counts, chain[LOAD_ID] == counts["_load"], "left")
     return out.select(F.col(LOAD_ID).alias("load_id"), "previous_load_id",
@@ -244,37 +249,57 @@ def stale_breeds(layers: BreedLayers, runs: DataFrame) -> DataFrame:
         KEY, "breed_name", F.col("load_id").alias("last_seen_load_id"))
 
 
+def flagged_as_of_loads(history: DataFrame, loads: Sequence[str]) -> DataFrame:
+    """The current state with its exclusion reasons as of each of ``loads``, named by ``load_id``.
+
+    The history is scanned once. An id's merged values hold from one load that
+    has it to the next, so each version is repeated for the given loads in
+    between; with full snapshots that is about one row per raw row. Only the
+    columns that the rules read are kept.
+    """
+    history = optional_columns(history, {f: "string" for f in MERGED_FIELDS}).where(F.col(LOAD_ID).isNotNull())
+    versions = value_as_of_each_load(history, KEY, LOAD_ID, ROW_ID, MERGED_FIELDS)
+    until = F.lead(LOAD_ID).over(Window.partitionBy(KEY).orderBy(LOAD_ID))
+    wanted = F.array(*[F.lit(load) for load in loads]).cast("array<string>")
+    held = F.filter(wanted, lambda load: (load >= F.col(LOAD_ID)) & (F.col("_until").isNull() | (load < F.col("_until"))))
+    states = versions.withColumn("_until", until).select(
+        KEY, *MERGED_FIELDS, F.explode(held).alias(LOAD_ID), F.lit(None).cast("string").alias(ROW_ID))
+    folder = scratch_folder(history.sparkSession, "states")
+    breeds.parse_current(states).select("load_id", "id", "breed_name", "temperament_list", *breeds.MEASURE_COLUMNS) \
+        .write.mode("errorifexists").parquet(folder)
+    return breeds.flag_quality(history.sparkSession.read.parquet(folder), within=["load_id"])
+
+
+def quarantine_reason_trend(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Quarantined breeds per exclusion reason as of each completed load."""
+    return count_reasons(flagged_as_of_loads(history, completed_load_ids(history, runs)), "load_id")
+
+
+def _accepted_before_and_after(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Breeds accepted as of one of the two latest completed loads, with their
+    name and weight class then: (breed_id, before, after), null where not accepted."""
+    loads = completed_load_ids(history, runs)[-2:]
+    latest, previous = (loads[::-1] + [None, None])[:2]
+    accepted = flagged_as_of_loads(history, loads).where("size(exclusion_reasons) = 0 and id is not null")
+    state = F.struct(F.col("breed_name").alias("name"), breeds.weight_class("weight_metric_max_kg").alias("weight_class"))
+    return accepted.groupBy(F.col("id").alias("breed_id")).agg(
+        F.max(F.when(F.col("load_id") == F.lit(previous), state)).alias("before"),
+        F.max(F.when(F.col("load_id") == F.lit(latest), state)).alias("after"))
+
+
 def gold_dimension_changes(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Breeds that entered or left gold between the two latest completed loads."""
-    latest = latest_completed_load(history, runs)
-    previous = previous_completed_load(history, runs)
-    before = BreedLayers(history.where(F.col(LOAD_ID) <= previous)).gold \
-        .where(F.col("breed_id").isNotNull()) \
-        .select("breed_id", F.col("breed_name").alias("_before_name"), F.lit(True).alias("_before"))
-    after = BreedLayers(history.where(F.col(LOAD_ID) <= latest)).gold \
-        .where(F.col("breed_id").isNotNull()) \
-        .select("breed_id", F.col("breed_name").alias("_after_name"), F.lit(True).alias("_after"))
-    both = after.join(before, "breed_id", "full_outer")
-    only_one = F.col("_before").isNull() != F.col("_after").isNull()
-    return both.where(only_one).select(
-        "breed_id", F.when(F.col("_after"), F.col("_after_name")).otherwise(F.col("_before_name")).alias("breed_name"),
-        F.when(F.col("_after"), F.lit("entered")).otherwise(F.lit("left")).alias("change_type"))
+    return _accepted_before_and_after(history, runs).where("before is null or after is null").select(
+        "breed_id", F.coalesce("after.name", "before.name").alias("breed_name"),
+        F.when(F.col("after").isNotNull(), "entered").otherwise("left").alias("change_type"))
 
 
 def weight_class_transitions(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Accepted breeds whose weight class changed between the two latest
     completed loads, with the class before and after."""
-    latest = latest_completed_load(history, runs)
-    previous = previous_completed_load(history, runs)
-
-    def classes(bound: Column, name: str) -> DataFrame:
-        gold = BreedLayers(history.where(F.col(LOAD_ID) <= bound)).gold.where(F.col("breed_id").isNotNull())
-        return gold.select("breed_id", F.col("breed_name").alias(f"_{name}_name"),
-                           breeds.weight_class("weight_metric_max_kg").alias(f"{name}_class"))
-
-    both = classes(previous, "previous").join(classes(latest, "latest"), "breed_id")
-    return both.where(F.col("previous_class") != F.col("latest_class")).select(
-        "breed_id", F.col("_latest_name").alias("breed_name"), "previous_class", "latest_class")
+    return _accepted_before_and_after(history, runs).where("before.weight_class != after.weight_class").select(
+        "breed_id", F.col("after.name").alias("breed_name"), F.col("before.weight_class").alias("previous_class"),
+        F.col("after.weight_class").alias("latest_class"))
 
 
 def schema_drift_report(history: DataFrame, runs: DataFrame) -> DataFrame:

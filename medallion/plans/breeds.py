@@ -7,6 +7,8 @@ and the weight-class rollup. Every constant the layers depend on is here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from medallion.functions.rules import bucketize, tag_flag_any, tag_flag_rule
@@ -78,6 +80,8 @@ SILVER_COLUMNS = [
     "height_metric_max_cm", "image_url", "load_id", "raw_row_id",
     "good_for_families", "good_for_apartments",
 ]
+# Free texts, by far the widest columns; no rule and no gold relation reads them.
+LONG_TEXTS = ["description", "history"]
 MEASURE_COLUMNS = [
     "life_span_min_years", "life_span_max_years", "life_span_avg_years",
     "weight_metric_min_kg", "weight_metric_max_kg", "weight_metric_avg_kg",
@@ -176,15 +180,16 @@ def quality_rules() -> list[tuple[Column, str]]:
     ]
 
 
-def flag_quality(silver: DataFrame) -> DataFrame:
+def flag_quality(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Silver plus ``exclusion_reasons``: every broken rule, in rule order.
 
+    Names need to be unique ``within`` the given columns, by default in all rows.
     The duplicate-name rank is computed before any other rule filters rows,
     so a name whose smallest id breaks a rule leaves gold altogether.
     """
-    ranked = flag_smaller_key_exists(silver, by="breed_name", key="id", flag="_duplicate_name")
+    ranked = flag_smaller_key_exists(silver, by=[*within, "breed_name"], key="id", flag="_duplicate_name")
     rules = quality_rules() + [(F.col("_duplicate_name"), DUPLICATE_NAME_REASON)]
-    return ranked.select(*SILVER_COLUMNS, quality_reasons(rules).alias("exclusion_reasons"))
+    return ranked.select(*silver.columns, quality_reasons(rules).alias("exclusion_reasons"))
 
 
 def gold_breeds(flagged: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
     publish_view(spark, ns_silver, "silver_breeds", current_state_sql(f"`{ns_bronze}`.`bronze_breeds`", bronze.columns))
 
     # Silver is persisted so the name ranking does not scan the history again.
-    silver = BreedLayers(bronze).silver.persist(StorageLevel.MEMORY_AND_DISK)
+    silver = BreedLayers(bronze).silver.drop(*breeds.LONG_TEXTS).persist(StorageLevel.MEMORY_AND_DISK)
     flagged = breeds.flag_quality(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_table(spark, ns_gold, "gold_breeds", breeds.gold_breeds(flagged))
@@ -124,8 +124,8 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
         publish_table(spark, ns_gold, "gold_weight_class_summary", breeds.gold_weight_class_summary(gold))
 
         published = PublishedLayers(spark, target)
-        # The silver view holds exactly the persisted rows; checks read those.
-        published.__dict__["silver"] = flagged.select(*breeds.SILVER_COLUMNS)
+        # The silver view holds exactly the persisted rows; checks read those, which need no long texts.
+        published.__dict__["silver"] = flagged.drop("exclusion_reasons")
         relations = [(ns_bronze, "bronze_breeds", "view"), (ns_silver, "silver_breeds", "view")] + \
             [(ns_gold, name, "table") for name in LAYER_TABLES]
         sizes = {"silver_breeds": published.silver.count()}

@@ -35,6 +35,11 @@ def shared_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
     return MaterializedLayers.write(breed_layers(spark, data_dir), scratch_folder(spark, "flagged"))
 
 
+def gold_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
+    """Layers for jobs that read gold once: the history is scanned once, for the written current state."""
+    return MaterializedLayers.write(breed_layers(spark, data_dir), scratch_folder(spark, "silver"), flags=False)
+
+
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write a gold relation to the development catalog and read it from there."""
     return spark.table(publish_table(spark, namespace("gold"), name, df))
@@ -53,32 +58,32 @@ def silver_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted breed dimension."""
-    return _stored(spark, "gold_breeds", breed_layers(spark, data_dir).gold)
+    return _stored(spark, "gold_breeds", gold_layers(spark, data_dir).gold)
 
 
 def gold_breeds_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined current breeds with every reason, in rule order."""
-    return breed_layers(spark, data_dir).excluded
+    return gold_layers(spark, data_dir).excluded
 
 
 def gold_breed_temperaments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge of accepted breeds to their traits."""
-    return _stored(spark, "gold_breed_temperaments", breed_layers(spark, data_dir).temperaments)
+    return _stored(spark, "gold_breed_temperaments", gold_layers(spark, data_dir).temperaments)
 
 
 def gold_breed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge of accepted breeds to their canonical groups."""
-    return _stored(spark, "gold_breed_groups", breed_layers(spark, data_dir).groups)
+    return _stored(spark, "gold_breed_groups", gold_layers(spark, data_dir).groups)
 
 
 def gold_breed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide table: breed x group x trait with size class and measures."""
-    return _stored(spark, "gold_breed_attributes", breed_layers(spark, data_dir).attributes)
+    return _stored(spark, "gold_breed_attributes", gold_layers(spark, data_dir).attributes)
 
 
 def gold_weight_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, share and averages per weight class."""
-    return _stored(spark, "gold_weight_class_summary", breed_layers(spark, data_dir).weight_class_summary)
+    return _stored(spark, "gold_weight_class_summary", gold_layers(spark, data_dir).weight_class_summary)
 
 
 # ----------------------------------------------------------------- checks
@@ -166,7 +171,12 @@ def group_trait_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined breeds per exclusion reason."""
-    return _reports.quarantine_reason_counts(breed_layers(spark, data_dir))
+    return _reports.quarantine_reason_counts(gold_layers(spark, data_dir))
+
+
+def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined breeds per exclusion reason as of every completed load."""
+    return _audit.quarantine_reason_trend(_history(spark, data_dir), _runs(spark, data_dir))
 
 
 def duplicate_name_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,20 +58,27 @@ class BreedLayers:
 
 
 class MaterializedLayers(BreedLayers):
-    """Layers whose flagged current state is read from a written table.
+    """Layers whose current state is read from a written table.
 
-    Writing the flagged frame once (one row per breed, far smaller than the
-    history) cuts the lineage, so the many small aggregations that read
-    silver and gold do not each repeat the history collapse.
+    The written rows (one per breed, without the long texts) are far smaller than
+    the history, and the name rule, which compares them with each other, does
+    not scan and shuffle the history again.
     """
 
-    def __init__(self, history: DataFrame, flagged: DataFrame):
+    def __init__(self, history: DataFrame, silver: DataFrame, flagged: DataFrame | None = None):
         super().__init__(history)
-        self.__dict__["flagged"] = flagged
-        self.__dict__["silver"] = flagged.select(*breeds.SILVER_COLUMNS)
+        self.__dict__["silver"] = silver
+        if flagged is not None:
+            self.__dict__["flagged"] = flagged
 
     @classmethod
-    def write(cls, layers: BreedLayers, folder: str) -> "MaterializedLayers":
-        layers.flagged.write.mode("errorifexists").parquet(folder)
+    def write(cls, layers: BreedLayers, folder: str, flags: bool = True) -> "MaterializedLayers":
+        """Write the current state and, for jobs that read it often, its flags as well."""
         spark = layers.history.sparkSession
-        return cls(layers.history, spark.read.parquet(folder))
+        layers.silver.drop(*breeds.LONG_TEXTS).write.mode("errorifexists").parquet(f"{folder}/silver")
+        written = cls(layers.history, spark.read.parquet(f"{folder}/silver"))
+        if not flags:
+            return written
+        written.flagged.write.mode("errorifexists").parquet(f"{folder}/flagged")
+        flagged = spark.read.parquet(f"{folder}/flagged")
+        return cls(layers.history, flagged.drop("exclusion_reasons"), flagged)

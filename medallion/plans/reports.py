@@ -112,10 +112,13 @@ def group_trait_lift(layers: BreedLayers) -> DataFrame:
 
 def quarantine_reason_counts(layers: BreedLayers) -> DataFrame:
     """Quarantined breeds per reason, and those where it is the only reason."""
-    ex = layers.excluded
-    rows = ex.select(F.explode("exclusion_reasons").alias("reason"),
-                     F.size("exclusion_reasons").alias("_n"))
-    return rows.groupBy("reason").agg(
+    return count_reasons(layers.excluded)
+
+
+def count_reasons(excluded: DataFrame, *by: str) -> DataFrame:
+    """Rows per reason, and those with no other reason, for each value of ``by``."""
+    rows = excluded.select(*by, F.explode("exclusion_reasons").alias("reason"), F.size("exclusion_reasons").alias("_n"))
+    return rows.groupBy(*by, "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("num_breeds"),
         F.count_if(F.col("_n") == 1).cast("bigint").alias("only_reason_breeds"))
 

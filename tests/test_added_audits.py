@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from medallion.plans import audit, breeds, jobs
+from medallion.plans import audit, breeds, jobs, reports
 from medallion.plans.layers import BreedLayers
 
 
@@ -61,3 +61,14 @@ def test_gold_dimension_changes_match_two_builds(spark, sf01):
         {(b, before[b], "left") for b in before.keys() - after.keys()}
     got = {tuple(r) for r in audit.gold_dimension_changes(history, runs).collect()}
     assert got == expected
+
+
+def test_quarantine_trend_equals_the_counts_up_to_each_load(spark, sf001, odd):
+    for folder in (sf001, odd):
+        history, runs = jobs._history(spark, folder), jobs._runs(spark, folder)
+        loads = audit.completed_load_ids(history, runs)
+        got = audit.quarantine_reason_trend(history, runs).collect()
+        assert {r.load_id for r in got} <= set(loads)
+        for load in {loads[0], loads[len(loads) // 2], loads[-1]}:
+            expected = reports.quarantine_reason_counts(BreedLayers(history.where(F.col("_load_id") <= load)))
+            assert {tuple(r)[1:] for r in got if r.load_id == load} == {tuple(r) for r in expected.collect()}

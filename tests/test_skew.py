@@ -29,7 +29,7 @@ def test_collapse_with_hot_key(spark):
 
 def test_name_ranking_with_hot_name(spark):
     h = hot_history(spark).select(F.col("_row_id").alias("id"), "name")
-    flagged = flag_smaller_key_exists(h, "name", "id", "dup")
+    flagged = flag_smaller_key_exists(h, ["name"], "id", "dup")
     ranked = duplicate_rank(h, "name", ["id"], "rank")
     a = {r.id: r.dup for r in flagged.collect()}
     b = {r.id: r["rank"] > 1 for r in ranked.collect()}
