@@ -13,15 +13,19 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, functions as F
 
 from medallion.plans import breeds
 from medallion.plans.layers import BreedLayers
 from medallion.plans.reports import latest_verdicts
 
+HASHED_FEATURES = 1024
+
 
 def held_out(breed_id: Column | str = "breed_id") -> Column:
     """Breeds kept out of training: ids ending in 0 or 5."""
@@ -49,13 +53,16 @@ def _with_feature_columns(gold: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return gold.select("*", *extra)
 
 
-def feature_stages(numeric: Sequence[str], min_df: float = 2.0) -> list:
-    """Trait and group indicators plus imputed, scaled measurements."""
+def feature_stages(numeric: Sequence[str]) -> list:
+    """Trait and group indicators plus imputed, scaled measurements.
+
+    Indicators are hashed, so rare traits count too and no vocabulary is gathered.
+    """
     raw = [f"_x_{c}" for c in numeric]
     imputed = [f"_i_{c}" for c in numeric]
     return [
-        CountVectorizer(inputCol="_traits", outputCol="_trait_vec", binary=True, minDF=min_df),
-        CountVectorizer(inputCol="_groups", outputCol="_group_vec", binary=True, minDF=min_df),
+        HashingTF(inputCol="_traits", outputCol="_trait_vec", binary=True, numFeatures=HASHED_FEATURES),
+        HashingTF(inputCol="_groups", outputCol="_group_vec", binary=True, numFeatures=HASHED_FEATURES),
         Imputer(inputCols=raw, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed + [f"_missing_{c}" for c in numeric], outputCol="_num_vec",
                         handleInvalid="keep"),
@@ -64,26 +71,31 @@ def feature_stages(numeric: Sequence[str], min_df: float = 2.0) -> list:
     ]
 
 
-TRAIT_COUNT_FEATURES = ["n_traits", "n_family_traits", "n_apartment_traits", "n_banned_traits"]
-FLAG_MODEL_NUMERIC = breeds.MEASURE_COLUMNS + TRAIT_COUNT_FEATURES
 FLAG_VERDICTS = {"good_for_families": "family_ok", "good_for_apartments": "apartment_ok"}
 
 
 def flag_model(layers: BreedLayers, reviews: DataFrame, flag: str, prob_col: str, pred_col: str,
-               reg_param: float = 0.3, min_df: float = 5.0) -> DataFrame:
+               penalties: Sequence[float] = (0.03, 0.1, 0.3, 1.0, 3.0), folds: int = 5) -> DataFrame:
     """Learn a suitability flag from reviewer verdicts and score every accepted breed.
 
-    Labels are each breed's latest non-null verdict. Both rule flags are
-    left out of the features. Returns (breed_id, probability, prediction).
+    Labels are each breed's latest non-null verdict. Both rule flags are left out
+    of the features; how many traits of the rules' lists a breed has is one. The
+    penalty is chosen by cross-validation on the training rows.
+    Returns (breed_id, probability, prediction).
     """
-    verdict = FLAG_VERDICTS[flag]
-    counted = layers.gold.select("*", *[c.alias(n) for n, c in trait_counts().items()])
-    gold = _with_feature_columns(counted, FLAG_MODEL_NUMERIC)
-    labels = latest_verdicts(reviews).select("breed_id", F.col(verdict).cast("double").alias("label"))
-    train = gold.join(labels, "breed_id").where(F.col("label").isNotNull() & ~held_out("breed_id"))
-    model = Pipeline(stages=feature_stages(FLAG_MODEL_NUMERIC, min_df) + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=200)]).fit(train)
-    scored = model.transform(gold)
+    counts = trait_counts()
+    numeric = [*breeds.MEASURE_COLUMNS, *counts]
+    gold = _with_feature_columns(layers.gold.select("*", *[c.alias(name) for name, c in counts.items()]), numeric)
+    labels = latest_verdicts(reviews).select("breed_id", F.col(FLAG_VERDICTS[flag]).cast("double").alias("label"))
+    train = gold.join(labels, "breed_id").where(F.col("label").isNotNull() & ~held_out("breed_id")) \
+        .withColumn("_fold", F.pmod(F.xxhash64("breed_id"), F.lit(folds)).cast("int"))
+    features = Pipeline(stages=feature_stages(numeric)).fit(train)
+    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200)
+    rows = features.transform(train).select("features", "label", "_fold").persist()
+    model = CrossValidator(estimator=learner, evaluator=BinaryClassificationEvaluator(), numFolds=folds, foldCol="_fold", parallelism=4,
+                           estimatorParamMaps=ParamGridBuilder().addGrid(learner.regParam, list(penalties)).build()).fit(rows)
+    rows.unpersist()
+    scored = model.transform(features.transform(gold))
     p = vector_to_array("probability")[1]
     return scored.select("breed_id", p.alias(prob_col), (p >= 0.5).alias(pred_col))
 
@@ -107,7 +119,7 @@ def weight_imputation_model(layers: BreedLayers, reg_param: float = 0.05) -> Dat
                        & ~held_out("breed_id")) \
         .select("*", F.log("weight_metric_max_kg").alias("label"))
     model = Pipeline(stages=feature_stages(numeric) + [
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param)]).fit(train)
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="l-bfgs")]).fit(train)
     return model, gold
 
 
