@@ -3,8 +3,10 @@
 Passages of the corpus and the benchmark items are compared in a latent space:
 TF-IDF vectors over the benchmark's own words, projected on the leading right
 singular vectors of the corpus's passages, which a randomised SVD finds in a few
-distributed passes. Passages that point the way of an item are candidates. A
-candidate counts if the longest common subsequence covers enough of the item's
+distributed passes. Passages that point the way of an item are candidates, and so
+is every passage that holds enough of an item's words, whatever the latent space
+makes of it: no item that stands word for word in a text is missed. A candidate
+counts if the longest common subsequence covers enough of the item's
 words and the item's answer is there too.
 """
 
@@ -70,6 +72,40 @@ def common_subsequence(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+class Holders(NamedTuple):
+    """The rarer words of every item, and how many of them a passage with enough of its words has.
+
+    A passage with ``enough`` of an item's ``n`` words lacks at most ``n - enough``,
+    so it has at least ``k`` of any ``n - enough + k``. The rarest ones tell most.
+    """
+
+    first: np.ndarray  # by word, where its items begin in ``items``
+    items: np.ndarray
+    least: np.ndarray  # by item
+
+    @classmethod
+    def of(cls, items: list[Item], frequency: np.ndarray, least_common: float) -> Holders:
+        words, owners, least = [], [], []
+        for at, item in enumerate(items):
+            n = len(item.words)
+            enough = max(1, int(np.ceil(least_common * n - 1e-9)))
+            least.append((enough + 1) // 2)
+            rare = item.words[np.lexsort((item.words, frequency[item.words]))][:n - enough + least[-1]]
+            words.append(rare)
+            owners.append(np.full(len(rare), at))
+        words, owners = np.concatenate(words), np.concatenate(owners)
+        first = np.r_[0, np.cumsum(np.bincount(words, minlength=len(frequency)))]
+        return cls(first, owners[np.argsort(words, kind="stable")], np.array(least))
+
+    def among(self, words: np.ndarray, block: np.ndarray, n: int) -> np.ndarray:
+        """Which of the passages that start at the blocks 0 to ``n`` (rows) may hold which items (columns)."""
+        count = self.first[words + 1] - self.first[words]
+        entry = np.arange(count.sum()) + np.repeat(self.first[words] - np.cumsum(count) + count, count)
+        width = len(self.least)
+        hits = np.bincount(np.repeat(block, count) * width + self.items[entry], minlength=(n + PASSAGE) * width).reshape(-1, width)
+        return sum(hits[i:i + n] for i in range(PASSAGE)) >= self.least
+
+
 def _read(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers, their blocks, and each document's first block.
 
@@ -100,8 +136,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
     Returns doc_id, item_id, cosine (of the best passage), common (the share of
     the item's words in the longest common subsequence with the text around
     that passage) and answer (the share of the answer's words there). A document
-    that holds an item several times has one row for it. An item without words, a null or empty text and an empty table
-    match nothing. ``benchmark`` has item_id, text and perhaps answer; it is a
+    that holds an item several times has one row for it. The search misses no
+    passage that holds enough of an item's words; only items that insertions spread
+    over more text than a passage depend on the latent space. An item without words,
+    a null or empty text and an empty table match nothing. ``benchmark`` has item_id, text and perhaps answer; it is a
     stated query set, and ``most_items`` of its rows are searched at a time.
     """
     if "answer" not in benchmark.columns:
@@ -169,9 +207,9 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
     # Words of next to no weight are left out of the vectors; they count again for the subsequence.
     telling = idf >= 0.02 * idf.max()
 
-    def once(words: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def once(words: np.ndarray, block: np.ndarray, which: np.ndarray = telling) -> tuple[np.ndarray, np.ndarray]:
         """Telling words, one occurrence per block, so that a repeated word can't pass for many."""
-        cells = np.unique((block * len(numbers) + words)[telling[words]])
+        cells = np.unique((block * len(numbers) + words)[which[words]])
         return cells % len(numbers), cells // len(numbers)
 
     basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(numbers), dimensions)))[0]
@@ -194,18 +232,31 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
     table = (idf[:, None] * basis).astype(np.float32)
     wanted = np.array([table[np.unique(i.words[telling[i.words]])].sum(axis=0) for i in items], np.float32).reshape(len(items), -1)
     size = np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)
+    holders = Holders.of(items, counts[:, 0], least_common)
+    listed = np.diff(holders.first) > 0
+    stretch = max(PASSAGE, 4_000_000 // len(items))  # passages compared at a time, which bounds the memory
+
+    def candidates(words: np.ndarray, block: np.ndarray, n: int) -> Iterator[tuple[int, int, float]]:
+        """(passage, item, cosine) where the vectors agree or the passage has the words."""
+        passages = _passages(*once(words, block), n, table)
+        words, block = once(words, block, listed)
+        for low in range(0, n, stretch):
+            some = passages[low:low + stretch]
+            products = some @ wanted.T / size
+            cosines = products / np.maximum(np.linalg.norm(some, axis=1, keepdims=True), 1e-9)
+            begin, end = np.searchsorted(block, [low, low + len(some) + PASSAGE])
+            # A passage with the whole item reaches at least the item's own length in its direction.
+            alike = (cosines >= least_cosine) & (products >= least_common * 0.7 * size)
+            for at, which in zip(*np.nonzero(alike | holders.among(words[begin:end], block[begin:end] - low, len(some)))):
+                yield low + at, which, float(cosines[at, which])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             out, done = [], set()
             words, block, first = _read(part)
             if len(words):
-                passages = _passages(*once(words, block), first[-1], table)
-                products = passages @ wanted.T / size
-                cosines = products / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
                 ids = part.column(0).to_pylist()
-                # A passage with the whole item reaches at least the item's own length in its direction.
-                for at, which in zip(*np.nonzero((cosines >= least_cosine) & (products >= least_common * 0.7 * size))):
+                for at, which, cosine in candidates(words, block, first[-1]):
                     item = items[which]
                     doc = np.searchsorted(first, at, side="right") - 1
                     if (doc, which) in done:
@@ -218,7 +269,7 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
                     answer = np.isin(item.answer, near).mean()
                     if common >= least_common and answer >= least_answer:
                         done.add((doc, which))
-                        out.append((ids[doc], item.item_id, float(cosines[at, which]), common, float(answer)))
+                        out.append((ids[doc], item.item_id, cosine, common, float(answer)))
             columns = list(zip(*out)) or [[]] * 5
             yield pa.record_batch([pa.array(columns[0], part.schema.field(0).type), pa.array(columns[1], pa.int64()),
                                    *(pa.array(c, pa.float64()) for c in columns[2:])], names=["doc_id", "item_id", "cosine", "common", "answer"])

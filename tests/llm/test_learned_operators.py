@@ -72,6 +72,17 @@ def test_exact_and_reworded_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(documents.where("false"), benchmark).isEmpty()
 
 
+def test_every_short_item_is_found_beside_many_copies(spark):
+    rng = np.random.default_rng(8)
+    known = np.array(words(rng, 600).split())
+    prose = lambda n: " ".join(known[(len(known) * rng.random(n) ** 2).astype(int)])
+    items = [prose(15) for _ in range(150)]
+    texts = [f"{prose(60)} {item} {prose(60)}" for item in items] + [prose(150) for _ in range(60)] * 30
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontamination.find_leaks(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i) for i in range(150)}
+
+
 def test_common_subsequence_by_table():
     rng = np.random.default_rng(6)
     for _ in range(50):
