@@ -15,7 +15,7 @@ from medallion.llm.packing import pack
 from medallion.llm.quality import learn_ranking, rank_documents
 from medallion.llm.credentials import find_secrets, secret_digest
 from medallion.llm.simhash import near_duplicates
-from medallion.llm.topk import top_inner_products
+from medallion.llm.topk import all_finite, top_inner_products
 from medallion.llm.toxicity import learn_lexicon, score_toxicity
 from medallion.sources.tables import read_table
 
@@ -58,7 +58,8 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, over components in steps of 1/256."""
-    vectors = read_table(spark, folder, "embeddings").select(
+    # Rounding down gives a whole number even for NaN and infinity, so vectors with those are left out before it.
+    vectors = read_table(spark, folder, "embeddings").where(all_finite("embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 

@@ -12,7 +12,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from medallion.llm.common import keep
 
@@ -96,6 +96,11 @@ def _matrix(column: pa.ChunkedArray, n: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
 
 
+def all_finite(vector: str) -> Column:
+    """Whether no component is null, NaN or infinite; null for a null vector."""
+    return F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 200_000,
                        block_rows: int = 20_000) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, exactly.
@@ -111,8 +116,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     shard and one block at a time.
     """
     spark = vectors.sparkSession
-    usable = F.col("vector").isNotNull() & (F.size("vector") > 0) & F.forall(
-        "vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    usable = F.col("vector").isNotNull() & (F.size("vector") > 0) & all_finite("vector")
     rows = keep(vectors.where(usable).select("vec_id", "vector"), "vectors")
     asked = keep(queries.where(usable).select(F.col("vec_id").alias("query_id"), "vector"), "queries")
     shards = max(1, min(rows.count(), max(spark.sparkContext.defaultParallelism * 2, -(-rows.count() // shard_rows))))
