@@ -28,10 +28,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Their content is not text of the page and runs to their end tag.
 RAW = frozenset("script style template noscript textarea title iframe svg math select object canvas".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu fieldset head".split())
-BOILERPLATE_WORDS = frozenset(
+# An article in one of these is a teaser; other boilerplate may turn out to be a wrapper around the article.
+ASIDE_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
+# Whole names of classes, ids and roles. Names that articles use too, like "header" or "alert", are left to the style tree.
+BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner sponsor sponsored promo promotion menu nav navbar navigation sidebar "
-    "footer header masthead cookie cookies consent notice notices alert popup modal comment comments reply replies respond discussion "
-    "disqus share sharing social related recommended breadcrumb breadcrumbs newsletter subscribe signup login widget pagination".split())
+    "footer masthead cookie cookies popup modal comment comments reply replies respond disqus share sharing related breadcrumb "
+    "breadcrumbs newsletter subscribe signup login pagination ad-container ad-slot ad-banner cookie-notice cookie-banner cookie-bar "
+    "cookie-consent site-header site-footer page-footer site-nav main-nav main-menu nav-menu nav-links post-navigation comments-area "
+    "comment-list comment-respond share-buttons social-share social-links related-posts related-articles newsletter-signup".split())
 MAIN_TAGS = frozenset(("article", "main"))
 # An open element of the key ends where one of the values begins.
 CLOSES = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -42,7 +47,9 @@ SCOPES = frozenset("table ul ol dl article section div body".split())
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORD = re.compile(r"[A-Za-z]+")
+
+
+NAMED, ASIDE = -1, -2
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
@@ -50,21 +57,33 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
 
     Character references are decoded and white space is one space. An element
     without text of its own yields a block with its children's tags after a
-    ``>`` in the path, which tells how the node looks.
+    ``>`` in the path, which tells how the node looks. An element whose name
+    declares boilerplate is none if it is or holds the page's main element or
+    its only article.
     """
+    found = list(_marked_blocks(page))
+    wrapped = {out for _, _, _, out in found if out > 0}
+    if len(wrapped) > 1 or any(inside and not out for _, _, inside, out in found):
+        wrapped = set()
+    for path, text, inside, out in found:
+        yield path, text, inside, out != 0 and out not in wrapped
+
+
+def _marked_blocks(page: str | None) -> Iterator[tuple[str, str, bool, int]]:
+    """As ``blocks``, but boilerplate is NAMED or ASIDE, or the number of an article that is named so or stands in it."""
     page = page or ""
     stack: list[list] = []  # tag, style path, in article, boilerplate, child tags
     text: list[str] = []
-    at = 0
+    at = articles = 0
 
-    def flush() -> Iterator[tuple[str, str, bool, bool]]:
+    def flush() -> Iterator[tuple[str, str, bool, int]]:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            top = stack[-1] if stack else ["", "", False, False, []]
+            top = stack[-1] if stack else ["", "", False, 0, []]
             yield top[1], words, top[2], top[3]
 
-    def close(down_to: int) -> Iterator[tuple[str, str, bool, bool]]:
+    def close(down_to: int) -> Iterator[tuple[str, str, bool, int]]:
         while len(stack) > down_to:
             _, path, inside, out, children = stack.pop()
             if children:
@@ -104,12 +123,19 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
         if tag in VOID:
             continue
         names = [next(filter(None, m[1:]), "") for m in MARKS.findall(marks)] if marks else []
-        style = tag + "".join(f".{c}" for c in sorted({c for n in names for c in n.lower().replace("/", "_").split()}))
-        _, path, inside, out, _ = stack[-1] if stack else ("", "", False, False, None)
-        words = {w.lower() for n in names for w in WORD.findall(n)} if names else ()
-        stack.append([tag, f"{path}/{style}", inside or tag in MAIN_TAGS,
-                      out or tag in BOILERPLATE_TAGS or (tag == "header" and not inside)
-                      or (tag != "body" and not BOILERPLATE_WORDS.isdisjoint(words)), []])
+        names = {c for n in names for c in n.lower().replace("/", "_").split()}
+        style = tag + "".join(f".{c}" for c in sorted(names))
+        _, path, inside, out, _ = stack[-1] if stack else ("", "", False, 0, None)
+        if tag in ASIDE_TAGS or (tag == "header" and not inside):
+            out = ASIDE
+        elif tag != "body" and out != ASIDE and (tag in BOILERPLATE_TAGS or any(n.replace("_", "-") in BOILERPLATE_NAMES for n in names)):
+            out = ASIDE if inside else NAMED
+        if tag == "main" and not inside:
+            out = 0
+        elif tag == "article" and not inside and out == NAMED:
+            articles += 1
+            out = articles
+        stack.append([tag, f"{path}/{style}", inside or tag in MAIN_TAGS, out, []])
     text.append(page[at:])
     yield from flush()
     yield from close(0)

@@ -101,7 +101,13 @@ PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body
 
 @pytest.mark.parametrize("page, text", [
     (PAGE, "One & two\nFirst bold text on\nSecond"), (None, ""), ("", ""), ("plain < text", "plain < text"), ("<p>a<!-- b --><p>c", "a\nc"),
-    ("<div class='cookie-notice'>x</div><p>y</p><form><p>z</p></form>", "y"), ("<script>never closed", "")])
+    ("<div class='cookie-notice'>x</div><p>y</p><form><p>z</p></form>", "y"), ("<script>never closed", ""),
+    ("<main class='with-sidebar'><p>a</main>", "a"), ("<div class=no-comments><article><p>a</article></div>", "a"),
+    ("<article><div class=entry-header><h1>a</h1></div><p>b</article>", "a\nb"), ("<div class=sidebar><main><p>a</main></div><p>b", "a"),
+    ("<form><div class=promo><article class=share><p>a<div class=comments>c</div></article></div></form>", "a"),
+    ("<article><p>a</article><div class=related><article><p>b</article></div>", "a"),
+    ("<div><p>a</div><div class=comments><article><p>b</article><article><p>c</article></div>", "a"),
+    ("<div><p>a</div><aside><article><p>b</article></aside>", "a")])
 def test_main_text_of_one_page(page, text):
     assert pages.main_text(page) == text
 
