@@ -141,7 +141,7 @@ def _marked_blocks(page: str | None) -> Iterator[tuple[str, str, bool, int]]:
     yield from close(0)
 
 
-def style_tree(pages: DataFrame, min_pages: int = 20) -> DataFrame:
+def style_tree(pages: DataFrame) -> DataFrame:
     """Importance of every style path of every host: (host, path, importance).
 
     For content, each distinct text of a node has the entropy of its spread over
@@ -149,8 +149,8 @@ def style_tree(pages: DataFrame, min_pages: int = 20) -> DataFrame:
     the mean. For looks, importance is the entropy of the different child lists
     over log(pages), 1 if its host has one page. A branch is as important as the
     most important node in it.
-    A host with fewer than ``min_pages`` pages borrows the importance that the
-    path has over all hosts.
+    A host with a single page, which shows no repetition, borrows the importance
+    that the path has over all hosts.
     """
     schema = "host string, path string, feature bigint, n bigint"
 
@@ -182,13 +182,13 @@ def style_tree(pages: DataFrame, min_pages: int = 20) -> DataFrame:
     overall = importance(features.groupBy("path", "feature").agg(F.sum("n").alias("n"))) \
         .select("path", F.col("importance").alias("_overall"))
     nodes = own.join(overall, "path").select("host", F.split("path", "/").alias("_steps"), F.when(
-        F.col("_pages") < min_pages, F.col("_overall")).otherwise(F.col("importance")).alias("importance"))
+        F.col("_pages") < 2, F.col("_overall")).otherwise(F.col("importance")).alias("importance"))
     branches = F.transform(F.sequence(F.lit(1), F.size("_steps")), lambda n: F.array_join(F.slice("_steps", 1, n), "/"))
     return nodes.select("host", F.explode(branches).alias("path"), "importance") \
         .groupBy("host", "path").agg(F.max("importance").alias("importance"))
 
 
-def extract_main_text(pages: DataFrame, least_importance: float = 0.3, min_pages: int = 20) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
     """The article of every page: its blocks in page order, joined by line feeds.
 
     Needs page_id, url and html; returns them without the html, with ``text``
@@ -202,7 +202,7 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.3, min_pages
     placed = pages.select("page_id", "url", "html", host.alias("_host"))
     # Written first, so that its size is known: while it is small it goes to the pages,
     # and they need not be gathered by host.
-    low = keep(style_tree(placed, min_pages).where(F.col("importance") < least_importance)
+    low = keep(style_tree(placed).where(F.col("importance") < least_importance)
                .groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_cut")), "template-branches")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

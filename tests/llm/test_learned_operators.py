@@ -119,6 +119,13 @@ def test_unnamed_template_branches_are_cut_by_the_style_tree(spark):
     assert got == {i: f"story {i} of its own" for i in range(40)} | {99: ""}
 
 
+def test_small_hosts_have_their_own_template(spark):
+    rows = [(i, f"https://h{i // 3}.test/{i}", f"<div class=q1><p>Offers of shop {i // 3}</p></div><div class=q2><p>story {i} of its own</p></div>")
+            for i in range(60)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i} of its own" for i in range(60)}
+
+
 def test_stages_keep_odd_rows_and_all_columns(spark, sf001):
     rng = np.random.default_rng(7)
     texts = [None, "", words(rng, 80), words(rng, 80), "long " + words(rng, 20_000)]
