@@ -56,14 +56,15 @@ def text_vectors(texts: list[str | None], letters: np.ndarray) -> tuple[np.ndarr
 def language_prototypes(training: DataFrame, per_language: int = 5_000) -> dict[str, np.ndarray]:
     """Prototype vectors from (text, lang); about ``per_language`` texts of each language are used.
 
-    The choice hashes the text itself, so it does not depend on row order. Rows
+    The choice hashes the text itself, so it does not depend on row order, and
+    copies of a text count once, for the choice and for the prototype. Rows
     without a language or a letter teach nothing. The result holds one short
     vector per language.
     """
     known = training.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count()
+    sizes = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     chosen = known.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < F.lit(1_000_000 * per_language)).select("lang", "text")
+        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < F.lit(1_000_000 * per_language)).select("lang", "text").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, sums = _letter_vectors(), {}

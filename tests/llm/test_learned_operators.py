@@ -52,6 +52,13 @@ def test_language_without_letters_is_undetermined(spark):
     assert got[1] == got[2] == ("und", 0.0) and got[3][0] == "en" and got[4][0] == "fr"
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    once = [("the cat and the hat", "en"), ("a dog in the fog", "en"), ("le chat et la souris", "fr")]
+    learn = lambda rows: language.language_prototypes(spark.createDataFrame(rows, "text string, lang string"), per_language=2)
+    want, got = learn(once), learn(once + once[:1] * 500 + once[2:] * 500)
+    assert list(got) == list(want) == ["en", "fr"] and all(np.allclose(got[k], want[k], atol=1e-6) for k in want)
+
+
 def words(rng, n):
     return " ".join("".join(rng.choice(list("abcdefghij"), 5)) for _ in range(n))
 
