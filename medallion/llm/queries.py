@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from medallion.llm.common import fold_of
 from medallion.llm.decontamination import find_leaks
+from medallion.llm.divergence import audit_sources
 from medallion.llm.pages import extract_main_text
 from medallion.llm.language import identify_languages, language_prototypes
 from medallion.llm.lines import dedup_lines
+from medallion.llm.mixing import mix_sources
 from medallion.llm.packing import pack
 from medallion.llm.quality import learn_ranking, rank_documents
 from medallion.llm.credentials import find_secrets, secret_digest
@@ -89,3 +92,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     prototypes = language_prototypes(documents.where(fold_of("doc_id", 5) != 0).select("text", "lang"))
     return _with_fold(identify_languages(documents, prototypes), 5, 0)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix takes of every document; sources weigh 5, 2 and 1 in turn, by name, the unnamed one last."""
+    documents = read_table(spark, folder, "documents")
+    names = sorted((r[0] for r in documents.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    mix = mix_sources(documents, dict(zip(names, cycle((5, 2, 1)))))
+    taken = mix.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return mix.documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that tell each one."""
+    return audit_sources(read_table(spark, folder, "documents"))
