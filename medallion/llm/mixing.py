@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from medallion.llm.common import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKET = 100_000  # documents that are put in order together
+BUCKET = 5_000  # documents that are put in order together
 
 
 def source_targets(sizes: Mapping[Hashable, int], weights: Mapping[Hashable, float], total: float,
