@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from medallion.llm.common import keep
+from medallion.llm.common import keep, slices
 
-BATCH = 16 << 20  # bytes of text sorted at once
+BATCH = 4 << 20  # bytes of text sorted at once
 # ASCII letters in lower case and all bytes of other characters; everything else separates terms.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 0 for b in range(256)], np.uint8)
 
@@ -121,7 +121,7 @@ def audit_sources(documents: DataFrame, least_documents: int = 10, top_terms: in
                                        pa.array(n), pa.array(docs)], names=names)
 
         texts, own, size = [], [], 0
-        for batch in batches:
+        for batch in slices(batches):
             columns = (batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary()).to_pylist())
             for lang, source, text in zip(*columns):
                 texts.append(text)
