@@ -94,17 +94,19 @@ class PublishedLayers(BreedLayers):
         })
 
 
-def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
-                enforce_checks: bool = True) -> DataFrame:
+def layer_build(spark: SparkSession, history_sql: str, target: str = "dev", strict: bool = False) -> DataFrame:
     """Publish bronze and silver as views and gold as tables for ``target``,
     then run all data checks.
 
+    Returns one row per relation with its row count and the status of the run:
+    ``failed`` if a check of severity error failed, else ``passed``; warnings
+    change nothing.
+
     ``history_sql`` reads the raw history; it is only read. The flagged
     frame is persisted once and feeds both the dimension and the
     quarantine; the bridges, wide table and rollup read the written
-    dimension. Raises :class:`DataCheckError` when an error-severity check
-    fails (warnings do not), after everything is published, so the failing
-    rows can be inspected.
+    dimension. Everything is published before the checks run, so failing rows can be
+    inspected. A ``strict`` build that failed then raises :class:`DataCheckError`.
     """
     ns_bronze, ns_silver, ns_gold = (namespace(layer, target) for layer in ("bronze", "silver", "gold"))
     publish_view(spark, ns_bronze, "bronze_breeds", history_sql)
@@ -131,22 +133,23 @@ def layer_build(spark: SparkSession, history_sql: str, target: str = "dev",
         sizes = {"silver_breeds": published.silver.count()}
         counts = [(ns, rel, kind, sizes.get(rel) if rel in sizes else spark.table(f"{ns}.{rel}").count())
                   for ns, rel, kind in relations]
-        summary = spark.createDataFrame(counts, "namespace string, relation string, kind string, row_count bigint")
-        failures = failing_errors(data_check_report(published)) if enforce_checks else []
+        failures = failing_errors(data_check_report(published))
     finally:
         flagged.unpersist()
         silver.unpersist()
-    if failures:
+    if failures and strict:
         raise DataCheckError(failures)
-    return summary
+    status = "failed" if failures else "passed"
+    return spark.createDataFrame([(*c, status) for c in counts],
+                                 "namespace string, relation string, kind string, row_count bigint, run_status string")
 
 
 def daily_refresh(spark: SparkSession, landing: DataFrame, history: RawHistory, log: LoadLog,
-                  enforce_checks: bool = True) -> DataFrame:
+                  strict: bool = False) -> DataFrame:
     """Append pending landed loads, then rebuild and check the prod layers
     over the extended history. If the append fails nothing is rebuilt."""
     append_pending_loads(landing, history, log)
-    return layer_build(spark, history.sql(), target="prod", enforce_checks=enforce_checks)
+    return layer_build(spark, history.sql(), target="prod", strict=strict)
 
 
 # -------------------------------------------------- incremental current state

@@ -28,17 +28,23 @@ def normalized_name(c) -> F.Column:
     return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), r"(?U)^\s+|\s+$", "")
 
 
+def identity_groups(silver: DataFrame) -> DataFrame:
+    """(id, component) of every current breed with an id: ids linked by an equal
+    normalized name or an equal image, transitively, named by the smallest."""
+    silver = silver.where(F.col("id").isNotNull())
+    keys = silver.select("id", F.concat(F.lit("name:"), normalized_name(F.col("breed_name"))).alias("k")) \
+        .unionByName(silver.where(F.col("image_url").isNotNull())
+                     .select("id", F.concat(F.lit("image:"), F.col("image_url")).alias("k")))
+    return connected_components_by_keys(keys, "id", "k")
+
+
 def breed_identity_clusters(layers: BreedLayers) -> DataFrame:
-    """Current ids linked transitively by equal normalized name or equal image.
+    """Current ids that likely describe the same breed.
 
     One row per id in a cluster of two or more: the cluster's smallest id and
     its size.
     """
-    silver = layers.silver.where(F.col("id").isNotNull())
-    keys = silver.select("id", F.concat(F.lit("name:"), normalized_name(F.col("breed_name"))).alias("k")) \
-        .unionByName(silver.where(F.col("image_url").isNotNull())
-                     .select("id", F.concat(F.lit("image:"), F.col("image_url")).alias("k")))
-    comps = connected_components_by_keys(keys, "id", "k")
+    comps = identity_groups(layers.silver)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
         "id", F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint"))

@@ -9,10 +9,14 @@ from medallion.plans import audit as _audit
 from medallion.plans import build as _build
 from medallion.plans import checks as _checks
 from medallion.plans import graphs as _graphs
+from medallion.plans import masters as _masters
 from medallion.plans import models as _models
+from medallion.plans import recovery as _recovery
 from medallion.plans import reports as _reports
+from medallion.plans.breeds import RAW_COLUMNS, RAW_VALUE_COLUMNS
 from medallion.plans.layers import BreedLayers, MaterializedLayers
-from medallion.session import scratch_folder
+from medallion.session import scratch_folder, written
+from medallion.sources import compact as _compact
 from medallion.sources import exports as _exports
 from medallion.sources import landing as _landing
 from medallion.sources.catalog import namespace, publish_table
@@ -40,9 +44,9 @@ def gold_layers(spark: SparkSession, data_dir: str) -> BreedLayers:
     return MaterializedLayers.write(breed_layers(spark, data_dir), scratch_folder(spark, "silver"), flags=False)
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write a gold relation to the development catalog and read it from there."""
-    return spark.table(publish_table(spark, namespace("gold"), name, df))
+def _stored(spark: SparkSession, name: str, df: DataFrame, layer: str = "gold") -> DataFrame:
+    """Write a relation to the development catalog and read it from there."""
+    return spark.table(publish_table(spark, namespace(layer), name, df))
 
 
 # ----------------------------------------------------------------- layers
@@ -86,6 +90,48 @@ def gold_weight_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "gold_weight_class_summary", gold_layers(spark, data_dir).weight_class_summary)
 
 
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct totals for every combination of group, trait and weight class."""
+    return _stored(spark, "dashboard_totals", _reports.dashboard_totals(gold_layers(spark, data_dir)))
+
+
+def breed_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per breed that several ids describe.
+
+    The crosswalk from every id to its master is stored as the silver table
+    ``breed_crosswalk``.
+    """
+    states = written(_masters.breed_states(_history(spark, data_dir)), "breed-states")
+    crosswalk = _stored(spark, "breed_crosswalk", _masters.master_crosswalk(_build.state_to_current(states)), layer="silver")
+    return _masters.breed_master(states, crosswalk)
+
+
+HISTORY_LINEAGE = {"_load_id": "load_id", "_row_id": "row_id"}
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw history with each distinct record once and a list of where it occurs.
+
+    Stored as the bronze table ``compact_history``; fails if that would not give
+    back every raw row.
+    """
+    history = breed_layers(spark, data_dir).bronze.select(*RAW_COLUMNS)
+    compact = _stored(spark, "compact_history", _compact.compact_rows(history, RAW_VALUE_COLUMNS, HISTORY_LINEAGE), layer="bronze")
+    _compact.require_same_rows(_compact.expand_rows(compact, HISTORY_LINEAGE), history)
+    return compact
+
+
+def traits_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits that a breed's texts mention but its own list lacks."""
+    columns = ["id", "breed_name", "temperament_list", "description", "history"]
+    return _recovery.traits_from_text(written(breed_layers(spark, data_dir).silver.select(*columns), "breed-texts"))
+
+
+def measurement_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable measurements from older loads or the imperial texts, where the current one is not."""
+    return _recovery.measurement_repair(_history(spark, data_dir))
+
+
 # ----------------------------------------------------------------- checks
 
 
@@ -411,16 +457,16 @@ def load_snapshot_append(spark: SparkSession, data_dir: str, store_root: str | N
     return _build.append_pending_loads(_landing_files(spark, data_dir), history, log).rows
 
 
-def layer_build(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
-    """Publish bronze and silver views and gold tables for ``target`` and gate
-    on the data checks (raises when an error-severity check fails)."""
-    return _build.layer_build(spark, parquet_sql(table_path(data_dir, "breed_history")), target)
+def layer_build(spark: SparkSession, data_dir: str, target: str = "dev", strict: bool = False) -> DataFrame:
+    """Publish bronze and silver views and gold tables for ``target`` and report
+    whether the data checks passed."""
+    return _build.layer_build(spark, parquet_sql(table_path(data_dir, "breed_history")), target, strict)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None, strict: bool = False) -> DataFrame:
     """Append pending landed loads, then rebuild, publish and check prod."""
     history, log = history_store(spark, data_dir, store_root)
-    return _build.daily_refresh(spark, _landing_files(spark, data_dir), history, log)
+    return _build.daily_refresh(spark, _landing_files(spark, data_dir), history, log, strict)
 
 
 def merge_landed_into_current(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from medallion.operators.analysis import (
 from medallion.operators.analysis import flag_share as share_of_flags
 from medallion.functions.text import NUMBER_PATTERN
 from medallion.operators.history import latest_value_exprs
+from medallion.operators.levels import totals_at_every_level
 from medallion.operators.ranking import rank_within_groups
 from medallion.plans import breeds
 from medallion.plans.breeds import tenths_mean, weight_class
@@ -41,6 +42,21 @@ def trait_frequency(layers: BreedLayers) -> DataFrame:
     return numbered(withpct, [F.col("num_breeds").desc(), F.col("trait").asc()])
 
 
+def dashboard_totals(layers: BreedLayers) -> DataFrame:
+    """Breeds, flagged breeds and averages for every combination of group, trait and
+    weight class, null meaning all values.
+
+    Counts each breed of the wide table once per combination. A breed without a
+    group, a trait or an id has no rows there and does not count.
+    """
+    dim = layers.gold.where(F.col("breed_id").isNotNull()).withColumnRenamed("breed_group", "_label")
+    return totals_at_every_level(
+        dim, {"breed_group": breeds.breed_groups("_label"), "trait": F.col("temperament_list"), "weight_class": F.array(weight_class())},
+        {"num_breeds": F.count("*"), "num_family_breeds": F.count_if("good_for_families"),
+         "num_apartment_breeds": F.count_if("good_for_apartments"),
+         "avg_weight_kg": tenths_mean("weight_metric_avg_kg"), "avg_life_span_years": tenths_mean("life_span_avg_years")})
+
+
 def group_membership_counts(layers: BreedLayers) -> DataFrame:
     """Breeds per canonical group, and how many of them have another group.
 

@@ -103,12 +103,13 @@ def test_exports_round_trip(spark, scratch_dir):
 def test_layer_build_publishes_per_target_and_gates(spark, sf001):
     sql = parquet_sql(f"{sf001}/breed_history.parquet")
     with pytest.raises(build.DataCheckError) as err:
-        build.layer_build(spark, sql, target="dev")
+        build.layer_build(spark, sql, target="dev", strict=True)
     assert "not_null_breed_history_name" in err.value.failures
     assert spark.catalog.tableExists("dog_breeds_gold_dev.gold_breeds")
     assert not spark.catalog.databaseExists("dog_breeds_gold") or \
         not spark.catalog.tableExists("dog_breeds_gold.gold_breeds")
-    summary = build.layer_build(spark, sql, target="dev", enforce_checks=False)
+    summary = build.layer_build(spark, sql, target="dev")
+    assert {r.run_status for r in summary.collect()} == {"failed"}
     kinds = {r.relation: (r.namespace, r.kind, r.row_count) for r in summary.collect()}
     assert kinds["bronze_breeds"][:2] == ("dog_breeds_bronze_dev", "view")
     assert kinds["gold_breeds"][:2] == ("dog_breeds_gold_dev", "table")
@@ -196,6 +197,8 @@ def test_clean_history_passes_the_checks_and_shows_every_column(spark, scratch_d
     later.write.parquet(f"{path}/2")
     summary = build.layer_build(spark, parquet_sql(path), target="dev")
     assert {r.relation: r.row_count for r in summary.collect()}["bronze_breeds"] == 4 and summary.count() == 8
+    # Two breeds share a name, which is only a warning.
+    assert {r.run_status for r in summary.collect()} == {"passed"}
     bronze = spark.table("dog_breeds_bronze_dev.bronze_breeds")
     assert {"perfect_for", "new_key"} <= set(bronze.columns) and bronze.where("new_key = 'y'").count() == 1
 
@@ -211,10 +214,10 @@ def test_empty_csv_export_has_a_header(spark, scratch_dir):
 def test_daily_refresh_appends_then_publishes_prod(spark, sf001, scratch_dir):
     history, log = stores(spark, scratch_dir, sf001)
     files = landing_frame(spark)
-    out = build.daily_refresh(spark, files, history, log, enforce_checks=False)
+    out = build.daily_refresh(spark, files, history, log)
     rows = {r.relation: r for r in out.collect()}
     assert rows["bronze_breeds"].namespace == "dog_breeds_bronze"
     assert rows["bronze_breeds"].row_count == history.read().count()
     assert rows["silver_breeds"].row_count == breeds.silver_breeds(history.read()).count()
-    again = build.daily_refresh(spark, files, history, log, enforce_checks=False)
+    again = build.daily_refresh(spark, files, history, log)
     assert {(r.relation, r.row_count) for r in again.collect()} == {(r.relation, r.row_count) for r in out.collect()}
