@@ -105,13 +105,3 @@ def canonical_tokens(c: Column | str, aliases: Mapping[str, str],
 def _regex_literal(text: str) -> str:
     special = set(r"\.^$|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in text)
-
-
-def contains_any_ci(texts: Sequence[Column], word: str) -> Column:
-    """True when any of the texts contains ``word`` as a substring, ignoring case."""
-    needle = F.lower(F.lit(word))
-    hits = [F.coalesce(F.contains(F.lower(t), needle), F.lit(False)) for t in texts]
-    out = hits[0]
-    for h in hits[1:]:
-        out = out | h
-    return out

@@ -41,12 +41,6 @@ def complete_pairs(x: Column, y: Column) -> Column:
     return x.isNotNull() & y.isNotNull()
 
 
-def melt_one_row(df: DataFrame, columns: Mapping[str, str], name_col: str, value_col: str) -> DataFrame:
-    """Turn a one-row aggregate into rows of (label, value)."""
-    return df.unpivot([], list(columns), name_col, value_col).select(
-        F.col(name_col), F.col(value_col))
-
-
 def profile_exprs(col: str) -> list[Column]:
     """Count, min, max and exact median of a numeric column.
 

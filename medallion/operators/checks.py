@@ -97,14 +97,6 @@ def check_entity_count(wide: DataFrame, wide_key: str, dim: DataFrame,
     return left.select(wide_name, dim_rows.alias(dim_name)).where(F.col(wide_name) != F.col(dim_name))
 
 
-def null_count_report(df: DataFrame, relation: str, cols: Sequence[str]) -> DataFrame:
-    """Failures of ``not_null_<relation>_<col>`` for many columns in one pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return counts.unpivot([], list(cols), "column", "failures").select(
-        F.concat(F.lit(f"not_null_{relation}_"), F.col("column")).alias("check"),
-        F.col("failures").cast("bigint").alias("failures"))
-
-
 def failure_count(check_name: str, violations: DataFrame) -> DataFrame:
     """One report row: the number of violating rows of a check."""
     return violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(

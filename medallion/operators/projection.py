@@ -60,12 +60,6 @@ def flatten_nested(df: DataFrame, sep: str = "__") -> DataFrame:
     return df.select(*cols)
 
 
-def align_to(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Select exactly ``columns`` (name to type), casting and null-filling."""
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-                       for c, t in columns.items()])
-
-
 def stamp_lineage(df: DataFrame, load_id: str, position: Sequence[str] = (),
                   load_col: str = "_load_id", row_col: str = "_row_id") -> DataFrame:
     """Add a load id and a 14-character row id that is stable under retries.

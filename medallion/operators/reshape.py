@@ -23,34 +23,3 @@ def group_bridge(df: DataFrame, keys: Sequence[str], label: str, aliases: Mappin
     """
     bridged = df.select(*keys, F.explode(canonical_tokens(label, aliases, pattern)).alias(out))
     return bridged if keys_unique else bridged.distinct()
-
-
-def denormalize_explode(dim: DataFrame, select_cols: Sequence, arrays: Mapping[str, object]) -> DataFrame:
-    """Wide rows from a dimension by exploding its list columns one after another.
-
-    Gives the same rows as inner-joining the dimension with one bridge per
-    list on the key, without any shuffle. ``arrays`` maps an output column to
-    the array expression to explode. ``select_cols`` may reference the
-    exploded names.
-    """
-    out = dim
-    for name, expr in arrays.items():
-        out = out.withColumn(name, F.explode(expr))
-    return out.select(*select_cols)
-
-
-def denormalize_join(dim: DataFrame, bridges: Sequence[DataFrame], key: str) -> DataFrame:
-    """Wide rows by inner equi-joins of the dimension with each bridge."""
-    out = dim
-    for bridge in bridges:
-        out = out.join(bridge, on=key, how="inner")
-    return out
-
-
-def denormalize(dim: DataFrame, bridges: Sequence[DataFrame], key: str) -> DataFrame:
-    """Wide rows: the dimension inner-joined with each bridge on ``key``.
-
-    When the bridges are lists held by the dimension itself, prefer
-    :func:`denormalize_explode`, which gives the same rows without a shuffle.
-    """
-    return denormalize_join(dim, bridges, key)

@@ -20,9 +20,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, functions as F
 
+from medallion.operators.ranking import rank_within_groups
 from medallion.plans import breeds
 from medallion.plans.layers import BreedLayers
 from medallion.plans.reports import latest_verdicts
+from medallion.session import written
 
 HASHED_FEATURES = 1024
 
@@ -33,17 +35,6 @@ def held_out(breed_id: Column | str = "breed_id") -> Column:
     return F.coalesce(c.rlike("[05]$"), F.lit(False))
 
 
-def trait_counts(tags: Column | str = "temperament_list") -> dict[str, Column]:
-    """How many of the rule vocabularies' traits a breed carries."""
-    t = F.coalesce(F.col(tags) if isinstance(tags, str) else tags, F.array().cast("array<string>"))
-    def hits(words):
-        return F.size(F.array_intersect(t, F.array(*[F.lit(w) for w in words]))).cast("double")
-    return {"n_traits": F.size(t).cast("double"),
-            "n_family_traits": hits(breeds.FAMILY_TRAITS),
-            "n_apartment_traits": hits(breeds.APARTMENT_TRAITS),
-            "n_banned_traits": hits(breeds.APARTMENT_BANNED_TRAITS)}
-
-
 def _with_feature_columns(gold: DataFrame, numeric: Sequence[str]) -> DataFrame:
     extra = [F.coalesce(F.col("temperament_list"), F.array().cast("array<string>")).alias("_traits"),
              F.coalesce(breeds.breed_groups("breed_group"), F.array().cast("array<string>")).alias("_groups")]
@@ -74,30 +65,48 @@ def feature_stages(numeric: Sequence[str]) -> list:
 FLAG_VERDICTS = {"good_for_families": "family_ok", "good_for_apartments": "apartment_ok"}
 
 
+def even_folds(labels: DataFrame, folds: int) -> DataFrame:
+    """Deal (breed_id, label) to folds so that each has its part of both classes."""
+    order = labels.select("breed_id", "label", F.col("label").cast("string").alias("_class"), F.xxhash64("breed_id").alias("_order"))
+    return rank_within_groups(order, "_class", ["_order", "breed_id"]) \
+        .select("breed_id", "label", (F.col("_rank") % folds).cast("int").alias("_fold"))
+
+
 def flag_model(layers: BreedLayers, reviews: DataFrame, flag: str, prob_col: str, pred_col: str,
-               penalties: Sequence[float] = (0.03, 0.1, 0.3, 1.0, 3.0), folds: int = 5) -> DataFrame:
+               penalties: Sequence[float] = (0.002, 0.007, 0.02, 0.07, 0.2), folds: int = 5) -> DataFrame:
     """Learn a suitability flag from reviewer verdicts and score every accepted breed.
 
-    Labels are each breed's latest non-null verdict. Both rule flags are left out
-    of the features; how many traits of the rules' lists a breed has is one. The
-    penalty is chosen by cross-validation on the training rows.
+    Labels are each breed's latest non-null verdict. The features are a breed's
+    traits, groups and measurements; neither the rule flags nor the rules' own
+    trait lists are among them. The penalty is chosen by cross-validation on the
+    training rows, with no more folds than the rarer verdict has rows; with one such
+    row the middle penalty is taken. If all verdicts agree, their share is every
+    breed's probability, and without any verdict it is 0.5.
     Returns (breed_id, probability, prediction).
     """
-    counts = trait_counts()
-    numeric = [*breeds.MEASURE_COLUMNS, *counts]
-    gold = _with_feature_columns(layers.gold.select("*", *[c.alias(name) for name, c in counts.items()]), numeric)
-    labels = latest_verdicts(reviews).select("breed_id", F.col(FLAG_VERDICTS[flag]).cast("double").alias("label"))
-    train = gold.join(labels, "breed_id").where(F.col("label").isNotNull() & ~held_out("breed_id")) \
-        .withColumn("_fold", F.pmod(F.xxhash64("breed_id"), F.lit(folds)).cast("int"))
+    def result(scored: DataFrame, p: Column) -> DataFrame:
+        return scored.select("breed_id", p.alias(prob_col), (p >= 0.5).alias(pred_col))
+
+    numeric = [f"log_{c}" for c in breeds.MEASURE_COLUMNS]
+    logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"log_{c}") for c in breeds.MEASURE_COLUMNS]
+    gold = _with_feature_columns(layers.gold.select("*", *logs), numeric)
+    labels = written(latest_verdicts(reviews).select("breed_id", F.col(FLAG_VERDICTS[flag]).cast("double").alias("label"))
+                     .where(F.col("label").isNotNull() & ~held_out("breed_id")).join(layers.gold.select("breed_id"), "breed_id"), "verdicts")
+    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return result(gold, F.lit(next(iter(sizes), 0.5)))
+    folds = min(folds, *sizes.values())
+    train = gold.join(even_folds(labels, folds), "breed_id")
     features = Pipeline(stages=feature_stages(numeric)).fit(train)
-    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200)
-    rows = features.transform(train).select("features", "label", "_fold").persist()
-    model = CrossValidator(estimator=learner, evaluator=BinaryClassificationEvaluator(), numFolds=folds, foldCol="_fold", parallelism=4,
-                           estimatorParamMaps=ParamGridBuilder().addGrid(learner.regParam, list(penalties)).build()).fit(rows)
-    rows.unpersist()
-    scored = model.transform(features.transform(gold))
-    p = vector_to_array("probability")[1]
-    return scored.select("breed_id", p.alias(prob_col), (p >= 0.5).alias(pred_col))
+    # Indicators are penalised as they are: scaling would favour traits that next to no breed has.
+    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, standardization=False,
+                                 regParam=sorted(penalties)[len(penalties) // 2])
+    rows = written(features.transform(train).select("features", "label", "_fold"), "training-rows")
+    if folds > 1:
+        grid = ParamGridBuilder().addGrid(learner.regParam, list(penalties)).build()
+        learner = CrossValidator(estimator=learner, evaluator=BinaryClassificationEvaluator(), numFolds=folds, foldCol="_fold",
+                                 parallelism=4, estimatorParamMaps=grid)
+    return result(learner.fit(rows).transform(features.transform(gold)), vector_to_array("probability")[1])
 
 
 WEIGHT_FEATURES = ["height_metric_min_cm", "height_metric_max_cm", "life_span_min_years",

@@ -152,3 +152,15 @@ def test_trait_profile_clusters_cover_gold(spark, sf001):
     assert len({r.cluster for r in rows}) <= 4
     sizes = Counter(r.cluster for r in rows)
     assert all(r.cluster_size == sizes[r.cluster] for r in rows)
+
+
+@pytest.mark.parametrize("verdicts,expected", [([], 0.5), ([True] * 3, 1.0), ([False], 0.0), ([True, False, False], None), ([True, True, False, False, True], None)])
+def test_flag_models_need_few_labels(spark, sf001, verdicts, expected):
+    layers = jobs.shared_layers(spark, sf001)
+    ids = [r.breed_id for r in layers.gold.where(~models.held_out("breed_id")).orderBy("breed_id").limit(len(verdicts)).collect()]
+    reviews = spark.createDataFrame([(i, b, v, v) for i, (b, v) in enumerate(zip(ids, verdicts))],
+                                    "review_id long, breed_id string, family_ok boolean, apartment_ok boolean") \
+        .withColumns({"reviewed_at": F.current_timestamp(), "reviewer": F.lit("made up for this test")})
+    rows = models.flag_model(layers, reviews, "good_for_apartments", "p", "predicted").collect()
+    assert len(rows) == layers.gold.count() and all(0 <= r.p <= 1 and r.predicted == (r.p >= 0.5) for r in rows)
+    assert expected is None or {r.p for r in rows} == {expected}
