@@ -9,12 +9,14 @@ length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import tokenizers
@@ -24,30 +26,60 @@ from pyspark.sql import DataFrame, Window, functions as F
 from medallion.llm.common import keep, slices
 
 CACHED_CHUNKS = 700_000
+# Tokenizers with these two steps drop white space and split the rest as PIECE does.
+WORDWISE = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+# Printable ASCII and the Latin letters up to ÿ, where one character is one code point in any normal form.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+class ChunkIds(dict):
+    """Token ids of chunks between white space, as little-endian 32-bit numbers, found when first asked for.
+
+    A chunk is put together from its words, digits and marks, so "word," costs no
+    more once "word" is known. Only chunks with rarer characters go through the
+    whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= CACHED_CHUNKS:
+            self.clear()
+        if not PLAIN.fullmatch(chunk):
+            ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        else:
+            pieces = PIECE.findall(chunk.lower())
+            if pieces == [chunk]:
+                mapped = chunk if chunk.isascii() else self.as_bytes.pre_tokenize_str(chunk)[0][0]
+                ids = array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
+            else:
+                ids = b"".join([self[piece] for piece in pieces])
+        self[chunk] = ids
+        return ids
 
 
-def token_bytes(tokenizer: tokenizers.Tokenizer, texts: list[str], cache: dict[str, bytes]) -> list[bytes]:
-    """Token ids of each text as little-endian 32-bit numbers.
+def token_encoder(tokenizer: tokenizers.Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids as little-endian 32-bit numbers.
 
-    For tokenizers that never let a token cross white space and drop the white
-    space itself: then a text's ids are those of its chunks, one after the
-    other, and a chunk seen before needs no second run.
+    Where white space always ends a token and is dropped, a text's ids are those of
+    its chunks, one after the other. Other tokenizers read whole texts.
     """
-    split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-    new = list({chunk for chunks in split for chunk in chunks if chunk not in cache})
-    if len(cache) + len(new) > CACHED_CHUNKS:
-        cache.clear()
-        new = list({chunk for chunks in split for chunk in chunks})
-    rest = []
-    for chunk in new:
-        # A plain ASCII word is one pre-token and needs no normalizing but its lower case.
-        if chunk.isascii() and chunk.isalpha():
-            cache[chunk] = array("I", [t.id for t in tokenizer.model.tokenize(chunk.lower())]).tobytes()
-        else:
-            rest.append(chunk)
-    for chunk, found in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False)):
-        cache[chunk] = array("I", found.ids).tobytes()
-    return [b"".join(map(cache.__getitem__, chunks)) for chunks in split]
+    steps = json.loads(tokenizer.to_str())
+    if {k: steps[k] for k in WORDWISE} != WORDWISE or steps["post_processor"] or steps["model"]["type"] != "BPE":
+        return lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ids = ChunkIds(tokenizer)
+    ids[""] = b""
+    return lambda texts: [b"".join(map(ids.__getitem__, t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")))
+                          for t in texts]
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
@@ -66,14 +98,15 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, e
         # Kept on the imported library, so that later tasks of a reused worker find it filled.
         shared = vars(tokenizers).setdefault("_chunk_ids", {})
         if tokenizer_file not in shared:
-            shared[tokenizer_file] = (tokenizers.Tokenizer.from_file(tokenizer_file), {})
-            shared[tokenizer_file][0].encode_special_tokens = True
-        tokenizer, cache = shared[tokenizer_file]
+            tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+            tokenizer.encode_special_tokens = True
+            shared[tokenizer_file] = token_encoder(tokenizer)
+        encode = shared[tokenizer_file]
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for part in slices(batches):
             rows = []
             texts = [t or "" for t in part.column(1).to_pylist()]
-            for doc_id, ids in zip(part.column(0).to_pylist(), token_bytes(tokenizer, texts, cache)):
+            for doc_id, ids in zip(part.column(0).to_pylist(), encode(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
