@@ -10,7 +10,7 @@ Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from medallion.llm.common import keep
 
@@ -20,33 +20,44 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # A bare token: a long run that holds a digit, a lower-case and a capital letter.
-BARE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^a-z\s]*[a-z])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_=-]{20,}"
+BARE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "bare")
 
 
-def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, least: int = 0) -> Column:
-    """Every match of ``pattern`` as (start, rank, kind, end, value), in code points.
+def _matches(text: Column, kind: str, pattern: str, value_group: int = 0) -> Column:
+    """Every match of ``pattern`` as (rank of the kind, number, gap before it, size, value), in code points.
 
-    The pieces between matches and the matches alternate, so running sums of
-    their lengths give the offsets. ``value_group`` is the credential itself.
+    ``value_group`` is the credential itself. The pieces between matches and the
+    matches alternate, so running sums of gaps and sizes give the offsets.
     """
-    lengths = F.transform(F.split(text, pattern, -1), F.length)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = [F.transform(matches, F.length).alias("size"), lengths.alias("gap")]
-    parts.append((F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else matches).alias("value"))
-    rank = KINDS.index(kind)
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else whole
+    parts = F.arrays_zip(whole.alias("whole"), value.alias("value"), F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
+    found = F.transform(F.filter(parts, lambda p: p["whole"].isNotNull()), lambda p, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("rank"), i.alias("nth"), p["gap"].alias("gap"), F.length(p["whole"]).alias("size"), p["value"].alias("value")))
+    return F.when(F.size(whole) > 0, found).otherwise(F.array().cast("array<struct<rank:int,nth:int,gap:int,size:int,value:string>>"))
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + item["gap"]
-        end = start + item["size"]
-        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(found)).alias("spans"))
 
-    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
-    items = F.filter(F.arrays_zip(*parts), lambda i: i["size"].isNotNull())
-    spans = F.aggregate(items, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda s: s["spans"])
-    spans = F.when(F.size(matches) > 0, spans).otherwise(nothing)
-    return F.filter(spans, lambda s: F.length(s["value"]) >= least) if least else spans
+def _spans(matched: DataFrame) -> DataFrame:
+    """A row per span: start, rank, end and value; bare tokens that touch another span are left out.
+
+    Works on rows per match, sorted within their document, so the time grows with
+    the number of matches.
+    """
+    here = Window.partitionBy("doc_id")
+    end = F.sum(F.col("_m.gap") + F.col("_m.size")).over(Window.partitionBy("doc_id", "_m.rank").orderBy("_m.nth")).cast("int")
+    value, bare = F.col("value"), F.col("rank") == KINDS.index("bare")
+    long_enough = (F.col("rank") != KINDS.index("assign")) | (F.length(value) >= 6)
+    mixed = ~bare | (value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]"))
+    placed = matched.select("doc_id", "_repository", "_owner", F.explode("_matches").alias("_m")).repartition("doc_id") \
+        .withColumn("end", end).select("doc_id", "_repository", "_owner", (F.col("end") - F.col("_m.size")).alias("start"), "_m.rank", "end", "_m.value") \
+        .where(long_enough & mixed)
+    so_far = lambda *order: here.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(~bare, F.col("end"))).over(so_far("start", "rank"))
+    ahead = F.min(F.when(~bare, F.col("start"))).over(so_far(F.desc("start"), F.desc("rank")))
+    touches = (F.coalesce(reached, F.lit(0)) > F.col("start")) | F.coalesce(ahead < F.col("end"), F.lit(False))
+    return placed.withColumn("_touches", touches).where(~bare | ~F.col("_touches")) \
+        .select("doc_id", "_repository", "_owner", F.struct("start", "rank", "end", "value").alias("span"))
 
 
 def _render(spans: Column) -> Column:
@@ -76,31 +87,25 @@ def find_secrets(documents: DataFrame, repository: str, owner: str, text: str =
     so a value that a third of the corpus repeats stays cheap.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    base = F.concat(_spans(body, ASSIGN, "assign", value_group=2, least=6), _spans(body, ACCESS, "access"),
-                    _spans(body, HEX, "hex"))
-    found = documents.select("doc_id", F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("_repository"),
-                             F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"),
-                             base.alias("base"), _spans(body, BARE, "bare").alias("_bare"))
-    apart = F.filter("_bare", lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
-    found = keep(found.select("doc_id", "_repository", "_owner", "base", apart.alias("_bare")), "secret-candidates")
-
-    each = found.where((F.size("base") > 0) | (F.size("_bare") > 0)) \
-        .select("doc_id", "_repository", "_owner", F.explode(F.concat("base", "_bare")).alias("span")) \
-        .withColumn("_hash", F.sha2(F.col("span.value"), 256))
+    matches = F.concat(_matches(body, "assign", ASSIGN, value_group=2), _matches(body, "access", ACCESS),
+                       _matches(body, "hex", HEX), _matches(body, "bare", BARE))
+    matched = keep(documents.select("doc_id", F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("_repository"),
+                                    F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("_owner"), matches.alias("_matches")),
+                   "secret-candidates")
+    each = keep(_spans(matched.where(F.size("_matches") > 0)).withColumn("_hash", F.sha2(F.col("span.value"), 256)), "secret-spans")
     # Distinct owners: one row per (value, owner) first, then one per value.
     owned = each.groupBy("_hash", "_repository", "_owner").agg(F.lit(1).alias("_one")) \
         .groupBy("_hash", "_owner").agg(F.count("*").alias("_repositories")) \
         .groupBy("_hash").agg(F.count("*").alias("_owners"), F.sum("_repositories").alias("_repositories"))
-    classed = each.join(owned, "_hash").withColumn("_live", F.col("_owners") < example_owners)
-    kept = (F.col("span.rank") < KINDS.index("bare")) | F.col("_live")
+    classed = each.join(owned, "_hash").withColumn("_live", F.col("_owners") < example_owners) \
+        .withColumn("_base", F.col("span.rank") < KINDS.index("bare")).where("_base or _live")
     per_document = classed.groupBy("doc_id").agg(
-        F.collect_list(F.when((F.col("span.rank") == KINDS.index("bare")) & F.col("_live"), F.col("span"))).alias("added"),
-        F.count_if(kept & F.col("_live")).alias("n_live"), F.count_if(kept & ~F.col("_live")).alias("n_example"),
-        F.max(F.when(kept, F.col("_repositories"))).alias("max_repositories"))
-    zero = F.lit(0).cast("bigint")
-    return found.select("doc_id", "base").join(per_document, "doc_id", "left").select(
-        "doc_id", "base", F.coalesce("added", F.filter("base", lambda s: F.lit(False))).alias("added"),
-        *[F.coalesce(c, zero).alias(c) for c in ("n_live", "n_example", "max_repositories")])
+        F.collect_list(F.when(F.col("_base"), F.col("span"))).alias("base"), F.collect_list(F.when(~F.col("_base"), F.col("span"))).alias("added"),
+        F.count_if("_live").alias("n_live"), F.count_if(~F.col("_live")).alias("n_example"), F.max("_repositories").alias("max_repositories"))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
+    return matched.select("doc_id").join(per_document, "doc_id", "left").select(
+        "doc_id", F.coalesce("base", none).alias("base"), F.coalesce("added", none).alias("added"),
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("n_live", "n_example", "max_repositories")])
 
 
 def secret_digest(found: DataFrame) -> DataFrame:
