@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -23,13 +24,16 @@ from medallion.llm.common import keep, slices
 
 # Elements that stay inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is not text of the page and runs to their end tag.
-RAW = frozenset("script style template noscript textarea title iframe svg math select object canvas".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu fieldset head".split())
-# An article in one of these is a teaser; other boilerplate may turn out to be a wrapper around the article.
-ASIDE_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
+RAW = frozenset("script style template noscript textarea title iframe svg select object canvas annotation annotation-xml".split())
+# Elements that never hold the article; one in them is a teaser.
+ASIDE_TAGS = frozenset("nav footer aside button dialog menu head".split())
+# These do at times: many servers put the whole page into one form.
+FORM_TAGS = frozenset(("form", "fieldset"))
 # Whole names of classes, ids and roles. Names that articles use too, like "header" or "alert", are left to the style tree.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner sponsor sponsored promo promotion menu nav navbar navigation sidebar "
@@ -37,6 +41,12 @@ BOILERPLATE_NAMES = frozenset(
     "breadcrumbs newsletter subscribe signup login pagination ad-container ad-slot ad-banner cookie-notice cookie-banner cookie-bar "
     "cookie-consent site-header site-footer page-footer site-nav main-nav main-menu nav-menu nav-links post-navigation comments-area "
     "comment-list comment-respond share-buttons social-share social-links related-posts related-articles newsletter-signup".split())
+# In an article these name content as well, such as the dishes of a restaurant.
+ARTICLE_NAMES = frozenset("menu banner promotion login navigation".split())
+COMMENTS = frozenset("comment comments commentlist".split())
+# Classes of these tell pages apart (a post's number, its topics), not parts of a page.
+PER_PAGE_TAGS = frozenset("html body main article".split())
+NUMBERED = re.compile(r"[-_][0-9]|[0-9]{3}")  # in names made for one item, such as "postid-17"
 MAIN_TAGS = frozenset(("article", "main"))
 # An open element of the key ends where one of the values begins.
 CLOSES = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -49,45 +59,69 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-NAMED, ASIDE = -1, -2
+def is_boilerplate(names: set[str], inside: bool) -> bool:
+    """Whether classes, ids or roles declare boilerplate; ``inside`` an article fewer names do, but any for comments."""
+    if not inside:
+        return not names.isdisjoint(BOILERPLATE_NAMES)
+    return any(n in BOILERPLATE_NAMES and n not in ARTICLE_NAMES or
+               not COMMENTS.isdisjoint(parts := n.split("-")) and parts[0] not in ("no", "has", "with", "without") for n in names)
+
+
+class Block(NamedTuple):
+    """A piece of text, or with a ``>`` after its path the child tags of an element without text of its own."""
+
+    path: str
+    text: str
+    inside: bool  # the article
+    aside: bool  # certainly boilerplate
+    doubtful: tuple[int, ...]  # numbers of the elements around it that may be boilerplate
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
-    """Text blocks in page order as (style path, text, inside the article, declared boilerplate).
+    """Text blocks in page order as (style path, text, inside the article, boilerplate).
 
     Character references are decoded and white space is one space. An element
     without text of its own yields a block with its children's tags after a
-    ``>`` in the path, which tells how the node looks. An element whose name
-    declares boilerplate is none if it is or holds the page's main element or
-    its only article.
+    ``>`` in the path, which tells how the node looks. A form, or an element whose
+    name declares boilerplate, is none if it is or holds the page's only article. Nor is
+    a form with more than half of the page's text, or the largest such element if
+    there is no other text.
     """
-    found = list(_marked_blocks(page))
-    wrapped = {out for _, _, _, out in found if out > 0}
-    if len(wrapped) > 1 or any(inside and not out for _, _, inside, out in found):
-        wrapped = set()
-    for path, text, inside, out in found:
-        yield path, text, inside, out != 0 and out not in wrapped
+    articles: list[tuple[int, ...]] = []
+    forms: set[int] = set()
+    found = list(_marked_blocks(page, articles, forms))
+    kept: set[int] = set()
+    if len(articles) == 1 and not any(b.inside and not b.aside and not b.doubtful for b in found):
+        kept.update(articles[0])
+    sizes: Counter = Counter()
+    for b in found:
+        if not b.aside and not b.path.endswith(">"):
+            sizes.update(dict.fromkeys((0, *b.doubtful), len(b.text)))
+    kept.update(n for n in forms if 2 * sizes[n] > sizes[0])
+    if sizes[0] and all(b.aside or b.path.endswith(">") or not kept.issuperset(b.doubtful) for b in found):
+        kept.update(max((b.doubtful for b in found if not b.aside and not b.path.endswith(">")), key=lambda d: sizes[d[0]]))
+    for b in found:
+        yield b.path, b.text, b.inside, b.aside or not kept.issuperset(b.doubtful)
 
 
-def _marked_blocks(page: str | None) -> Iterator[tuple[str, str, bool, int]]:
-    """As ``blocks``, but boilerplate is NAMED or ASIDE, or the number of an article that is named so or stands in it."""
+def _marked_blocks(page: str | None, articles: list[tuple[int, ...]], forms: set[int]) -> Iterator[Block]:
+    """The blocks of a page. Notes the doubtful elements around and at each article, and which of them are forms."""
     page = page or ""
-    stack: list[list] = []  # tag, style path, in article, boilerplate, child tags
+    stack: list[tuple] = []  # tag, style path, in article, aside, doubtful, child tags
     text: list[str] = []
-    at = articles = 0
+    at = doubts = 0
 
-    def flush() -> Iterator[tuple[str, str, bool, int]]:
+    def flush() -> Iterator[Block]:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            top = stack[-1] if stack else ["", "", False, 0, []]
-            yield top[1], words, top[2], top[3]
+            yield Block(stack[-1][1], words, *stack[-1][2:5]) if stack else Block("", words, False, False, ())
 
-    def close(down_to: int) -> Iterator[tuple[str, str, bool, int]]:
+    def close(down_to: int) -> Iterator[Block]:
         while len(stack) > down_to:
-            _, path, inside, out, children = stack.pop()
+            _, path, inside, aside, doubtful, children = stack.pop()
             if children:
-                yield f"{path}>", " ".join(children), inside, out
+                yield Block(f"{path}>", " ".join(children), inside, aside, doubtful)
 
     while found := TAG.search(page, at):
         text.append(page[at:found.start()])
@@ -119,23 +153,32 @@ def _marked_blocks(page: str | None) -> Iterator[tuple[str, str, bool, int]]:
             if stack[depth][0] in SCOPES:
                 break
         if stack:
-            stack[-1][4].append(tag)
+            stack[-1][5].append(tag)
         if tag in VOID:
             continue
-        names = [next(filter(None, m[1:]), "") for m in MARKS.findall(marks)] if marks else []
-        names = {c for n in names for c in n.lower().replace("/", "_").split()}
-        style = tag + "".join(f".{c}" for c in sorted(names))
-        _, path, inside, out, _ = stack[-1] if stack else ("", "", False, 0, None)
+        classes, names = set(), set()
+        for kind, *values in MARKS.findall(marks) if marks else ():
+            own = next(filter(None, values), "").lower().replace("/", "_").split()
+            names.update(n.replace("_", "-") for n in own)
+            if kind.lower() != "id" and tag not in PER_PAGE_TAGS:
+                classes.update(c for c in own if not NUMBERED.search(c))
+        style = tag + "".join(f".{c}" for c in sorted(classes))
+        _, path, inside, aside, doubtful, _ = stack[-1] if stack else ("", "", False, False, (), None)
         if tag in ASIDE_TAGS or (tag == "header" and not inside):
-            out = ASIDE
-        elif tag != "body" and out != ASIDE and (tag in BOILERPLATE_TAGS or any(n.replace("_", "-") in BOILERPLATE_NAMES for n in names)):
-            out = ASIDE if inside else NAMED
+            aside = True
+        elif tag not in ("html", "body") and (tag in FORM_TAGS or names and is_boilerplate(names, inside)):
+            if inside:
+                aside = True
+            else:
+                doubts += 1
+                doubtful += (doubts,)
+                if tag in FORM_TAGS:
+                    forms.add(doubts)
         if tag == "main" and not inside:
-            out = 0
-        elif tag == "article" and not inside and out == NAMED:
-            articles += 1
-            out = articles
-        stack.append([tag, f"{path}/{style}", inside or tag in MAIN_TAGS, out, []])
+            aside, doubtful = False, ()
+        elif tag == "article" and not inside and not aside and doubtful:
+            articles.append(doubtful)
+        stack.append((tag, f"{path}/{style}", inside or tag in MAIN_TAGS, aside, doubtful, []))
     text.append(page[at:])
     yield from flush()
     yield from close(0)

@@ -119,6 +119,27 @@ def test_main_text_of_one_page(page, text):
     assert pages.main_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<body><form action=x><div class=nav>Menu</div><p>The whole body is a form.</p><p>More.</p></form></body>", "The whole body is a form.\nMore."),
+    ("<body><p>A text that is longer than the form.</p><form>Your name <input></form></body>", "A text that is longer than the form."),
+    ("<html class='nav'><body class=menu><p>Body text</p></body></html>", "Body text"),
+    ("<body><nav>Top</nav><div class='promo'><p>The only text here</p></div></body>", "The only text here"),
+    ("<body><div class='comments'><p>First of two long texts</p></div><div class=ad>Buy</div></body>", "First of two long texts"),
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>.</p></article>", "Let x=2."),
+    ("<article><p>Story</p><div class='user-comments'><p>I disagree</p></div><div class='text no-comments'>End</div></article>", "Story\nEnd"),
+    ("<article><h1>Dinner</h1><ul class='menu'><li>Soup<li>Fish</ul></article>", "Dinner\nSoup\nFish"),
+])
+def test_main_text_of_pages_with_unusual_markup(page, text):
+    assert pages.main_text(page) == text
+
+
+def test_the_template_goes_although_every_page_has_a_class_and_an_id_of_its_own(spark):
+    rows = [(i, "https://h.test/a", f"<body class='single postid-{i}'><div class=top><p>Read our latest offers</p></div>"
+             f"<div id='story-of-{'abcdefghij'[i % 10] * (1 + i // 10)}' class='text item-{i}'><p>story {i} of its own</p></div></body>") for i in range(40)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i} of its own" for i in range(40)}
+
+
 def test_unnamed_template_branches_are_cut_by_the_style_tree(spark):
     rows = [(i, "https://h.test/a" if i else None, f"<body><div class=q1><p>Read our latest offers</p></div><div class=q2><p>story {i} of its own</p></div>")
             for i in range(40)] + [(99, "https://h.test/b", None)]
