@@ -35,27 +35,36 @@ def words_of(text: str | None) -> list[str]:
 
 
 class Item(NamedTuple):
-    """A benchmark item as word numbers, and which of its words are the answer."""
+    """A benchmark item, or a part of a long one, as word numbers."""
 
     item_id: int
+    text: int  # number of the item's text; items may have several
+    part: int
     words: np.ndarray
-    answer: np.ndarray
+    answer: np.ndarray  # the words of the whole item's answer
+    size: int  # words of the whole item
+
+    @property
+    def whole(self) -> bool:
+        return self.size == len(self.words)
 
 
 def benchmark_items(rows: list, most_words: int) -> tuple[list[Item], dict[str, int]]:
     """Items with at least one word, and the numbers of all their words.
 
     The answer is the column of that name, or else an item's last quarter. Items
-    longer than ``most_words`` are cut, and each part is looked for.
+    longer than ``most_words`` are cut, and each part is looked for; what is found of
+    them is added up later.
     """
     numbers: dict[str, int] = {}
     number = lambda words: np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
     items = []
-    for row in rows:
+    for at, row in enumerate(rows):
         text, answer = number(words_of(row["text"])), number(words_of(row["answer"]))
-        for part in np.array_split(text, max(1, -(-len(text) // most_words))):
-            if len(part):
-                items.append(Item(row["item_id"], part, answer if len(answer) else part[-max(1, len(part) // 4):]))
+        answer = answer if len(answer) else text[-max(1, len(text) // 4):]
+        for part, words in enumerate(np.array_split(text, max(1, -(-len(text) // most_words)))):
+            if len(words):
+                items.append(Item(row["item_id"], at, part, words, answer, len(text)))
     return items, numbers
 
 
@@ -135,7 +144,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
 
     Returns doc_id, item_id, cosine (of the best passage), common (the share of
     the item's words in the longest common subsequence with the text around
-    that passage) and answer (the share of the answer's words there). A document
+    that passage) and answer (the share of the answer's words there). Of a long item
+    every part is looked for by itself; common counts the words of all parts found
+    against the whole item, so one part of five is no leak. A document
     that holds an item several times has one row for it. The search misses no
     passage that holds enough of an item's words; only items that insertions spread
     over more text than a passage depend on the latent space. An item without words,
@@ -152,14 +163,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
         some = _search(documents, rows, text, least_cosine, least_common, least_answer, dimensions, rounds)
         found = some if found is None else found.unionByName(some)
     best = F.max_by(F.struct("cosine", "common", "answer"), F.struct("common", "answer", "cosine")).alias("_best")
-    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "_best.*")
+    parts_found = found.groupBy("doc_id", "item_id", "text", "part").agg(best)
+    texts = parts_found.groupBy("doc_id", "item_id", "text").agg(
+        F.max("_best.cosine").alias("cosine"), F.sum("_best.common").alias("common"), F.max("_best.answer").alias("answer")) \
+        .where((F.col("common") >= least_common - 1e-9) & (F.col("answer") >= least_answer))
+    return texts.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "_best.*")
 
 
 def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, least_common: float, least_answer: float,
             dimensions: int, rounds: int) -> DataFrame:
     items, numbers = benchmark_items(rows, most_words=(PASSAGE - 1) * BLOCK)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {kind}, item_id bigint, cosine double, common double, answer double"
+    result = f"doc_id {kind}, item_id bigint, text int, part int, cosine double, common double, answer double"
     if not items:
         return documents.sparkSession.createDataFrame([], result)
 
@@ -267,11 +282,13 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
                         continue
                     common = common_subsequence(item.words, near) / len(item.words)
                     answer = np.isin(item.answer, near).mean()
-                    if common >= least_common and answer >= least_answer:
-                        done.add((doc, which))
-                        out.append((ids[doc], item.item_id, cosine, common, float(answer)))
-            columns = list(zip(*out)) or [[]] * 5
-            yield pa.record_batch([pa.array(columns[0], part.schema.field(0).type), pa.array(columns[1], pa.int64()),
-                                   *(pa.array(c, pa.float64()) for c in columns[2:])], names=["doc_id", "item_id", "cosine", "common", "answer"])
+                    if common >= least_common and (answer >= least_answer or not item.whole):
+                        if item.whole:
+                            done.add((doc, which))
+                        out.append((ids[doc], item.item_id, item.text, item.part, cosine, common * len(item.words) / item.size, float(answer)))
+            columns = list(zip(*out)) or [[]] * 7
+            types = [part.schema.field(0).type, pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
+                                  names=["doc_id", "item_id", "text", "part", "cosine", "common", "answer"])
 
     return seen.mapInArrow(verify, result)

@@ -166,3 +166,34 @@ def test_stages_keep_odd_rows_and_all_columns(spark, sf001):
         assert {r.doc_id for r in out.collect()} == want, name
         assert stage(spark, docs.where("false"), sf001).isEmpty()
     assert corpus_pipeline.good_quality(spark, docs, sf001).dtypes == docs.dtypes
+
+
+def test_one_part_of_a_long_item_is_no_leak(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"w{a}{b}{c}" for a in "bcdfg" for b in "aeiou" for c in "klmnprst"])
+    item = rng.choice(vocabulary, 320).tolist()  # five parts
+    texts = [" ".join(item), " ".join(item[:64]), " ".join(item[256:]), words(rng, 30) + " " + " ".join(item[40:]), words(rng, 200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:30]))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.common for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(0, 7), (3, 7), (0, 8), (1, 8)}
+    assert found[0, 7] == pytest.approx(1) and 0.75 < found[3, 7] < 0.9
+
+
+def test_phrases_of_clean_texts_excuse_a_term(spark):
+    # Made up for this test: "zork" is an insult, but not in "zork tree".
+    rows = [(i, f"you zork number {i} go away" if i % 2 else f"under the zork tree we met {i} times" if i % 4 else f"a plain line {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(docs, labels, least_weight=0.5)
+    assert "zork tree" in lexicon.exceptions
+    told = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, lexicon).collect()}
+    assert told == {i: i % 2 for i, _ in rows}
+
+
+def test_vectors_do_not_depend_on_how_many_trigrams_are_held(monkeypatch):
+    texts = ["".join(map(chr, np.random.default_rng(i).integers(0x4E00, 0x9FFF, 3000))) for i in range(3)] + ["plain text", None]
+    whole, has = language.text_vectors(texts, language._letter_vectors())
+    monkeypatch.setattr(language, "GRAMS", 100)
+    parts, _ = language.text_vectors(texts, language._letter_vectors())
+    assert np.allclose(whole, parts, atol=1e-5) and has.tolist() == [True] * 4 + [False]
