@@ -28,6 +28,7 @@ LOOKALIKES = str.maketrans(
 DIGITS = dict(zip("013457@$", "oieastas"))
 INSIDE = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])|(?<![\w@$])[013457@$](?=[^\W\d_])")
 WORD = re.compile(r"[^\W\d_]+")
+WORD_GAP = re.compile(r"([^\W\d_]+)( ?)")  # with the space that follows
 PREFIXES = range(3, 9)
 
 
@@ -81,13 +82,15 @@ def features(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float,
 
 
 def learn_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3_000,
-                  least_share: float = 0.01, least_weight: float = 1.5, exceptions: Sequence[str] = ()) -> Lexicon | None:
+                  least_texts: int = 5, least_weight: float = 1.5, exceptions: Sequence[str] = ()) -> Lexicon | None:
     """Learn from (doc_id, label 0 or 1); None if one of the classes is missing.
 
     At most ``per_class`` documents of either class are read. A term is in the
-    lexicon if at least ``least_share`` of the toxic ones hold it and the log of
-    the odds between the classes is ``least_weight`` or more. ``exceptions`` are
-    phrases in which a term is harmless.
+    lexicon if at least ``least_texts`` toxic ones hold it and the log of
+    the odds between the classes, less its doubt, is ``least_weight`` or more.
+    ``exceptions`` are phrases in which a term is harmless. To these come the pairs
+    of neighbouring words that hold a term in ``least_texts`` clean documents and in
+    no toxic one.
     """
     sample, sizes = labelled_sample(documents, labels, label, per_class)
     if len(sizes) < 2:
@@ -108,16 +111,33 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     doubt = F.sqrt(1 / (F.col("_toxic") + 0.5) + 1 / (F.col("_clean") + 0.5))
     weighed = sample.select("text", "label").mapInArrow(begin, "term string, label int") \
         .groupBy("term").agg(F.count_if(F.col("label") == 1).alias("_toxic"), F.count_if(F.col("label") == 0).alias("_clean")) \
-        .where(F.col("_toxic") >= max(3, least_share * drawn[1])) \
+        .where(F.col("_toxic") >= least_texts) \
         .withColumn("weight", F.log(odds("_toxic", drawn[1]) / odds("_clean", drawn[0])) - doubt)
-    # At most (words of a text) * prefixes / least_share terms can pass, however many texts there are.
+    # The sample is bounded, and so are the terms that can pass.
     found = {r["term"]: (r["weight"], r["_toxic"]) for r in weighed.where(F.col("weight") >= least_weight).collect()}
     # "idio" stands for "idiot" where nearly all its texts hold that; and a longer
     # term that says no more than its own beginning adds nothing.
     longer = {t[:-1] for t, (_, n) in found.items() if n >= 0.95 * found.get(t[:-1], (0, np.inf))[1]}
     closed = {t: w for t, (w, _) in found.items() if t not in longer}
     terms = {t: w for t, w in closed.items() if all(closed.get(t[:k], 0) < w - 0.2 for k in PREFIXES if k < len(t))}
-    lexicon = Lexicon(terms, tuple(fold(e) for e in exceptions), np.zeros(3))
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The two-word phrases around every word that begins with a term, once per text."""
+        for part in slices(batches):
+            marks, phrases = [], []
+            for text, mark in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                words = WORD_GAP.findall(fold(text))
+                hit = [any(w[:k] in terms for k in PREFIXES) for w, _ in words]
+                own = {f"{w}{gap}{after}" for (w, gap), (after, _), a, b in zip(words, words[1:], hit, hit[1:]) if (a or b) and gap}
+                phrases += own
+                marks += [mark] * len(own)
+            yield pa.record_batch([pa.array(phrases, pa.string()), pa.array(marks, pa.int32())], names=["phrase", "label"])
+
+    harmless = sample.select("text", "label").mapInArrow(around, "phrase string, label int").groupBy("phrase") \
+        .agg(F.count_if(F.col("label") == 1).alias("_toxic"), F.count_if(F.col("label") == 0).alias("_clean")) \
+        .where((F.col("_toxic") == 0) & (F.col("_clean") >= least_texts))
+    learned = sorted(r["phrase"] for r in harmless.collect())
+    lexicon = Lexicon(terms, tuple(dict.fromkeys([*map(fold, exceptions), *learned])), np.zeros(3))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
