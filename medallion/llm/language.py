@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from medallion.llm.common import slices
 
 DIMENSIONS = 512
+GRAMS = 16_384  # trigram vectors held at a time
 LETTERS = 4096  # letter vectors; letters of rare scripts may share one
 
 
@@ -45,10 +46,13 @@ def text_vectors(texts: list[str | None], letters: np.ndarray) -> tuple[np.ndarr
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     if grams:
         distinct, column = np.unique(np.concatenate(grams), return_inverse=True)
-        table = np.zeros((len(texts), len(distinct)), np.float32)
-        table[np.concatenate(owners), column] = np.concatenate(counts)
-        bound = turned[0][distinct // LETTERS**2] * turned[1][distinct // LETTERS % LETTERS] * turned[2][distinct % LETTERS]
-        out = table @ bound.astype(np.float32)
+        owner, count = np.concatenate(owners), np.concatenate(counts)
+        for at in range(0, len(distinct), GRAMS):  # bounds the memory where nearly every trigram is new
+            some, own = distinct[at:at + GRAMS], (column >= at) & (column < at + GRAMS)
+            table = np.zeros((len(texts), len(some)), np.float32)
+            table[owner[own], column[own] - at] = count[own]
+            bound = turned[0][some // LETTERS**2] * turned[1][some // LETTERS % LETTERS] * turned[2][some % LETTERS]
+            out += table @ bound.astype(np.float32)
         out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
     return out, has
 

@@ -101,8 +101,8 @@ def all_finite(vector: str) -> Column:
     return F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 200_000,
-                       block_rows: int = 20_000) -> DataFrame:
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_bytes: int = 100_000_000,
+                       block_bytes: int = 20_000_000) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, exactly.
 
     Both tables have ``vec_id`` and ``vector`` (array of whole numbers as
@@ -110,17 +110,20 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     vectors of its own length. Ties go to the smaller vec_id. Rows whose vector
     is null, empty or holds a null or non-finite component take no part; a
     query without candidates has no rows. Scores are exact as long as they fit
-    64 bits. Returns query_id, rank (from 1), vec_id and score.
+    64 bits. Returns query_id, rank (from 1), vec_id and score. Rows that share a
+    vec_id are candidates of their own and may take several ranks.
 
     Queries are a stated set and go to the shards in blocks, so a task holds one
-    shard and one block at a time.
+    shard and one block at a time, both of bounded size whatever the vectors' length.
     """
     spark = vectors.sparkSession
     usable = F.col("vector").isNotNull() & (F.size("vector") > 0) & all_finite("vector")
     rows = keep(vectors.where(usable).select("vec_id", "vector"), "vectors")
     asked = keep(queries.where(usable).select(F.col("vec_id").alias("query_id"), "vector"), "queries")
-    shards = max(1, min(rows.count(), max(spark.sparkContext.defaultParallelism * 2, -(-rows.count() // shard_rows))))
-    blocks = max(1, -(-asked.count() // block_rows))
+    size = lambda df: df.agg(F.count("*"), F.coalesce(F.sum(8 * F.size("vector")), F.lit(0))).first()
+    (n, in_rows), (_, in_queries) = size(rows), size(asked)
+    shards = max(1, min(n, max(spark.sparkContext.defaultParallelism * 2, -(-in_rows // shard_bytes))))
+    blocks = max(1, -(-in_queries // block_bytes))
     deal = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
     dealt = rows.select("vec_id", "vector", F.size("vector").alias("_dim"), deal("vec_id", shards).alias("_shard"))
     asked = asked.select("query_id", "vector", F.size("vector").alias("_dim"), deal("query_id", blocks).alias("_block"))
