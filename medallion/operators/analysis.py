@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from medallion.operators.ranking import numbered_rows, value_profiles
+
 
 def rounded_pct(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded to one decimal (round(x*10)/10); null on a zero whole."""
@@ -41,26 +43,16 @@ def complete_pairs(x: Column, y: Column) -> Column:
     return x.isNotNull() & y.isNotNull()
 
 
-def profile_exprs(col: str) -> list[Column]:
-    """Count, min, max and exact median of a numeric column.
+def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, n, min_value, max_value, median_value) per column, in one pass over ``df``.
 
-    The exact median keeps one counter per distinct value, so its memory is
-    bounded by the number of distinct values, not rows.
+    The median is exact. A column without values has n 0 and nulls.
     """
-    c = F.col(col).cast("double")
-    return [F.count(c).alias(f"{col}__n"), F.min(c).alias(f"{col}__min"),
-            F.max(c).alias(f"{col}__max"), F.median(c).alias(f"{col}__median")]
-
-
-def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, n, min_value, max_value, median_value) per column, in one pass."""
-    agg = df.agg(*[e for c in cols for e in profile_exprs(c)])
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").cast("bigint").alias("n"),
-                 F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"),
-                 F.col(f"{c}__median").alias("median_value"))
-        for c in cols]))
-    return agg.select(stacked.alias("p")).select("p.*")
+    cell = lambda c: F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+    profiles = value_profiles(df.select(F.explode(F.array(*map(cell, cols))).alias("_c")).select("_c.*"), "column_name", "value")
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(profiles, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "min_value", "max_value", "median_value")
 
 
 def keyword_coverage(df: DataFrame, text_cols: Sequence[str], words: Sequence[str]) -> DataFrame:
@@ -134,7 +126,7 @@ def tag_frequency(dim: DataFrame, tags: str, where: Column | None = None,
     if exclude:
         exploded = exploded.where(~F.col(name).isin(list(exclude)))
     counts = exploded.groupBy(name).agg(F.count(F.lit(1)).cast("bigint").alias("num_breeds"))
-    return numbered(counts, [F.col("num_breeds").desc(), F.col(name).asc()])
+    return numbered_rows(counts, [-F.col("num_breeds"), F.col(name)])
 
 
 def flag_share(dim: DataFrame, flags: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from medallion.operators.fingerprint import row_fingerprint
 from medallion.operators.history import value_as_of_each_load
 from medallion.operators.projection import optional_columns
+from medallion.operators.ranking import count_later_but_lower
 from medallion.plans import breeds
 from medallion.plans.breeds import KEY, LOAD_ID, MERGED_FIELDS, RAW_VALUE_COLUMNS, ROW_ID
 from medallion.plans.layers import BreedLayers
@@ -216,18 +217,9 @@ def column_first_seen(history: DataFrame) -> DataFrame:
 
 
 def late_committed_loads(runs: DataFrame) -> DataFrame:
-    """Load attempts committed after a load with a greater id.
-
-    The load log holds one row per load attempt, so ordering it in one task
-    is cheap; each row counts newer loads with an earlier commit time.
-    """
-    newer = Window.orderBy(F.col("load_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    seen = runs.select("load_id", F.col("status").cast("bigint").alias("status"), "inserted_at",
-                       F.collect_list("inserted_at").over(newer).alias("_newer"))
-    counted = seen.select("load_id", "status", "inserted_at",
-                          F.size(F.filter("_newer", lambda t: t < F.col("inserted_at"))).cast("bigint")
-                          .alias("newer_committed_before"))
-    return counted.where(F.col("newer_committed_before") > 0)
+    """Load attempts committed after a load with a greater id, and how many such loads there are."""
+    log = runs.select("load_id", F.col("status").cast("bigint").alias("status"), "inserted_at")
+    return count_later_but_lower(log, "load_id", "inserted_at", "newer_committed_before").where("newer_committed_before > 0")
 
 
 def failed_load_rows(history: DataFrame, runs: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def check_attributes_breed_count(spark: SparkSession, data_dir: str) -> DataFram
 
 def check_weight_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollup labels outside the five allowed ones (error)."""
-    return _checks.check_weight_class_labels(breed_layers(spark, data_dir))
+    return _checks.check_weight_class_labels(gold_layers(spark, data_dir))
 
 
 def data_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,12 +197,12 @@ def trait_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted breeds per group and how many belong to another group too."""
-    return _reports.group_membership_counts(breed_layers(spark, data_dir))
+    return _reports.group_membership_counts(gold_layers(spark, data_dir))
 
 
 def group_weight_class_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted breeds per (group, weight class)."""
-    return _reports.group_weight_class_matrix(breed_layers(spark, data_dir))
+    return _reports.group_weight_class_matrix(gold_layers(spark, data_dir))
 
 
 def trait_share_by_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,42 +237,42 @@ def unparsed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted breeds per country code with averages."""
-    return _reports.origin_country_summary(breed_layers(spark, data_dir))
+    return _reports.origin_country_summary(gold_layers(spark, data_dir))
 
 
 def trait_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted breeds per co-occurring trait pair."""
-    return _reports.trait_pair_cooccurrence(breed_layers(spark, data_dir))
+    return _reports.trait_pair_cooccurrence(gold_layers(spark, data_dir))
 
 
 def longest_lived_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten accepted breeds by predicted life span."""
-    return _reports.longest_lived_breeds(breed_layers(spark, data_dir))
+    return _reports.longest_lived_breeds(gold_layers(spark, data_dir))
 
 
 def family_cooccurring_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other traits of family-friendly breeds."""
-    return _reports.family_cooccurring_traits(breed_layers(spark, data_dir))
+    return _reports.family_cooccurring_traits(gold_layers(spark, data_dir))
 
 
 def size_life_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight to life-span correlation on maxima and midpoints."""
-    return _reports.size_life_correlation(breed_layers(spark, data_dir))
+    return _reports.size_life_correlation(gold_layers(spark, data_dir))
 
 
 def life_span_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of life span on midpoint weight."""
-    return _reports.life_span_regression(breed_layers(spark, data_dir))
+    return _reports.life_span_regression(gold_layers(spark, data_dir))
 
 
 def apartment_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct and flagged breeds per group without fan-out."""
-    return _reports.apartment_share_by_group(breed_layers(spark, data_dir))
+    return _reports.apartment_share_by_group(gold_layers(spark, data_dir))
 
 
 def flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted breeds per suitability flag and their share."""
-    return _reports.flag_share(breed_layers(spark, data_dir))
+    return _reports.flag_share(gold_layers(spark, data_dir))
 
 
 def text_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule flags against the latest reviewer verdicts."""
-    return _reports.review_label_agreement(breed_layers(spark, data_dir),
+    return _reports.review_label_agreement(gold_layers(spark, data_dir),
                                            read_table(spark, data_dir, "flag_reviews"))
 
 

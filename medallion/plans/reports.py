@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from medallion.operators.analysis import (
-    column_profile, complete_pairs, correlation, keyword_coverage, numbered, rounded_pct, tag_frequency, top_k,
+    column_profile, complete_pairs, correlation, keyword_coverage, rounded_pct, tag_frequency, top_k,
 )
 from medallion.operators.analysis import flag_share as share_of_flags
 from medallion.functions.text import NUMBER_PATTERN
 from medallion.operators.history import latest_value_exprs
 from medallion.operators.levels import totals_at_every_level
-from medallion.operators.ranking import rank_within_groups
+from medallion.operators.ranking import numbered_rows, rank_within_groups
 from medallion.plans import breeds
 from medallion.plans.breeds import tenths_mean, weight_class
 from medallion.plans.layers import BreedLayers
@@ -39,7 +39,7 @@ def trait_frequency(layers: BreedLayers) -> DataFrame:
     withpct = counts.select(
         "trait", F.col("num_breeds").cast("bigint").alias("num_breeds"),
         rounded_pct(F.col("num_breeds"), _gold_count(layers)).alias("pct_of_breeds"))
-    return numbered(withpct, [F.col("num_breeds").desc(), F.col("trait").asc()])
+    return numbered_rows(withpct, [-F.col("num_breeds"), F.col("trait")])
 
 
 def dashboard_totals(layers: BreedLayers) -> DataFrame:
