@@ -15,6 +15,7 @@ from medallion.plans.checks import data_check_report, failing_errors
 from medallion.plans.ingest import discover_paths, flatten_records, history_columns, ingest, landed_records, pending_files
 from medallion.plans.layers import BreedLayers
 from medallion.plans.views import current_state_sql
+from medallion.session import written
 from medallion.sources.catalog import namespace, publish_table, publish_view
 from medallion.sources.landing import landing_quarantine
 from medallion.sources.store import ATTEMPT, CommittedTables, LoadLog, RawHistory
@@ -192,30 +193,63 @@ def state_to_current(state: DataFrame) -> DataFrame:
 
 class CurrentStateStore:
     """The stored current state: one row per id holding each field's newest
-    value and its order, and the list of what the state covers. Each merge
-    commits a new version of the state; readers take the newest. One job at a
-    time may merge."""
+    value and its order, and the list of what the state covers.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.tables = spark, CommittedTables(spark, root)
+    Ids are dealt to buckets by hash. A merge writes new versions of the buckets
+    that it touches and commits them; readers take the newest version of each
+    bucket. One job at a time may merge."""
 
-    def read_state(self) -> DataFrame | None:
-        versions = self.tables.attempts()
-        if not versions:
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = 100_000):
+        self.spark, self.tables, self.bucket_rows = spark, CommittedTables(spark, root), bucket_rows
+
+    def _versions(self) -> DataFrame | None:
+        """(_bucket, _attempt): where the newest version of each bucket lies."""
+        written = self.tables.read("buckets")
+        if written is None:
             return None
-        return self.tables.read("state").where(F.col(ATTEMPT) == versions[-1]).drop(ATTEMPT)
+        newest = F.max_by(ATTEMPT, F.struct("committed_at", ATTEMPT)).alias(ATTEMPT)
+        return written.join(self.tables.commits(), ATTEMPT).groupBy(self.BUCKET).agg(newest)
+
+    def read_state(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The newest state of all or of the given buckets; None before the first write."""
+        versions = self._versions()
+        if versions is None:
+            return None
+        state = self.tables.read("state")
+        if state is None:  # an empty history leaves no files
+            return state_from_rows(self.spark.createDataFrame([], ", ".join(f"`{c}` string" for c in breeds.RAW_COLUMNS)))
+        if buckets is not None:
+            state = state.where(F.col(self.BUCKET).isin(list(buckets)))
+        return state.join(versions, [self.BUCKET, ATTEMPT], "left_semi").drop(self.BUCKET, ATTEMPT)
 
     def covered(self) -> DataFrame:
         """(source): appends of the history and landed paths that the state holds."""
         return self.tables.read("covered").select("source")
 
-    def write(self, state: DataFrame, sources: DataFrame) -> None:
-        self.tables.write({"state": state, "covered": sources})
+    def _dealt(self, state: DataFrame, buckets: int) -> DataFrame:
+        return state.withColumn(self.BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int"))
+
+    def _write(self, state: DataFrame, touched: DataFrame, sources: DataFrame) -> None:
+        self.tables.write({"state": state.repartition(self.BUCKET), "buckets": touched, "covered": sources}, partition_by={"state": self.BUCKET})
 
     def initialize(self, history: RawHistory) -> None:
-        """Build the state once from the full history."""
+        """Build the state once from the full history, in buckets of about ``bucket_rows`` ids."""
         appends = self.spark.createDataFrame([(a,) for a in history.tables.attempts()], "source string")
-        self.write(state_from_rows(history.read()), appends)
+        rows = history.read()
+        buckets = 16 + rows.agg(F.approx_count_distinct(KEY)).first()[0] // self.bucket_rows
+        everywhere = self.spark.range(buckets).select(F.col("id").cast("int").alias(self.BUCKET))
+        self._write(self._dealt(state_from_rows(rows), buckets), everywhere, appends)
+
+    def merge(self, new: DataFrame, sources: DataFrame) -> None:
+        """Merge states into the buckets of their ids; all other buckets stay as they are."""
+        buckets = self._versions().count()
+        incoming = written(self._dealt(new, buckets), "incoming-states")
+        touched = incoming.select(self.BUCKET).distinct()
+        numbers = [r[0] for r in touched.collect()]  # one number per bucket at most
+        merged = merge_states(self.read_state(numbers), incoming.drop(self.BUCKET))
+        self._write(self._dealt(merged, buckets), touched, sources)
 
     def current(self) -> DataFrame:
         state = self.read_state()
@@ -231,8 +265,8 @@ def merge_landed_into_current(landing: DataFrame, store: CurrentStateStore, hist
     the landed files that the history has still to take, flattened exactly as
     the append job would write them. So the result equals the current state over
     the extended history, whether the append runs before, after or not at all.
-    Only the stored state (one row per id) and new rows are read. Merging keeps
-    the newest value per field, so a row that comes again changes nothing.
+    Only new rows and the buckets of the stored state that hold their ids are read
+    and written. Merging keeps the newest value per field, so a row that comes again changes nothing.
     """
     covered = store.covered()
     files = pending_files(landing, history, log).join(covered.select(F.col("source").alias("path")), "path", "left_anti")
@@ -245,5 +279,5 @@ def merge_landed_into_current(landing: DataFrame, store: CurrentStateStore, hist
         rows = appended.join(fresh.select(F.col("source").alias(ATTEMPT)), ATTEMPT, "left_semi")
         new, sources = merge_states(state_from_rows(rows), new), sources.unionByName(fresh)
     if not sources.isEmpty():
-        store.write(merge_states(store.read_state(), new), sources)
+        store.merge(new, sources)
     return store.current()

@@ -62,9 +62,12 @@ class CommittedTables:
         commits = self.commits()
         return [] if commits is None else [r[ATTEMPT] for r in commits.orderBy("committed_at", ATTEMPT).collect()]
 
-    def write(self, tables: Mapping[str, DataFrame], key: str | None = None) -> str | None:
+    def write(self, tables: Mapping[str, DataFrame], key: str | None = None,
+              partition_by: Mapping[str, str] | None = None) -> str | None:
         """Write rows to each table and commit them together; returns the attempt.
 
+        ``partition_by`` names, for some tables, a column that gets folders of its own.
+
         A ``key`` can be committed once: a second write with it does nothing and
         returns None. Looking it up does not depend on how many came before.
         """
@@ -73,7 +76,8 @@ class CommittedTables:
         if key and read_if_present(self.spark, marker) is not None:
             return None
         for name, rows in tables.items():
-            rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/{ATTEMPT}={attempt}")
+            folders = [partition_by[name]] if partition_by and name in partition_by else []
+            rows.write.mode("errorifexists").partitionBy(*folders).parquet(f"{self.root}/{name}/{ATTEMPT}={attempt}")
         self.spark.createDataFrame([(attempt,)], f"{ATTEMPT} string").withColumn("committed_at", F.current_timestamp()) \
             .coalesce(1).write.mode("append").parquet(marker)
         return attempt

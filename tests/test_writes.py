@@ -221,3 +221,19 @@ def test_daily_refresh_appends_then_publishes_prod(spark, sf001, scratch_dir):
     assert rows["silver_breeds"].row_count == breeds.silver_breeds(history.read()).count()
     again = build.daily_refresh(spark, files, history, log)
     assert {(r.relation, r.row_count) for r in again.collect()} == {(r.relation, r.row_count) for r in out.collect()}
+
+
+def test_a_merge_writes_only_the_buckets_of_its_ids(spark, sf001, scratch_dir):
+    history, _ = stores(spark, scratch_dir, sf001)
+    store = build.CurrentStateStore(spark, f"{scratch_dir}/state", bucket_rows=5)
+    store.initialize(history)
+    before = store.read_state()
+    ids = [r.id for r in before.where("id is not null").orderBy("id").limit(3).collect()]
+    news = history_frame(spark, [dict(id=i, load="9999999999.000000", name="Renamed") for i in [*ids, "brand new", None]])
+    want = build.merge_states(before, build.state_from_rows(news)).collect()
+    store.merge(build.state_from_rows(news), spark.createDataFrame([("made up for this test",)], "source string"))
+    assert bag(store.read_state().collect()) == bag(want)
+    attempt = store.tables.attempts()[-1]
+    touched = {r._bucket for r in store.tables.read("buckets").where(F.col("_attempt") == attempt).collect()}
+    parts = {p.name for p in pathlib.Path(scratch_dir, "state", "state", f"_attempt={attempt}").glob("_bucket=*")}
+    assert parts == {f"_bucket={b}" for b in touched} and len(touched) <= 5 < store._versions().count()
