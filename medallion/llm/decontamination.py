@@ -111,7 +111,7 @@ class Holders(NamedTuple):
         count = self.first[words + 1] - self.first[words]
         entry = np.arange(count.sum()) + np.repeat(self.first[words] - np.cumsum(count) + count, count)
         width = len(self.least)
-        hits = np.bincount(np.repeat(block, count) * width + self.items[entry], minlength=(n + PASSAGE) * width).reshape(-1, width)
+        hits = np.bincount(np.repeat(block, count) * width + self.items[entry], minlength=(n + PASSAGE) * width).astype(np.uint8).reshape(-1, width)  # a block has few words
         return sum(hits[i:i + n] for i in range(PASSAGE)) >= self.least
 
 
@@ -247,6 +247,7 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
     table = (idf[:, None] * basis).astype(np.float32)
     wanted = np.array([table[np.unique(i.words[telling[i.words]])].sum(axis=0) for i in items], np.float32).reshape(len(items), -1)
     size = np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)
+    directions = np.ascontiguousarray((wanted / size[:, None]).T)
     holders = Holders.of(items, counts[:, 0], least_common)
     listed = np.diff(holders.first) > 0
     stretch = max(PASSAGE, 4_000_000 // len(items))  # passages compared at a time, which bounds the memory
@@ -257,13 +258,12 @@ def _search(documents: DataFrame, rows: list, text: str, least_cosine: float, le
         words, block = once(words, block, listed)
         for low in range(0, n, stretch):
             some = passages[low:low + stretch]
-            products = some @ wanted.T / size
-            cosines = products / np.maximum(np.linalg.norm(some, axis=1, keepdims=True), 1e-9)
+            products, norms = some @ directions, np.maximum(np.linalg.norm(some, axis=1), 1e-9)
             begin, end = np.searchsorted(block, [low, low + len(some) + PASSAGE])
             # A passage with the whole item reaches at least the item's own length in its direction.
-            alike = (cosines >= least_cosine) & (products >= least_common * 0.7 * size)
+            alike = products >= np.maximum(least_cosine * norms[:, None], least_common * 0.7 * size)
             for at, which in zip(*np.nonzero(alike | holders.among(words[begin:end], block[begin:end] - low, len(some)))):
-                yield low + at, which, float(cosines[at, which])
+                yield low + at, which, float(products[at, which] / norms[at])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
