@@ -83,8 +83,8 @@ def row_id(load_id: Column, path: Column, index: Column) -> Column:
     return F.substring(F.base64(F.unhex(digest)), 1, 14)
 
 
-def flatten_records(records: DataFrame, columns: Mapping[str, FieldPath | None]) -> DataFrame:
-    """Raw history rows: every column as text, then _load_id and _row_id."""
+def flatten_records(records: DataFrame, columns: Mapping[str, FieldPath | None], keep: Sequence[str] = ()) -> DataFrame:
+    """Raw history rows: every column as text, then _load_id and _row_id, then the columns to ``keep``."""
 
     def value(path: FieldPath | None) -> Column:
         if path is None:
@@ -95,7 +95,7 @@ def flatten_records(records: DataFrame, columns: Mapping[str, FieldPath | None])
         return F.try_variant_get(found, F.lit("$"), "string")
 
     return records.select(*[value(path).alias(name) for name, path in columns.items()], F.col("load_id").alias(LOAD_ID),
-                          row_id(F.col("load_id"), F.col("path"), F.col("record_index")).alias(ROW_ID))
+                          row_id(F.col("load_id"), F.col("path"), F.col("record_index")).alias(ROW_ID), *keep)
 
 
 def ingest(files: DataFrame, history: RawHistory, existing: Sequence[str]) -> list[str]:

@@ -11,6 +11,7 @@ from medallion.plans import checks as _checks
 from medallion.plans import graphs as _graphs
 from medallion.plans import masters as _masters
 from medallion.plans import models as _models
+from medallion.plans import reconcile as _reconcile
 from medallion.plans import recovery as _recovery
 from medallion.plans import reports as _reports
 from medallion.plans.breeds import RAW_COLUMNS, RAW_VALUE_COLUMNS
@@ -435,6 +436,30 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, load_id: str | None
     return _exports.read_csv_export(spark, out_dir, records.schema)
 
 
+# ---------------------------------------------------------- reconciliation
+
+
+def check_landed_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records of completed loads that the raw history lacks or holds with other values."""
+    return _reconcile.landed_but_not_in_history(_landing_files(spark, data_dir), _runs(spark, data_dir), _history(spark, data_dir))
+
+
+def carried_forward_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breed values that the source no longer delivers."""
+    return _reconcile.carried_forward_values(_history(spark, data_dir))
+
+
+def breed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every breed id ever fetched ended up."""
+    return _reconcile.breed_accounting(_landing_files(spark, data_dir), shared_layers(spark, data_dir))
+
+
+def refresh_preview(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rows of each gold table that the pending landed loads would add, remove or change."""
+    history, log = history_store(spark, data_dir, store_root)
+    return _reconcile.refresh_preview(_landing_files(spark, data_dir), history, log)
+
+
 # ------------------------------------------------------------------ writes
 
 
