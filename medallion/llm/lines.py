@@ -9,11 +9,13 @@ runs, however many batches came before.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from medallion.session import scratch_folder
+from medallion.sources.store import read_if_present
 
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -33,18 +35,39 @@ def _hashes(text: Column) -> Column:
 
 
 class LineRuns:
-    """Levelled, sorted runs of line hashes with their document counts."""
+    """Levelled, sorted runs of line hashes with their document counts.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 4):
-        self.spark, self.fanout, self.written = spark, fanout, 0
-        self.folder = folder or scratch_folder(spark, "line-runs")
-        self.levels: list[list[DataFrame]] = [[]]
+    Opening a folder that holds runs goes on with them, also in another session:
+    next to the runs lies the list of those that count, and each load adds a new
+    version of it as its last step. What a stopped job wrote before that is never
+    read, so the load can be added again. One job at a time may add.
+    """
 
-    def _write(self, counts: DataFrame) -> DataFrame:
-        path = f"{self.folder}/run-{self.written:05d}"
-        self.written += 1
-        counts.sortWithinPartitions(*HASH).write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(counts.schema).parquet(path)
+    LISTED = "_version int, level int, place int, run string, batch int"
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 4):
+        self.spark, self.fanout = spark, fanout
+        self.folder = (folder or scratch_folder(spark, "line-runs")).rstrip("/")
+        # Per level, the folders of its runs, each with the batch that counts there (None: all rows).
+        self.levels: list[list[tuple[str, int | None]]] = [[]]
+        self.version = 0
+        listed = read_if_present(spark, f"{self.folder}/levels")
+        if listed is not None:
+            self.version = listed.agg(F.max("_version")).first()[0]
+            for row in listed.where(F.col("_version") == self.version).orderBy("level", "place").collect():
+                self.levels += [[] for _ in range(len(self.levels), row["level"] + 1)]
+                self.levels[row["level"]].append((row["run"], row["batch"]))
+
+    def _write(self, counts: DataFrame, *batch: str) -> str:
+        name = f"run-{uuid.uuid4().hex}"
+        counts.sortWithinPartitions(*batch, *HASH).write.mode("errorifexists").partitionBy(*batch).parquet(f"{self.folder}/{name}")
+        return name
+
+    def _read(self, run: tuple[str, int | None]) -> DataFrame:
+        name, batch = run
+        columns = "_h1 bigint, _h2 bigint, _documents bigint"
+        rows = self.spark.read.schema(columns if batch is None else f"_batch int, {columns}").parquet(f"{self.folder}/{name}")
+        return rows if batch is None else rows.where(F.col("_batch") == batch).drop("_batch")
 
     def add(self, documents: DataFrame, text: str = "text", batches: int = 1) -> None:
         """Add documents: per batch, a run with the number of its documents that hold each line.
@@ -56,13 +79,13 @@ class LineRuns:
         lines = documents.select(batch.alias("_batch"), F.explode(
             F.array_distinct(_hashes(F.coalesce(F.col(text), F.lit(""))))).alias("_line")).where("_line is not null")
         counts = lines.groupBy("_batch", *[F.col(f"_line.{h}").alias(h) for h in HASH]).agg(F.count("*").alias("_documents"))
-        path = f"{self.folder}/load-{self.written:05d}"
-        self.written += 1
-        counts.sortWithinPartitions("_batch", *HASH).write.mode("errorifexists").partitionBy("_batch").parquet(path)
-        load = self.spark.read.schema(counts.schema).parquet(path)
+        load = self._write(counts, "_batch")
         for number in range(batches):
-            self.levels[0].append(load.where(F.col("_batch") == number).drop("_batch"))
+            self.levels[0].append((load, number))
             self._compact()
+        self.version += 1
+        listed = [(self.version, level, place, *run) for level, runs in enumerate(self.levels) for place, run in enumerate(runs)]
+        self.spark.createDataFrame(listed, self.LISTED).coalesce(1).write.mode("append").parquet(f"{self.folder}/levels")
 
     def _compact(self) -> None:
         for level, runs in enumerate(self.levels):
@@ -70,17 +93,16 @@ class LineRuns:
                 continue
             if level + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[level + 1].append(self._write(self._merged(runs)))
+            self.levels[level + 1].append((self._write(self._merged(runs)), None))
             self.levels[level] = []
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy(*HASH).agg(F.sum("_documents").alias("_documents"))
+    def _merged(self, runs: list[tuple[str, int | None]]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(self._read, runs)).groupBy(*HASH).agg(F.sum("_documents").alias("_documents"))
 
     def common(self, least: int) -> DataFrame:
         """Hashes of the lines that at least ``least`` documents of all batches hold."""
         runs = [run for level in self.levels for run in level]
-        merged = runs[0] if len(runs) == 1 else self._merged(runs)
+        merged = self._read(runs[0]) if len(runs) == 1 else self._merged(runs)
         return merged.where(F.col("_documents") >= least).select(*HASH)
 
 

@@ -245,7 +245,11 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.3) -> DataFr
     placed = pages.select("page_id", "url", "html", host.alias("_host"))
     # Written first, so that its size is known: while it is small it goes to the pages,
     # and they need not be gathered by host.
-    low = keep(style_tree(placed).where(F.col("importance") < least_importance)
+    low = keep(style_tree(placed).where(F.col("importance") < least_importance).select("host", "path"), "low-branches")
+    # What lies in a low branch is low as well, so the topmost ones say it all.
+    above = low.withColumnRenamed("path", "_above")
+    low = keep(low.withColumn("_above", F.when(F.col("path") != "", F.regexp_replace("path", "/[^/]*$", "")))
+               .join(above, ["host", "_above"], "left_anti")
                .groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_cut")), "template-branches")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
