@@ -267,6 +267,25 @@ def quarantine_reason_trend(history: DataFrame, runs: DataFrame) -> DataFrame:
     return count_reasons(flagged_as_of_loads(history, completed_load_ids(history, runs)), "load_id")
 
 
+def quarantine_history(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per completed load and exclusion reason: breeds that have it, that got it and that lost it.
+
+    "Got" and "lost" compare with the previous completed load. Each breed's reason
+    is noted for its own load and for the next one, so one aggregation tells what
+    was there before; null ids are one breed.
+    """
+    loads = completed_load_ids(history, runs)
+    in_order = F.array(*map(F.lit, loads)).cast("array<string>")
+    held = flagged_as_of_loads(history, loads).select("id", "load_id", F.explode("exclusion_reasons").alias("reason"))
+    noted = held.select("id", "reason", F.explode(F.array(
+        F.struct("load_id", F.lit(True).alias("now")),
+        F.struct(F.get(in_order, F.array_position(in_order, F.col("load_id"))).alias("load_id"), F.lit(False).alias("now")))).alias("_at"))
+    now, before = F.col("_now"), F.col("_before")
+    return noted.select("id", "reason", "_at.*").where("load_id is not null").groupBy("load_id", "reason", "id") \
+        .agg(F.bool_or("now").alias("_now"), F.bool_or(~F.col("now")).alias("_before")).groupBy("load_id", "reason") \
+        .agg(F.count_if(now).alias("num_breeds"), F.count_if(now & ~before).alias("new_breeds"), F.count_if(before & ~now).alias("released_breeds"))
+
+
 def _accepted_before_and_after(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Breeds accepted as of one of the two latest completed loads, with their
     name and weight class then: (breed_id, before, after), null where not accepted."""

@@ -226,6 +226,11 @@ def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit.quarantine_reason_trend(_history(spark, data_dir), _runs(spark, data_dir))
 
 
+def quarantine_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breeds that each exclusion reason newly quarantined, released and holds, per completed load."""
+    return _audit.quarantine_history(_history(spark, data_dir), _runs(spark, data_dir))
+
+
 def duplicate_name_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared names with the id that keeps each and the ids that lose it."""
     return _reports.duplicate_name_report(shared_layers(spark, data_dir))

@@ -6,8 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from medallion.plans import jobs, reconcile
-from medallion.plans.build import DataCheckError
+from medallion.plans import audit, breeds, build, jobs, reconcile
 from tests.compare import bag
 from tests.history_rows import DEFAULTS, history_frame
 
@@ -46,7 +45,7 @@ def test_landed_records_are_compared_with_the_rows_of_their_load_and_id(spark):
 def test_what_was_just_appended_is_in_the_history(spark, sf001):
     history, log = jobs.history_store(spark, sf001)
     files = jobs._landing_files(spark, sf001)
-    appended = jobs._build.append_pending_loads(files, history, log)
+    appended = build.append_pending_loads(files, history, log)
     problems = reconcile.landed_but_not_in_history(files, log.read(), history.read())
     assert appended.loads and problems.where(F.col("load_id").isin(appended.loads)).isEmpty()
 
@@ -70,7 +69,7 @@ def test_every_id_has_one_outcome(spark, sf001):
     assert outcomes["quarantined"] == layers.excluded.count()
     assert outcomes.get("dashboard", 0) + outcomes.get("accepted", 0) == layers.gold.count()
     layers.__dict__["excluded"] = layers.excluded.limit(1)
-    with pytest.raises(DataCheckError):
+    with pytest.raises(build.DataCheckError):
         reconcile.breed_accounting(jobs._landing_files(spark, sf001), layers)
 
 
@@ -90,3 +89,18 @@ def test_the_preview_says_what_the_refresh_then_does(spark, data_root, scratch_d
         assert preview[name] == (len(a), len(b), len(b.keys() - a.keys()), len(a.keys() - b.keys()), changed), name
     again = jobs.refresh_preview(spark, path, scratch_dir).collect()
     assert all(r.rows_before == r.rows_after and r[3:] == (0, 0, 0) for r in again)
+
+
+def test_quarantine_history_compares_the_quarantine_of_each_load_with_the_one_before(spark, odd):
+    history, runs = jobs._history(spark, odd), jobs._runs(spark, odd)
+    want, before = {}, set()
+    for load in audit.completed_load_ids(history, runs):
+        excluded = breeds.gold_breeds_excluded(breeds.flag_quality(audit.current_state_as_of(history, load)))
+        now = {(reason, r.id) for r in excluded.collect() for reason in r.exclusion_reasons}
+        for reason in {reason for reason, _ in now | before}:
+            of = lambda pairs: sum(1 for r, _ in pairs if r == reason)
+            want[load, reason] = (of(now), of(now - before), of(before - now))
+        before = now
+    rows = jobs.quarantine_history(spark, odd).collect()
+    assert len(rows) == len(want) and {tuple(r[:2]): tuple(r[2:]) for r in rows} == want
+    assert audit.quarantine_history(history, runs.limit(0)).isEmpty()
