@@ -251,6 +251,11 @@ def trait_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports.trait_pair_cooccurrence(gold_layers(spark, data_dir))
 
 
+def similar_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five accepted breeds most like each one in temperament and size."""
+    return _reports.similar_breeds(gold_layers(spark, data_dir))
+
+
 def longest_lived_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten accepted breeds by predicted life span."""
     return _reports.longest_lived_breeds(gold_layers(spark, data_dir))

@@ -20,6 +20,7 @@ from medallion.functions.text import NUMBER_PATTERN
 from medallion.operators.history import latest_value_exprs
 from medallion.operators.levels import totals_at_every_level
 from medallion.operators.ranking import numbered_rows, rank_within_groups
+from medallion.operators.similar import most_similar
 from medallion.plans import breeds
 from medallion.plans.breeds import tenths_mean, weight_class
 from medallion.plans.layers import BreedLayers
@@ -42,6 +43,12 @@ def trait_frequency(layers: BreedLayers) -> DataFrame:
     return numbered_rows(withpct, [-F.col("num_breeds"), F.col("trait")])
 
 
+def similar_breeds(layers: BreedLayers, k: int = 5) -> DataFrame:
+    """The accepted breeds most like each one: by shared traits, then by weight."""
+    return most_similar(layers.gold, "breed_id", "temperament_list", "weight_metric_avg_kg", k).select(
+        F.col("key").alias("breed_id"), "position", F.col("similar_key").alias("similar_breed_id"), "similarity")
+
+
 def dashboard_totals(layers: BreedLayers) -> DataFrame:
     """Breeds, flagged breeds and averages for every combination of group, trait and
     weight class, null meaning all values.
