@@ -39,6 +39,9 @@ def most_similar(rows: DataFrame, key: str, tags: str, measure: str, k: int = 5,
     each bucket, seen from the row's own measure, hold all its neighbours, and a
     popular tag never pairs its rows. Rows with more than ``longest`` tags have too
     many subsets; they are compared with the rows that share a tag.
+
+    The joins are merge joins. Their sides come from well compressed files, which
+    look small enough to broadcast but are many times larger in memory.
     """
     at = F.round(F.col(measure).cast("double") * 10)
     items = written(rows.select(
@@ -52,7 +55,7 @@ def most_similar(rows: DataFrame, key: str, tags: str, measure: str, k: int = 5,
     ranked = F.struct((-F.col("similarity")).alias("unlike"), "distance", "similar", "similarity")
     best = _first(found, KIND, order, k + 1).groupBy(*KIND).agg(F.array_sort(F.collect_list(ranked)).alias("best"))
     others = F.slice(F.filter("best", lambda b: ~b["similar"]["key"].eqNullSafe(F.col("key"))), 1, k)
-    return items.join(best, list(KIND)).select("key", F.posexplode(others).alias("before", "other")).select(
+    return items.join(best.hint("merge"), list(KIND)).select("key", F.posexplode(others).alias("before", "other")).select(
         "key", (F.col("before") + 1).cast("bigint").alias("position"),
         F.col("other.similar.key").alias("similar_key"), F.col("other.similarity").alias("similarity"))
 
@@ -76,8 +79,8 @@ def _by_subset(kinds: DataFrame, n: int) -> DataFrame:
     around = needed.select(*place, "size", F.collect_list(F.struct("at", "keys")).over(level_order.rowsBetween(-n, n)).alias("around"))
 
     # Every place looks at every level; where a level has nothing at that measure, what lies next to it is near.
-    seen = level.select(*place).distinct().join(needed.select(*bucket, "size").distinct(), bucket) \
-        .join(around, [*place, "size"], "left")
+    seen = level.select(*place).distinct().join(needed.select(*bucket, "size").distinct().hint("merge"), bucket) \
+        .join(around.hint("merge"), [*place, "size"], "left")
     below = F.last("around", ignorenulls=True).over(level_order.rowsBetween(Window.unboundedPreceding, 0))
     above = F.first("around", ignorenulls=True).over(level_order.rowsBetween(0, Window.unboundedFollowing))
     near = F.flatten(F.transform(F.coalesce(below, above), lambda a: F.transform(a["keys"], lambda other: F.struct(
@@ -87,7 +90,7 @@ def _by_subset(kinds: DataFrame, n: int) -> DataFrame:
 
     asked = kinds.select(*KIND).distinct().select(*KIND, F.explode(_subsets("tags")).alias("shared"))
     common = F.size("shared")
-    return asked.join(nearest, place).select(*KIND, common.alias("common"), F.inline("near")).select(
+    return asked.join(nearest.hint("merge"), place).select(*KIND, common.alias("common"), F.inline("near")).select(
         *KIND, "similar", (F.col("common") / (F.size("tags") + F.col("size") - F.col("common"))).alias("similarity"), "distance")
 
 
@@ -97,7 +100,7 @@ def _by_tag(kinds: DataFrame, longest: int) -> DataFrame:
     other = kinds.select(F.struct(F.col("key").isNull().alias("absent"), "key").alias("similar"), F.size("tags").alias("size"),
                          F.col("measured").alias("known"), F.col("at").alias("there"), F.explode("tags").alias("tag"))
     long = F.size("tags") > longest
-    pairs = mine.where(long).join(other, "tag").unionByName(mine.where(~long).join(other.where(F.col("size") > longest), "tag"))
+    pairs = mine.where(long).join(other.hint("merge"), "tag").unionByName(mine.where(~long).join(other.where(F.col("size") > longest).hint("merge"), "tag"))
     distance = F.when(~F.col("measured"), 0.0).when(~F.col("known"), float("inf")).otherwise(F.abs(F.col("at") - F.col("there")))
     counted = pairs.groupBy(*KIND, "similar", "size", distance.alias("distance")).agg(F.count("*").alias("common"))
     return counted.select(*KIND, "similar", (F.col("common") / (F.size("tags") + F.col("size") - F.col("common"))).alias("similarity"), "distance")

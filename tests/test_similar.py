@@ -50,3 +50,10 @@ def test_copies_and_lonely_rows(spark):
 
 def test_empty_table(spark):
     assert most_similar(spark.createDataFrame([], SCHEMA), "id", "tags", "kg").collect() == []
+
+
+def test_nothing_is_broadcast(spark, capsys):
+    """Small files may hold tables that are too large for one machine's memory."""
+    most_similar(spark.createDataFrame(made_up(1, 50, ["calm", "wild"], 2), SCHEMA), "id", "tags", "kg").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
