@@ -25,12 +25,15 @@ def phrases_of(text: Column, sizes: Sequence[int]) -> Column:
                                   F.lit(f"[{WORD_CHARACTER}]+|[^{WORD_CHARACTER}]+"), F.lit(0))
     none = F.array().cast("array<string>")
 
-    def runs(words: int) -> Column:
+    def runs(pieces: Column, words: int) -> Column:
         span = 2 * words - 1
         starts = F.sequence(F.lit(1), F.size(pieces) - (span - 1), F.lit(2))
         return F.when(F.size(pieces) >= span, F.transform(starts, lambda at: F.array_join(F.slice(pieces, at, span), ""))).otherwise(none)
 
-    return F.array_distinct(F.concat(*[runs(n) for n in sizes])) if sizes else none
+    if not sizes:
+        return none
+    # As the variable of a function the pieces are cut once per text; used directly, once per run.
+    return F.transform(F.array(pieces), lambda cut: F.array_distinct(F.concat(*[runs(cut, n) for n in sizes])))[0]
 
 
 def mentioned_phrases(rows: DataFrame, keys: Sequence[str], texts: Sequence[str], known: DataFrame, phrase: str,

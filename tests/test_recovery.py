@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medallion.operators.levels import totals_at_every_level
-from medallion.operators.phrases import mentioned_phrases
+from medallion.operators.phrases import mentioned_phrases, phrases_of
 from medallion.plans import breeds, jobs, recovery, reference_sql
 from medallion.sources import compact
 from tests.compare import bag, duckdb_over
@@ -30,6 +30,12 @@ def test_an_entity_counts_once_per_combination(spark):
     assert len(got) == len(want) and dict(got) == want
 
 
+def test_a_text_is_cut_once_for_all_its_phrases(spark, capsys):
+    """Cutting it again for every phrase takes time with the square of its length."""
+    spark.range(1).select(phrases_of(F.col("id").cast("string"), [1, 2, 3]).alias("phrases")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
+
+
 def test_phrases_match_a_search_with_word_boundaries(spark):
     known = ["calm", "good-natured", "sweet tempered", "good", "éclair", "a - b", "calm natured"]
     texts = ["Calm, calmly", "good-natured", "good natured GOOD-NATURED!", "xcalm calm2 2calm", "Éclair—sweet  tempered", "sweet tempered",
