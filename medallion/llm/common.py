@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,12 @@ def fold_of(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(c.cast("string").cast("binary")) % folds
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, _label) with the smallest label 0 or 1 of every labelled document."""
+    return labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()) \
+        .groupBy("doc_id").agg(F.min(label).cast("int").alias("_label"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[DataFrame, dict[int, int]]:
     """Texts of at most ``per_class`` labelled documents of either class, and the class sizes.
 
@@ -45,9 +51,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     depend on row order. Null labels are ignored; a document with several
     labels counts with its smallest. Returns (doc_id, text, label).
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()) \
-        .groupBy("doc_id").agg(F.min(label).cast("int").alias("_label"))
-    known = keep(known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
+    known = keep(known_labels(labels, label).join(documents.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
     sizes = {int(r["_label"]): int(r["count"]) for r in known.groupBy("_label").count().collect()}
     chosen = None
     for value in (0, 1):
@@ -68,10 +72,21 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int =
     penalty = np.full(x.shape[1], ridge)
     if free is not None:
         penalty[free] = 1e-6
-    w = np.zeros(x.shape[1])
+    return newton(lambda w: slopes(x, y, w), penalty, rounds)
+
+
+def slopes(x: np.ndarray, y: np.ndarray | float, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the log likelihood of a logistic regression; those of parts of the rows add up."""
+    p = sigmoid(x @ w)
+    return x.T @ (y - p), (x * (p * (1 - p))[:, None]).T @ x
+
+
+def newton(slopes_at: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], penalty: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The weights at which the gradient equals the ridge ``penalty`` times the weights."""
+    w = np.zeros(len(penalty))
     for _ in range(rounds):
-        p = sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        gradient, curvature = slopes_at(w)
+        step = np.linalg.solve(curvature + np.diag(penalty), gradient - penalty * w)
         step *= min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
         w += step
         if np.abs(step).max() < 1e-6:

@@ -3,13 +3,13 @@
 Bradley-Terry: a document of good quality should beat one of bad quality, and
 the chance that it does is the logistic function of the difference of their
 scores. A score is linear in features of the text, so the model is a logistic
-regression on feature differences. A quantile of the training scores then
-separates what to keep.
+regression on feature differences. The training score that separates the classes
+best then tells what to keep.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 from typing import NamedTuple
 
@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from medallion.llm.common import fit_logistic, labelled_sample, sigmoid, slices
+from medallion.llm.common import keep, known_labels, newton, sigmoid, slices, slopes
+from medallion.operators.ranking import running_totals
 
 # Groups of ASCII characters whose shares describe a text's style.
 GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-?", b"!", b"|", b"#$%&*@^~+=<>[]{}\\/_`")
@@ -64,32 +65,88 @@ def _features(rows: DataFrame, *keep_columns: str) -> DataFrame:
     return rows.select("text", *keep_columns).mapInArrow(run, f"{kinds}, features array<double>")
 
 
-def learn_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 5_000,
+def _total(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure`` over all batches; every task sends one short vector."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [measure(part) for batch in batches for part in slices([batch], 4096) if part.num_rows]
+        if found:
+            yield pa.record_batch([pa.array([np.sum(found, axis=0).tolist()], pa.list_(pa.float64()))], names=["total"])
+
+    return np.sum([r["total"] for r in rows.mapInArrow(run, "total array<double>").collect()], axis=0)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
+
+
+def _blocks(rows: DataFrame, sizes: dict[int, int], per_block: int) -> DataFrame:
+    """The feature vectors dealt at random into blocks of about ``per_block`` of either class: (good, bad).
+
+    Where a class is rare its documents stand in several blocks, so that each block has both.
+    """
+    blocks = -(-max(sizes.values()) // per_block)
+    copies = F.create_map(*[F.lit(v) for label, n in sizes.items() for v in (label, min(blocks, -(-100 * blocks // n)))])
+    places = F.transform(F.sequence(F.lit(0), copies[F.col("label")] - 1), lambda i: F.pmod(F.xxhash64("doc_id") + i, F.lit(blocks)))
+    members = lambda label: F.transform(
+        F.array_sort(F.collect_list(F.when(F.col("label") == label, F.struct("doc_id", "features")))), lambda m: m["features"])
+    return rows.withColumn("block", F.explode(places)).groupBy("block").agg(
+        F.flatten(members(1)).alias("good"), F.flatten(members(0)).alias("bad")).drop("block")
+
+
+def _best_cut(scored: DataFrame, sizes: dict[int, int]) -> float:
+    """The score that separates the classes best: the middle of the gap with the largest sum of shares on the right side."""
+    weight = F.when(F.col("label") == 0, F.lit(sizes[1])).otherwise(F.lit(-sizes[0])).cast("bigint")
+    counts = scored.groupBy("score").agg(F.sum(weight).alias("weight")).withColumn("all", F.lit(0))
+    upto = keep(running_totals(counts, ["all"], ["score"], "weight"), "quality-cuts")
+    below = upto.agg(F.max_by("score", F.struct("_total", -F.col("score")))).first()[0]
+    above = upto.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    return below if above is None else (below + above) / 2
+
+
+def learn_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality", per_block: int = 5_000,
                   pairs_each: int = 8) -> Ranking | None:
     """Learn from (doc_id, label 0 or 1); None if one of the classes is missing.
 
-    At most ``per_class`` documents of either class are read. Each is paired
-    with ``pairs_each`` documents of the other class. The threshold is the
-    quantile of the sampled scores that separates the classes best, so it does
-    not depend on the scale of the scores.
+    Every labelled document counts. Each is paired with ``pairs_each`` documents
+    of the other class, drawn from its own random block. Tasks add up the slopes
+    of their pairs, so only sums reach the driver. The threshold is the score that
+    separates the classes best, so it does not depend on the scale of the scores.
     """
-    sample, _ = labelled_sample(documents, labels, label, per_class)
-    rows = _features(sample, "doc_id", "label").orderBy("doc_id").collect()  # 2 * per_class short vectors at most
-    x, y = np.array([r["features"] for r in rows]).reshape(-1, FEATURES), np.array([r["label"] for r in rows])
-    if not (y == 1).any() or not (y == 0).any():
+    known = known_labels(labels, label).withColumnRenamed("_label", "label")
+    rows = keep(_features(documents.select("doc_id", "text").join(known, "doc_id"), "doc_id", "label"), "quality-features")
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return None
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
-    good, bad = ((x[y == v] - mean) / spread for v in (1, 0))
-    rng = np.random.default_rng(11)
-    n = max(len(good), len(bad)) * pairs_each
-    draw = lambda rows: rows[np.concatenate([rng.permutation(len(rows)) for _ in range(-(-n // len(rows)))])[:n]]
-    differences = draw(good) - draw(bad)
-    weights = fit_logistic(differences, np.ones(n), ridge=n / 1000)
-    high, low = good @ weights, bad @ weights
-    candidates = np.quantile(np.r_[high, low], np.linspace(0, 1, 2001))
-    right = [(high >= c).mean() + (low < c).mean() for c in candidates]
-    best = candidates[np.isclose(right, max(right))]
-    return Ranking(mean, spread, weights, float((best[0] + best[-1]) / 2))
+    n = sum(sizes.values())
+    mean = _total(rows, lambda part: _matrix(part["features"]).sum(axis=0)) / n
+    spread = np.sqrt(_total(rows, lambda part: ((_matrix(part["features"]) - mean) ** 2).sum(axis=0)) / n) + 1e-6
+    blocks = keep(_blocks(rows, sizes, per_block), "quality-blocks")
+
+    def pair_slopes(part: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+        """Number of pairs, gradient and curvature."""
+        total = np.zeros(1 + FEATURES + FEATURES ** 2)
+        for at in range(part.num_rows):
+            good, bad = ((_matrix(part.column(side).slice(at, 1)) - mean) / spread for side in ("good", "bad"))
+            if len(good) and len(bad):
+                rng = np.random.default_rng(11)
+                pairs = max(len(good), len(bad)) * pairs_each
+                draw = lambda rows: rows[np.concatenate([rng.permutation(len(rows)) for _ in range(-(-pairs // len(rows)))])[:pairs]]
+                gradient, curvature = slopes(draw(good) - draw(bad), 1.0, weights)
+                total += np.r_[pairs, gradient, curvature.ravel()]
+        return total
+
+    def sums(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        total = _total(blocks, lambda part: pair_slopes(part, weights))
+        return total[0], total[1:FEATURES + 1], total[FEATURES + 1:].reshape(FEATURES, FEATURES)
+
+    pairs, *_ = sums(np.zeros(FEATURES))
+    weights = newton(lambda w: sums(w)[1:], np.full(FEATURES, pairs / 1000))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield pa.record_batch([part["label"], pa.array((_matrix(part["features"]) - mean) / spread @ weights)], names=["label", "score"])
+
+    return Ranking(mean, spread, weights, _best_cut(rows.mapInArrow(score, "label int, score double"), sizes))
 
 
 def rank_documents(documents: DataFrame, ranking: Ranking | None, text: str = "text") -> DataFrame:

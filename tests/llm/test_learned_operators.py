@@ -27,6 +27,18 @@ def test_held_out_accuracy(spark, sf01):
     assert found.where(fold_of("doc_id", 5) == 0).select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_every_labelled_document_teaches_quality(spark):
+    """One document more changes the ranking, also where blocks are small and one class is rare."""
+    texts = [(i, "good plain words number %d" % i if i % 10 else "!!! BUY $$$ %d" % i, int(i % 10 > 0)) for i in range(400)]
+    learn = lambda rows: quality.learn_ranking(*(spark.createDataFrame(rows, "doc_id long, text string, quality int").select("doc_id", c)
+                                                 for c in ("text", "quality")), per_block=50)
+    whole = learn(texts)
+    features = np.array([quality.quality_features(t) for _, t, _ in texts])
+    assert np.allclose(whole.mean, features.mean(axis=0)) and np.allclose(whole.spread, features.std(axis=0) + 1e-6)
+    assert ((whole.scores(features) >= 0.5) == [q == 1 for _, _, q in texts]).all()
+    assert all(not np.allclose(learn(texts[:i] + texts[i + 1:]).weights, whole.weights, atol=1e-12) for i in (0, 399))
+
+
 def test_toxic_terms_survive_disguise_and_exceptions_cancel_them():
     lexicon = toxicity.Lexicon({"idiot": 5.0}, ("idiot board",), np.ones(3))
     found = lexicon.automaton()
