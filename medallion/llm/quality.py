@@ -113,7 +113,9 @@ def learn_ranking(documents: DataFrame, labels: DataFrame, label: str = "quality
     separates the classes best, so it does not depend on the scale of the scores.
     """
     known = known_labels(labels, label).withColumnRenamed("_label", "label")
-    rows = keep(_features(documents.select("doc_id", "text").join(known, "doc_id"), "doc_id", "label"), "quality-features")
+    # Features are much shorter than texts, so the join moves them instead.
+    features = _features(documents.where(F.col("doc_id").isNotNull()), "doc_id")
+    rows = keep(features.join(known, "doc_id"), "quality-features")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None

@@ -39,6 +39,17 @@ def test_every_labelled_document_teaches_quality(spark):
     assert all(not np.allclose(learn(texts[:i] + texts[i + 1:]).weights, whole.weights, atol=1e-12) for i in (0, 399))
 
 
+def test_texts_are_measured_before_labels_are_joined(spark, monkeypatch):
+    """Whole texts never enter the join with the labels, so they are not shuffled."""
+    plans, keep = {}, quality.keep
+    monkeypatch.setattr(quality, "keep", lambda df, purpose: plans.update(
+        {purpose: df._jdf.queryExecution().optimizedPlan().toString()}) or keep(df, purpose))
+    rows = spark.createDataFrame([(None, "no id", 1), (1, "a plain text", 1), (2, "!!! $$$", 0), (3, None, 0)], "doc_id long, text string, quality int")
+    assert quality.learn_ranking(rows.select("doc_id", "text"), rows.select("doc_id", "quality")) is not None
+    plan = plans["quality-features"]
+    assert -1 < plan.find("Join") < plan.find("MapInArrow")
+
+
 def test_toxic_terms_survive_disguise_and_exceptions_cancel_them():
     lexicon = toxicity.Lexicon({"idiot": 5.0}, ("idiot board",), np.ones(3))
     found = lexicon.automaton()
