@@ -101,6 +101,7 @@ def test_exports_round_trip(spark, scratch_dir):
 
 
 def test_layer_build_publishes_per_target_and_gates(spark, sf001):
+    spark.sql("DROP TABLE IF EXISTS dog_breeds_gold.gold_breeds")  # other tests publish it in the same session
     sql = parquet_sql(f"{sf001}/breed_history.parquet")
     with pytest.raises(build.DataCheckError) as err:
         build.layer_build(spark, sql, target="dev", strict=True)
