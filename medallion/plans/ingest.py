@@ -9,16 +9,19 @@ short list of names reaches the driver.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from medallion.plans.breeds import LOAD_ID, RAW_VALUE_COLUMNS, ROW_ID
-from medallion.sources.landing import explode_records, first_landing_per_path, landing_quarantine, parse_payload
+from medallion.sources.landing import explode_records, field_text, first_landing_per_path, landing_quarantine, parse_payload
 from medallion.sources.store import ATTEMPT, LoadLog, RawHistory, quoted
 
 SEP = "__"
 FieldPath = tuple[str, ...]
+# Keys that a JSON path can name; others are looked up in a map of the object, which takes longer.
+PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
 
 
 def pending_files(files: DataFrame, history: RawHistory, log: LoadLog) -> DataFrame:
@@ -43,11 +46,11 @@ def _fields(record: Column) -> Column:
 def discover_paths(records: DataFrame) -> list[FieldPath]:
     """Keys, and keys with a child key, that hold a value in at least one record."""
     entries = records.select(F.explode(_fields(F.col("record"))).alias("key", "value")) \
-        .where(F.schema_of_variant("value") != "VOID")
-    is_object = F.schema_of_variant("value").startswith("OBJECT")
-    found = entries.where(~is_object).select(F.array("key").alias("path")).unionByName(
-        entries.where(is_object).select(F.explode(F.map_keys(_fields(F.col("value")))).alias("child"), "key")
-        .select(F.array("key", "child").alias("path")))
+        .select("key", "value", F.schema_of_variant("value").alias("kind"))
+    children = F.transform(F.map_keys(_fields(F.col("value"))), lambda child: F.array("key", child))
+    found = entries.select(F.explode(
+        F.when(F.col("kind").startswith("OBJECT"), children)
+        .when(F.col("kind") != "VOID", F.array(F.array("key")))).alias("path"))
     return sorted(tuple(r["path"]) for r in found.distinct().collect())
 
 
@@ -89,6 +92,8 @@ def flatten_records(records: DataFrame, columns: Mapping[str, FieldPath | None],
     def value(path: FieldPath | None) -> Column:
         if path is None:
             return F.lit(None).cast("string")
+        if all(PLAIN_KEY.fullmatch(key) for key in path):
+            return field_text("record", *path)
         found = F.col("record")
         for key in path:
             found = F.try_element_at(_fields(found), F.lit(key))
